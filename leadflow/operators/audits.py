@@ -20,13 +20,15 @@ from leadflow.schema import (
     OUTLIER_HOURS,
     RAW_COLUMNS,
 )
+from leadflow.functions import sqltext as _q
 
-_N = F.count(F.lit(1))
+def _n():
+    return F.count(F.lit(1))
 
 
 def duplicate_leads(raw: DataFrame) -> DataFrame:
     """Lead ids on two or more raw rows, with their total row count."""
-    return raw.groupBy("lead_id").agg(_N.alias("duplicates")).where(F.col("duplicates") > 1)
+    return raw.groupBy("lead_id").agg(_n().alias("duplicates")).where(F.col("duplicates") > 1)
 
 
 def null_audit(raw: DataFrame, cols=RAW_COLUMNS) -> DataFrame:
@@ -46,7 +48,7 @@ def category_values(raw: DataFrame, cols=("lead_source", "sales_stage", "convert
 def deal_value_consistency(raw: DataFrame) -> DataFrame:
     """Per stored outcome: rows, and rows with a positive deal value (NULL if all are NULL)."""
     return raw.groupBy("converted").agg(
-        _N.alias("leads"), F.sum((F.col("deal_value") > 0).cast("long")).alias("has_deal_value")
+        _n().alias("leads"), F.sum((F.col("deal_value") > 0).cast("long")).alias("has_deal_value")
     )
 
 
@@ -134,7 +136,7 @@ def constraint_violations(raw: DataFrame, history: DataFrame) -> DataFrame:
         count_if(F.col("entry_date").isNull()).alias("entry_date_not_null"),
     )
     # Rows per history lead first, so a lead with a huge history is one row in the anti join.
-    per_lead = history.where(hlid.isNotNull()).groupBy("lead_id").agg(_N.alias("_rows"))
+    per_lead = history.where(hlid.isNotNull()).groupBy("lead_id").agg(_n().alias("_rows"))
     fk = per_lead.join(_lead_ids(raw), "lead_id", "left_anti").agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("lead_id_foreign_key")
     )
@@ -197,3 +199,92 @@ def leads_without_history(leads: DataFrame, history: DataFrame) -> DataFrame:
     return leads.join(history_leads, "lead_id", "left_anti").select(
         "lead_id", "lead_source", "date_created", "sales_stage"
     )
+
+
+# Plain-SQL restatements (DuckDB dialect) ------------------------------------
+
+DUPLICATE_LEADS_SQL = """
+SELECT lead_id, count(*) AS duplicates FROM raw_leads GROUP BY lead_id HAVING count(*) > 1"""
+
+NULL_AUDIT_SQL = "SELECT " + ", ".join(
+    f"CAST(sum(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_{c}" for c in RAW_COLUMNS
+) + " FROM raw_leads"
+
+CATEGORY_VALUES_SQL = """
+SELECT 'lead_source' AS column_name, lead_source AS value FROM raw_leads
+UNION SELECT 'sales_stage', sales_stage FROM raw_leads
+UNION SELECT 'converted', converted FROM raw_leads"""
+
+DEAL_VALUE_CONSISTENCY_SQL = """
+SELECT converted, count(*) AS leads,
+       CAST(sum(CASE WHEN deal_value > 0 THEN 1 WHEN deal_value IS NOT NULL THEN 0 END) AS BIGINT) AS has_deal_value
+FROM raw_leads GROUP BY converted"""
+
+RESPONSE_OUTLIERS_SQL = """
+SELECT DISTINCT lead_id, lead_source, response_hours AS over_30_days_response
+FROM raw_leads WHERE response_hours > 720"""
+
+DATE_RANGE_SQL = "SELECT min(date_created) AS earliest_lead, max(date_created) AS latest_lead FROM raw_leads"
+
+ORPHAN_HISTORY_SQL = """
+SELECT h.* FROM stage_history h
+WHERE NOT EXISTS (SELECT 1 FROM raw_leads r WHERE r.lead_id = h.lead_id)"""
+
+STAGE_DATE_VIOLATIONS_SQL = """
+SELECT lead_id, stage_order, entry_date, prev_entry_date
+FROM (SELECT lead_id, stage_order, entry_date,
+             lag(entry_date) OVER (PARTITION BY lead_id ORDER BY stage_order, entry_date) AS prev_entry_date
+      FROM stage_history)
+WHERE entry_date < prev_entry_date"""
+
+_CV_LEADS = [
+    ("lead_id_not_null", "count(*) FILTER (WHERE lead_id IS NULL)"),
+    ("lead_id_max_10", "count(*) FILTER (WHERE length(lead_id) > 10)"),
+    ("lead_id_unique", "count(lead_id) - count(DISTINCT lead_id)"),
+    ("lead_source_not_null", "count(*) FILTER (WHERE lead_source IS NULL)"),
+    ("lead_source_max_50", "count(*) FILTER (WHERE length(lead_source) > 50)"),
+    ("date_created_not_null", "count(*) FILTER (WHERE date_created IS NULL)"),
+    ("sales_stage_not_null", "count(*) FILTER (WHERE sales_stage IS NULL)"),
+    ("sales_stage_max_30", "count(*) FILTER (WHERE length(sales_stage) > 30)"),
+    ("converted_not_null", "count(*) FILTER (WHERE converted IS NULL)"),
+    ("converted_enum", "count(*) FILTER (WHERE converted NOT IN ('Yes', 'No'))"),
+]
+_CV_HISTORY = [
+    ("history_id_unique", "count(history_id) - count(DISTINCT history_id)"),
+    ("lead_id_not_null", "count(*) FILTER (WHERE lead_id IS NULL)"),
+    ("lead_id_max_10", "count(*) FILTER (WHERE length(lead_id) > 10)"),
+    ("lead_id_foreign_key",
+     "count(*) FILTER (WHERE lead_id IS NOT NULL AND lead_id NOT IN (SELECT lead_id FROM raw_leads WHERE lead_id IS NOT NULL))"),
+    ("stage_not_null", "count(*) FILTER (WHERE stage IS NULL)"),
+    ("stage_max_30", "count(*) FILTER (WHERE length(stage) > 30)"),
+    ("stage_order_not_null", "count(*) FILTER (WHERE stage_order IS NULL)"),
+    ("stage_order_range", "count(*) FILTER (WHERE stage_order < 1 OR stage_order > 5)"),
+    ("entry_date_not_null", "count(*) FILTER (WHERE entry_date IS NULL)"),
+]
+CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL ".join(
+    [f"SELECT 'raw_leads' AS table_name, '{r}' AS rule, CAST({e} AS BIGINT) AS violations FROM raw_leads" for r, e in _CV_LEADS]
+    + [f"SELECT 'stage_history', '{r}', CAST({e} AS BIGINT) FROM stage_history" for r, e in _CV_HISTORY]
+)
+
+FINAL_STAGE_MISMATCH_SQL = _q.with_clean_leads(f"""
+SELECT lead_id, sales_stage, final_stage_order, max_history_stage
+FROM (SELECT c.lead_id, c.sales_stage,
+             CAST(NULLIF({_q.stage_position('c.sales_stage')}, 0) AS TINYINT) AS final_stage_order,
+             m.max_history_stage
+      FROM clean_leads c
+      JOIN (SELECT lead_id, max(stage_order) AS max_history_stage FROM stage_history GROUP BY lead_id) m
+        ON c.lead_id = m.lead_id)
+WHERE final_stage_order IS NULL OR final_stage_order <> max_history_stage""")
+
+SKIPPED_STAGES_SQL = """
+SELECT lead_id, max_stage_order, stages_present, missing_stages
+FROM (SELECT lead_id, max(stage_order) AS max_stage_order, count(DISTINCT stage_order) AS stages_present,
+             CAST(list_filter(range(1, max(stage_order) + 1),
+                              lambda x: NOT list_contains(CAST(list(DISTINCT stage_order) AS BIGINT[]), x)) AS TINYINT[])
+               AS missing_stages
+      FROM stage_history GROUP BY lead_id)
+WHERE len(missing_stages) > 0"""
+
+LEADS_WITHOUT_HISTORY_SQL = _q.with_clean_leads("""
+SELECT lead_id, lead_source, date_created, sales_stage FROM clean_leads c
+WHERE NOT EXISTS (SELECT 1 FROM stage_history h WHERE h.lead_id = c.lead_id)""")

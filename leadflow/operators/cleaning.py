@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.labels import month_label, response_bucket, title_case
 from leadflow.schema import HOURS_TYPE, LEAD_COLUMNS, RAW_COLUMNS
+from leadflow.functions import sqltext as _q
 
 # Source medians are inlined into the plan as a literal lookup when there are at
 # most this many distinct sources; beyond it they are joined instead.
@@ -139,3 +140,17 @@ def source_median_response(raw: DataFrame) -> DataFrame:
     """The medians used to fill missing hours: per cleaned source, before any filling."""
     snapshots = standardize_categories(latest_snapshots(raw.select(*RAW_COLUMNS)), ("lead_source",))
     return source_medians(snapshots)
+
+
+# Plain-SQL restatements (DuckDB dialect) ------------------------------------
+
+CLEAN_LEADS_SQL = _q.with_clean_leads("SELECT * FROM clean_leads")
+
+SOURCE_MEDIAN_RESPONSE_SQL = f"""
+SELECT lead_source, count(response_hours) AS leads_with_hours,
+       count(*) - count(response_hours) AS leads_missing_hours,
+       CAST(CAST(round(median(CAST(response_hours * 10 AS BIGINT))) AS DECIMAL(9,0)) / 10 AS DECIMAL(6,1))
+         AS median_response_hours
+FROM (SELECT {_q.title_case('lead_source')} AS lead_source, response_hours FROM raw_leads
+      QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY exported_at DESC) = 1)
+GROUP BY 1"""

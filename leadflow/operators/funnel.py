@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from leadflow.functions.labels import canonical_stage
 from leadflow.functions.measures import exact_ratio
 from leadflow.schema import FUNNEL_STAGES
+from leadflow.functions import sqltext as _q
 
-_N = F.count(F.lit(1))
+def _n():
+    return F.count(F.lit(1))
 
 
 def _first_col(k: int) -> str:
@@ -41,7 +43,7 @@ def lead_stage_profile(history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     aggs += [
         F.max(so).alias("max_stage_order"),
         F.array_sort(F.collect_set(so)).alias("stage_set"),
-        _N.alias("history_rows"),
+        _n().alias("history_rows"),
         F.min(d).alias("first_entry_date"),
         F.max(d).alias("last_entry_date"),
     ]
@@ -53,7 +55,7 @@ def first_stage_entries(history: DataFrame) -> DataFrame:
     return history.groupBy("lead_id", "stage_order").agg(
         F.min("entry_date").alias("first_entry_date"),
         F.max("entry_date").alias("last_entry_date"),
-        _N.alias("entries"),
+        _n().alias("entries"),
     ).select(
         "lead_id", "stage_order", canonical_stage("stage_order").alias("stage"),
         "first_entry_date", "last_entry_date", "entries",
@@ -112,8 +114,8 @@ def stage_to_close_rate(history: DataFrame) -> DataFrame:
     )
     closed = F.sum(F.col("closed").cast("long"))
     return per_lead.groupBy("stage_order").agg(
-        _N.alias("leads_reached"), closed.alias("closed"),
-        exact_ratio(closed, _N, 1, 100).alias("close_rate_pct"),
+        _n().alias("leads_reached"), closed.alias("closed"),
+        exact_ratio(closed, _n(), 1, 100).alias("close_rate_pct"),
     ).select(
         canonical_stage("stage_order").alias("stage"),
         "stage_order", "leads_reached", "closed", "close_rate_pct",
@@ -156,7 +158,7 @@ def _stage_durations(profile: DataFrame, keys: list[str], stages=FUNNEL_STAGES)
 def _velocity(durations: DataFrame, keys: list[str]) -> DataFrame:
     days = F.col("days")
     return durations.groupBy(*keys, "stage_order").agg(
-        _N.alias("leads_reached"),
+        _n().alias("leads_reached"),
         F.count(days).alias("leads_advanced"),
         exact_ratio(F.sum(days), F.count(days), 1).alias("avg_days_in_stage"),
     )
@@ -187,7 +189,7 @@ def funnel_by_source(leads: DataFrame, history: DataFrame, stages=FUNNEL_STAGES)
     last = stages[-1].lower().replace(" ", "_")
     return (
         profile.groupBy("lead_source")
-        .agg(*cols, _N.alias("total_leads"))
+        .agg(*cols, _n().alias("total_leads"))
         .orderBy(F.col(last).desc(), F.col("lead_source").asc_nulls_first())
     )
 
@@ -199,8 +201,8 @@ def days_to_close_by_source(leads: DataFrame, history: DataFrame) -> DataFrame:
     days = F.datediff(F.col(_first_col(last)), F.col(_first_col(1)))
     closed = profile.where(F.col(_first_col(1)).isNotNull() & F.col(_first_col(last)).isNotNull())
     return closed.withColumn("days", days).groupBy("lead_source").agg(
-        _N.alias("closed_leads"),
-        exact_ratio(F.sum("days"), _N, 1).alias("avg_days_to_close"),
+        _n().alias("closed_leads"),
+        exact_ratio(F.sum("days"), _n(), 1).alias("avg_days_to_close"),
         F.min("days").alias("min_days_to_close"),
         F.max("days").alias("max_days_to_close"),
     )
@@ -214,7 +216,7 @@ def stage_reach_by_response_bucket(leads: DataFrame, history: DataFrame) -> Data
         "response_bucket",
         F.explode(F.array_union(F.array(F.lit(0).cast("tinyint")), F.col("stage_set"))).alias("stage_order"),
     )
-    counts = exploded.groupBy("response_bucket", "stage_order").agg(_N.alias("leads_reached"))
+    counts = exploded.groupBy("response_bucket", "stage_order").agg(_n().alias("leads_reached"))
     bucket_leads = F.max(F.when(F.col("stage_order") == 0, F.col("leads_reached"))).over(
         Window.partitionBy("response_bucket")
     )
@@ -237,7 +239,7 @@ def cohort_funnel_by_month(leads: DataFrame, history: DataFrame, stages=FUNNEL_S
     )
     joined = cohort.join(profile, "lead_id", "left")
     reached = [F.count(F.col(_first_col(k))).alias(f"reached_{k}") for k in range(1, n + 1)]
-    return joined.groupBy("year", "month_num").agg(_N.alias("cohort_leads"), *reached).withColumn(
+    return joined.groupBy("year", "month_num").agg(_n().alias("cohort_leads"), *reached).withColumn(
         "close_rate_pct", exact_ratio(f"reached_{n}", "cohort_leads", 1, 100)
     )
 
@@ -273,3 +275,97 @@ def expand_stage_history(leads: DataFrame, entry_date=None, stages=FUNNEL_STAGES
         so.cast("tinyint").alias("stage_order"),
         entry_date(so).alias("entry_date"),
     )
+
+
+# Plain-SQL restatements (DuckDB dialect) ------------------------------------
+
+_REACH = "(SELECT stage_order, count(DISTINCT lead_id) AS leads_reached FROM stage_history GROUP BY stage_order)"
+
+FIRST_STAGE_ENTRIES_SQL = f"""
+SELECT lead_id, stage_order, {_q.stage_name('stage_order')} AS stage, min(entry_date) AS first_entry_date,
+       max(entry_date) AS last_entry_date, count(*) AS entries
+FROM stage_history GROUP BY lead_id, stage_order"""
+
+FUNNEL_REACH_SQL = f"""
+SELECT {_q.stage_name('stage_order')} AS stage, stage_order, leads_reached FROM {_REACH}"""
+
+FUNNEL_DROPOFF_SQL = f"""
+SELECT {_q.stage_name('stage_order')} AS stage, stage_order, leads_reached,
+       coalesce(prev - leads_reached, 0) AS leads_dropped,
+       {_q.ratio('prev - leads_reached', 'prev', 1, 100)} AS drop_off_rate_pct
+FROM (SELECT *, lag(leads_reached) OVER (ORDER BY stage_order) AS prev FROM {_REACH})"""
+
+FUNNEL_MONOTONICITY_SQL = f"""
+SELECT {_q.stage_name('stage_order')} AS stage, stage_order, leads_reached, prev AS prev_stage_leads,
+       (prev IS NULL OR leads_reached <= prev) AS is_valid
+FROM (SELECT *, lag(leads_reached) OVER (ORDER BY stage_order) AS prev FROM {_REACH})"""
+
+STAGE_TO_CLOSE_RATE_SQL = f"""
+WITH p AS (SELECT DISTINCT lead_id, stage_order FROM stage_history),
+     c AS (SELECT DISTINCT lead_id FROM stage_history WHERE stage_order = 5)
+SELECT {_q.stage_name('p.stage_order')} AS stage, p.stage_order, count(*) AS leads_reached,
+       count(c.lead_id) AS closed, {_q.ratio('count(c.lead_id)', 'count(*)', 1, 100)} AS close_rate_pct
+FROM p LEFT JOIN c ON p.lead_id = c.lead_id GROUP BY p.stage_order"""
+
+LEAD_JOURNEY_SUMMARY_SQL = """
+SELECT lead_id, max(stage_order) AS furthest_stage_order, count(DISTINCT stage_order) AS stages_reached,
+       count(*) AS history_rows, min(entry_date) AS first_entry_date, max(entry_date) AS last_entry_date,
+       CAST(max(entry_date) - min(entry_date) AS INTEGER) AS days_in_funnel
+FROM stage_history GROUP BY lead_id"""
+
+_NEXT_STAGE = """
+_firsts AS (SELECT lead_id, stage_order, min(entry_date) AS d FROM stage_history GROUP BY lead_id, stage_order),
+_steps AS (SELECT *, lead(d) OVER (PARTITION BY lead_id ORDER BY stage_order) AS nd FROM _firsts)"""
+
+TIME_IN_STAGE_SQL = f"""
+WITH {_NEXT_STAGE}
+SELECT {_q.stage_name('stage_order')} AS stage, stage_order, count(*) AS leads_reached,
+       count(nd) AS leads_advanced, {_q.ratio('sum(nd - d)', 'count(nd)', 1)} AS avg_days_in_stage
+FROM _steps GROUP BY stage_order"""
+
+STAGE_VELOCITY_BY_SOURCE_SQL = _q.with_clean_leads(f"""
+SELECT c.lead_source, s.stage_order, count(*) AS leads_reached, count(nd) AS leads_advanced,
+       {_q.ratio('sum(nd - d)', 'count(nd)', 1)} AS avg_days_in_stage
+FROM _steps s JOIN clean_leads c ON s.lead_id = c.lead_id GROUP BY 1, 2""", _NEXT_STAGE)
+
+FUNNEL_BY_SOURCE_SQL = _q.with_clean_leads("""
+SELECT lead_source,
+       count(DISTINCT CASE WHEN stage_order = 1 THEN lead_id END) AS initial_contact,
+       count(DISTINCT CASE WHEN stage_order = 2 THEN lead_id END) AS qualified_lead,
+       count(DISTINCT CASE WHEN stage_order = 3 THEN lead_id END) AS sales_meeting,
+       count(DISTINCT CASE WHEN stage_order = 4 THEN lead_id END) AS proposal_sent,
+       count(DISTINCT CASE WHEN stage_order = 5 THEN lead_id END) AS deal_closed,
+       count(DISTINCT lead_id) AS total_leads
+FROM (SELECT c.lead_source, c.lead_id, h.stage_order FROM clean_leads c JOIN stage_history h ON c.lead_id = h.lead_id)
+GROUP BY lead_source""")
+
+DAYS_TO_CLOSE_BY_SOURCE_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, count(*) AS closed_leads, {_q.ratio('sum(days)', 'count(*)', 1)} AS avg_days_to_close,
+       CAST(min(days) AS INTEGER) AS min_days_to_close, CAST(max(days) AS INTEGER) AS max_days_to_close
+FROM (SELECT c.lead_source, f.s5 - f.s1 AS days
+      FROM clean_leads c
+      JOIN (SELECT lead_id, min(CASE WHEN stage_order = 1 THEN entry_date END) AS s1,
+                   min(CASE WHEN stage_order = 5 THEN entry_date END) AS s5
+            FROM stage_history GROUP BY lead_id) f ON c.lead_id = f.lead_id
+      WHERE f.s1 IS NOT NULL AND f.s5 IS NOT NULL)
+GROUP BY lead_source""")
+
+STAGE_REACH_BY_RESPONSE_BUCKET_SQL = _q.with_clean_leads(f"""
+SELECT s.response_bucket, s.stage_order, b.bucket_leads, s.leads_reached,
+       {_q.ratio('s.leads_reached', 'b.bucket_leads', 1, 100)} AS reach_pct
+FROM (SELECT response_bucket, stage_order, count(DISTINCT lead_id) AS leads_reached FROM j GROUP BY 1, 2) s
+JOIN (SELECT response_bucket, count(DISTINCT lead_id) AS bucket_leads FROM j GROUP BY 1) b
+  ON s.response_bucket IS NOT DISTINCT FROM b.response_bucket""",
+"""j AS (SELECT c.lead_id, c.response_bucket, h.stage_order
+        FROM clean_leads c JOIN stage_history h ON c.lead_id = h.lead_id)""")
+
+COHORT_FUNNEL_BY_MONTH_SQL = _q.with_clean_leads(f"""
+SELECT {_q.YEAR} AS year, month_num, count(*) AS cohort_leads,
+       count(r1) AS reached_1, count(r2) AS reached_2, count(r3) AS reached_3, count(r4) AS reached_4,
+       count(r5) AS reached_5, {_q.ratio('count(r5)', 'count(*)', 1, 100)} AS close_rate_pct
+FROM clean_leads c LEFT JOIN (
+  SELECT lead_id, max(CASE WHEN stage_order = 1 THEN 1 END) AS r1, max(CASE WHEN stage_order = 2 THEN 1 END) AS r2,
+         max(CASE WHEN stage_order = 3 THEN 1 END) AS r3, max(CASE WHEN stage_order = 4 THEN 1 END) AS r4,
+         max(CASE WHEN stage_order = 5 THEN 1 END) AS r5
+  FROM stage_history GROUP BY lead_id) f ON c.lead_id = f.lead_id
+WHERE c.date_created IS NOT NULL GROUP BY 1, 2""")

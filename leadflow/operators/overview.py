@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 from leadflow.functions.labels import funnel_position
 from leadflow.functions.measures import exact_ratio, mean_hours, mean_value, revenue, won_count
 from leadflow.schema import FUNNEL_STAGES
+from leadflow.functions import sqltext as _q
 
-_ALL = Window.partitionBy()
-_WON = F.col("converted") == F.lit("Yes")
+
+def _all():
+    return Window.partitionBy()
+
+
+def _won():
+    return F.col("converted") == F.lit("Yes")
 
 
 def _won_deal_value():
-    return F.when(_WON, F.col("deal_value"))
+    return F.when(_won(), F.col("deal_value"))
 
 
 def overall_kpis(leads: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def final_stage_distribution(leads: DataFrame, stages=FUNNEL_STAGES) -> DataFram
     )
     return (
         grouped.withColumn(
-            "pct_of_total", exact_ratio("lead_count", F.sum("lead_count").over(_ALL), 1, 100)
+            "pct_of_total", exact_ratio("lead_count", F.sum("lead_count").over(_all()), 1, 100)
         )
         .orderBy(funnel_position("final_stage", stages), F.col("final_stage").asc_nulls_first())
     )
@@ -73,7 +79,7 @@ def source_performance(leads: DataFrame) -> DataFrame:
     )
     return grouped.withColumn(
         "revenue_share_pct",
-        exact_ratio("total_revenue", F.sum("total_revenue").over(_ALL), 1, 100),
+        exact_ratio("total_revenue", F.sum("total_revenue").over(_all()), 1, 100),
     ).orderBy(F.col("conversion_rate_pct").desc_nulls_last(), F.col("lead_source").asc_nulls_first())
 
 
@@ -82,8 +88,8 @@ def source_performance_index(leads: DataFrame) -> DataFrame:
     grouped = leads.groupBy("lead_source").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(won_count(), F.lit(0)).alias("w")
     )
-    big_n = F.sum("n").over(_ALL)
-    big_w = F.sum("w").over(_ALL)
+    big_n = F.sum("n").over(_all())
+    big_w = F.sum("w").over(_all())
     return (
         grouped.select(
             "lead_source",
@@ -106,3 +112,40 @@ def revenue_per_lead(leads: DataFrame) -> DataFrame:
         .withColumn("revenue_per_lead", exact_ratio("total_revenue", "total_leads", 0))
         .orderBy(F.col("revenue_per_lead").desc_nulls_last(), F.col("lead_source").asc_nulls_first())
     )
+
+
+# Plain-SQL restatements (DuckDB dialect) ------------------------------------
+
+OVERALL_KPIS_SQL = _q.with_clean_leads(f"""
+SELECT count(*) AS total_leads, {_q.WON_SUM} AS total_converted, {_q.RATE} AS conversion_rate_pct,
+       {_q.REV} AS total_revenue, {_q.ratio('sum(deal_value)', 'count(deal_value)', 0)} AS avg_deal_value,
+       {_q.HOURS} AS avg_response_hours
+FROM clean_leads""")
+
+SOURCE_OVERVIEW_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, count(*) AS total_leads, {_q.WON_SUM} AS converted, {_q.RATE} AS conversion_rate_pct,
+       {_q.REV} AS revenue
+FROM clean_leads GROUP BY lead_source""")
+
+FINAL_STAGE_DISTRIBUTION_SQL = _q.with_clean_leads(f"""
+SELECT sales_stage AS final_stage, count(*) AS lead_count,
+       {_q.ratio('count(*)', '(SELECT count(*) FROM clean_leads)', 1, 100)} AS pct_of_total
+FROM clean_leads GROUP BY sales_stage""")
+
+SOURCE_PERFORMANCE_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, count(*) AS total_leads, {_q.WON_SUM} AS converted, {_q.RATE} AS conversion_rate_pct,
+       {_q.WON_DEAL} AS avg_deal_value, {_q.REV} AS total_revenue, {_q.HOURS} AS avg_response_hours,
+       {_q.ratio('sum(deal_value)', '(SELECT sum(deal_value) FROM clean_leads)', 1, 100)} AS revenue_share_pct
+FROM clean_leads GROUP BY lead_source""")
+
+SOURCE_PERFORMANCE_INDEX_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, {_q.ratio('w', 'n', 1, 100)} AS conversion_rate_pct,
+       {_q.ratio('tw', 'tn', 1, 100)} AS company_avg_pct,
+       {_q.ratio('w * tn', 'n * tw', 0, 100)} AS performance_index
+FROM (SELECT lead_source, count(*) AS n, sum({_q.WON}) AS w FROM clean_leads GROUP BY lead_source) g,
+     (SELECT count(*) AS tn, sum({_q.WON}) AS tw FROM clean_leads) t""")
+
+REVENUE_PER_LEAD_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, count(*) AS total_leads, {_q.REV} AS total_revenue,
+       {_q.ratio('sum(deal_value)', 'count(*)', 0)} AS revenue_per_lead
+FROM clean_leads GROUP BY lead_source""")

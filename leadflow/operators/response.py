@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from leadflow.functions.labels import speed_within_after
 from leadflow.functions.measures import exact_ratio, flag_sum, mean_hours, won_count
 from leadflow.schema import FAST_RESPONSE_HOURS
+from leadflow.functions import sqltext as _q
 
-_N = F.count(F.lit(1))
+def _n():
+    return F.count(F.lit(1))
 
 
 def conversion_by_response_bucket(leads: DataFrame) -> DataFrame:
@@ -17,9 +19,9 @@ def conversion_by_response_bucket(leads: DataFrame) -> DataFrame:
     return (
         leads.groupBy("response_bucket")
         .agg(
-            _N.alias("total_leads"),
+            _n().alias("total_leads"),
             won_count().alias("converted"),
-            exact_ratio(won_count(), _N, 1, 100).alias("conversion_rate_pct"),
+            exact_ratio(won_count(), _n(), 1, 100).alias("conversion_rate_pct"),
             mean_hours().alias("avg_response_hours"),
         )
         .orderBy(F.col("conversion_rate_pct").desc_nulls_last(), F.col("response_bucket").asc_nulls_first())
@@ -31,9 +33,9 @@ def fast_vs_slow_conversion(leads: DataFrame, threshold=FAST_RESPONSE_HOURS) ->
     return (
         leads.groupBy(speed_within_after("response_hours", threshold).alias("response_speed"))
         .agg(
-            _N.alias("total_leads"),
+            _n().alias("total_leads"),
             won_count().alias("converted"),
-            exact_ratio(won_count(), _N, 1, 100).alias("conversion_rate_pct"),
+            exact_ratio(won_count(), _n(), 1, 100).alias("conversion_rate_pct"),
         )
         .orderBy(F.col("conversion_rate_pct").asc_nulls_first(), "response_speed")
     )
@@ -60,7 +62,7 @@ def response_by_source(leads: DataFrame, threshold=FAST_RESPONSE_HOURS) -> DataF
             F.min(h).alias("fastest_response"),
             F.max(h).alias("slowest_response"),
             within.alias("responded_within_1hr"),
-            exact_ratio(within, _N, 1, 100).alias("pct_within_1hr"),
+            exact_ratio(within, _n(), 1, 100).alias("pct_within_1hr"),
         )
         .orderBy(F.col("avg_response_hours").asc_nulls_first(), F.col("lead_source").asc_nulls_first())
     )
@@ -69,9 +71,9 @@ def response_by_source(leads: DataFrame, threshold=FAST_RESPONSE_HOURS) -> DataF
 def conversion_by_source_and_bucket(leads: DataFrame) -> DataFrame:
     """Conversion per (source, response band); NULLs are groups."""
     return leads.groupBy("lead_source", "response_bucket").agg(
-        _N.alias("total_leads"),
+        _n().alias("total_leads"),
         won_count().alias("converted"),
-        exact_ratio(won_count(), _N, 1, 100).alias("conversion_rate_pct"),
+        exact_ratio(won_count(), _n(), 1, 100).alias("conversion_rate_pct"),
     )
 
 
@@ -84,9 +86,46 @@ def sla_breaches_by_month(leads: DataFrame, threshold=FAST_RESPONSE_HOURS) -> Da
         leads.where(F.col("date_created").isNotNull())
         .groupBy(F.year("date_created").alias("year"), "month_num", "lead_source")
         .agg(
-            _N.alias("leads"),
+            _n().alias("leads"),
             breaches.alias("breaches"),
             unknown.alias("unknown_response"),
-            exact_ratio(breaches, _N - unknown, 1, 100).alias("breach_pct"),
+            exact_ratio(breaches, _n() - unknown, 1, 100).alias("breach_pct"),
         )
     )
+
+
+# Plain-SQL restatements (DuckDB dialect) ------------------------------------
+
+CONVERSION_BY_RESPONSE_BUCKET_SQL = _q.with_clean_leads(f"""
+SELECT response_bucket, count(*) AS total_leads, {_q.WON_SUM} AS converted,
+       {_q.RATE} AS conversion_rate_pct, {_q.HOURS} AS avg_response_hours
+FROM clean_leads GROUP BY response_bucket""")
+
+FAST_VS_SLOW_CONVERSION_SQL = _q.with_clean_leads(f"""
+SELECT CASE WHEN response_hours <= 1 THEN 'Within 1 Hour' ELSE 'After 1 Hour' END AS response_speed,
+       count(*) AS total_leads, {_q.WON_SUM} AS converted, {_q.RATE} AS conversion_rate_pct
+FROM clean_leads GROUP BY 1""")
+
+RESPONSE_BY_OUTCOME_SQL = _q.with_clean_leads(f"""
+SELECT converted, {_q.HOURS} AS avg_response_hours,
+       min(response_hours) AS min_response_hours, max(response_hours) AS max_response_hours
+FROM clean_leads GROUP BY converted""")
+
+RESPONSE_BY_SOURCE_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, {_q.HOURS} AS avg_response_hours, min(response_hours) AS fastest_response,
+       max(response_hours) AS slowest_response,
+       CAST(sum(CASE WHEN response_hours <= 1 THEN 1 ELSE 0 END) AS BIGINT) AS responded_within_1hr,
+       {_q.ratio('sum(CASE WHEN response_hours <= 1 THEN 1 ELSE 0 END)', 'count(*)', 1, 100)} AS pct_within_1hr
+FROM clean_leads GROUP BY lead_source""")
+
+CONVERSION_BY_SOURCE_AND_BUCKET_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, response_bucket, count(*) AS total_leads, {_q.WON_SUM} AS converted,
+       {_q.RATE} AS conversion_rate_pct
+FROM clean_leads GROUP BY lead_source, response_bucket""")
+
+SLA_BREACHES_BY_MONTH_SQL = _q.with_clean_leads(f"""
+SELECT {_q.YEAR} AS year, month_num, lead_source, count(*) AS leads,
+       CAST(sum(CASE WHEN response_hours > 1 THEN 1 ELSE 0 END) AS BIGINT) AS breaches,
+       CAST(sum(CASE WHEN response_hours IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_response,
+       {_q.ratio('sum(CASE WHEN response_hours > 1 THEN 1 ELSE 0 END)', 'count(response_hours)', 1, 100)} AS breach_pct
+FROM clean_leads WHERE date_created IS NOT NULL GROUP BY 1, 2, 3""")

@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.labels import quarter_label
 from leadflow.functions.measures import exact_ratio, mean_hours, revenue0, won_count
+from leadflow.functions import sqltext as _q
 
-_N = F.count(F.lit(1))
-_YEAR = F.year("date_created").alias("year")
+
+def _n():
+    return F.count(F.lit(1))
+
+
+def _year():
+    return F.year("date_created").alias("year")
 
 
 def monthly_trend(leads: DataFrame) -> DataFrame:
     """Per creation month: leads, conversions, rate, revenue (NULL as 0) and mean hours."""
     return (
-        leads.groupBy(_YEAR, "month_num", F.col("month").alias("month_label"))
+        leads.groupBy(_year(), "month_num", F.col("month").alias("month_label"))
         .agg(
-            _N.alias("total_leads"),
+            _n().alias("total_leads"),
             won_count().alias("conversions"),
-            exact_ratio(won_count(), _N, 1, 100).alias("conversion_rate_pct"),
+            exact_ratio(won_count(), _n(), 1, 100).alias("conversion_rate_pct"),
             revenue0().alias("monthly_revenue"),
             mean_hours().alias("avg_response_hours"),
         )
@@ -35,11 +41,11 @@ def monthly_trend(leads: DataFrame) -> DataFrame:
 def quarterly_trend(leads: DataFrame) -> DataFrame:
     """Per creation quarter: leads, conversions, rate and revenue (NULL as 0)."""
     return (
-        leads.groupBy(_YEAR, quarter_label("month_num").alias("quarter"))
+        leads.groupBy(_year(), quarter_label("month_num").alias("quarter"))
         .agg(
-            _N.alias("total_leads"),
+            _n().alias("total_leads"),
             won_count().alias("conversions"),
-            exact_ratio(won_count(), _N, 1, 100).alias("conversion_rate_pct"),
+            exact_ratio(won_count(), _n(), 1, 100).alias("conversion_rate_pct"),
             revenue0().alias("quarterly_revenue"),
         )
         .orderBy("year", "quarter")
@@ -50,8 +56,8 @@ def month_over_month(leads: DataFrame) -> DataFrame:
     """Change and growth against the previous month present (gaps are not filled)."""
     monthly = (
         leads.where(F.col("date_created").isNotNull())
-        .groupBy(_YEAR, "month_num", "month")
-        .agg(_N.alias("leads"))
+        .groupBy(_year(), "month_num", "month")
+        .agg(_n().alias("leads"))
     )
     prev = F.lag("leads").over(Window.orderBy("year", "month_num"))
     return (
@@ -65,8 +71,8 @@ def month_over_month(leads: DataFrame) -> DataFrame:
 def source_mix_by_month(leads: DataFrame) -> DataFrame:
     """Leads per creation month and source."""
     return (
-        leads.groupBy(_YEAR, "month_num", "month", "lead_source")
-        .agg(_N.alias("leads"))
+        leads.groupBy(_year(), "month_num", "month", "lead_source")
+        .agg(_n().alias("leads"))
         .orderBy("year", "month_num", F.col("leads").desc(), F.col("lead_source").asc_nulls_first())
     )
 
@@ -75,8 +81,8 @@ def year_over_year_monthly(leads: DataFrame) -> DataFrame:
     """Each month against the same month one year earlier."""
     monthly = (
         leads.where(F.col("date_created").isNotNull())
-        .groupBy(_YEAR, "month_num")
-        .agg(_N.alias("leads"), won_count().alias("conversions"))
+        .groupBy(_year(), "month_num")
+        .agg(_n().alias("leads"), won_count().alias("conversions"))
     )
     w = Window.partitionBy("month_num").orderBy("year")
     is_prev_year = F.lag("year").over(w) == F.col("year") - 1
@@ -96,10 +102,10 @@ def year_over_year_monthly(leads: DataFrame) -> DataFrame:
 
 def monthly_source_conversion(leads: DataFrame) -> DataFrame:
     """Per creation month and source: conversion rate and revenue (NULL as 0)."""
-    return leads.groupBy(_YEAR, "month_num", "lead_source").agg(
-        _N.alias("leads"),
+    return leads.groupBy(_year(), "month_num", "lead_source").agg(
+        _n().alias("leads"),
         won_count().alias("converted"),
-        exact_ratio(won_count(), _N, 1, 100).alias("conversion_rate_pct"),
+        exact_ratio(won_count(), _n(), 1, 100).alias("conversion_rate_pct"),
         revenue0().alias("revenue"),
     )
 
@@ -108,8 +114,53 @@ def quarterly_revenue_by_source(leads: DataFrame) -> DataFrame:
     """Per quarter and source: conversions, revenue and share of the quarter's revenue."""
     grouped = (
         leads.where(F.col("date_created").isNotNull())
-        .groupBy(_YEAR, quarter_label("month_num").alias("quarter"), "lead_source")
+        .groupBy(_year(), quarter_label("month_num").alias("quarter"), "lead_source")
         .agg(won_count().alias("conversions"), revenue0().alias("revenue"))
     )
     quarter_total = F.sum("revenue").over(Window.partitionBy("year", "quarter"))
     return grouped.withColumn("revenue_share_pct", exact_ratio("revenue", quarter_total, 1, 100))
+
+
+# Plain-SQL restatements (DuckDB dialect) ------------------------------------
+
+MONTHLY_TREND_SQL = _q.with_clean_leads(f"""
+SELECT {_q.YEAR} AS year, month_num, month AS month_label, count(*) AS total_leads,
+       {_q.WON_SUM} AS conversions, {_q.RATE} AS conversion_rate_pct, {_q.REV0} AS monthly_revenue,
+       {_q.HOURS} AS avg_response_hours
+FROM clean_leads GROUP BY 1, 2, 3""")
+
+QUARTERLY_TREND_SQL = _q.with_clean_leads(f"""
+SELECT {_q.YEAR} AS year, {_q.QUARTER} AS quarter, count(*) AS total_leads,
+       {_q.WON_SUM} AS conversions, {_q.RATE} AS conversion_rate_pct, {_q.REV0} AS quarterly_revenue
+FROM clean_leads GROUP BY 1, 2""")
+
+MONTH_OVER_MONTH_SQL = _q.with_clean_leads(f"""
+SELECT year, month_num, month, leads, prev_month_leads, leads - prev_month_leads AS mom_change,
+       {_q.ratio('leads - prev_month_leads', 'prev_month_leads', 1, 100)} AS mom_growth_pct
+FROM (SELECT *, lag(leads) OVER (ORDER BY year, month_num) AS prev_month_leads
+      FROM (SELECT {_q.YEAR} AS year, month_num, month, count(*) AS leads
+            FROM clean_leads WHERE date_created IS NOT NULL GROUP BY 1, 2, 3))""")
+
+SOURCE_MIX_BY_MONTH_SQL = _q.with_clean_leads(f"""
+SELECT {_q.YEAR} AS year, month_num, month, lead_source, count(*) AS leads
+FROM clean_leads GROUP BY 1, 2, 3, 4""")
+
+YEAR_OVER_YEAR_MONTHLY_SQL = _q.with_clean_leads(f"""
+SELECT a.year, a.month_num, a.leads, a.conversions, b.leads AS prev_year_leads,
+       b.conversions AS prev_year_conversions,
+       {_q.ratio('a.leads - b.leads', 'b.leads', 1, 100)} AS yoy_growth_pct
+FROM m a LEFT JOIN m b ON b.year = a.year - 1 AND b.month_num = a.month_num""",
+f"""m AS (SELECT {_q.YEAR} AS year, month_num, count(*) AS leads, {_q.WON_SUM} AS conversions
+        FROM clean_leads WHERE date_created IS NOT NULL GROUP BY 1, 2)""")
+
+MONTHLY_SOURCE_CONVERSION_SQL = _q.with_clean_leads(f"""
+SELECT {_q.YEAR} AS year, month_num, lead_source, count(*) AS leads, {_q.WON_SUM} AS converted,
+       {_q.RATE} AS conversion_rate_pct, {_q.REV0} AS revenue
+FROM clean_leads GROUP BY 1, 2, 3""")
+
+QUARTERLY_REVENUE_BY_SOURCE_SQL = _q.with_clean_leads(f"""
+SELECT year, quarter, lead_source, conversions, CAST(revenue AS DECIMAL(22,0)) AS revenue,
+       {_q.ratio('revenue', 'sum(revenue) OVER (PARTITION BY year, quarter)', 1, 100)} AS revenue_share_pct
+FROM (SELECT {_q.YEAR} AS year, {_q.QUARTER} AS quarter, lead_source, {_q.WON_SUM} AS conversions,
+             sum(coalesce(deal_value, 0)) AS revenue
+      FROM clean_leads WHERE date_created IS NOT NULL GROUP BY 1, 2, 3)""")
