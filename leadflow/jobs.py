@@ -10,9 +10,15 @@ Jobs over cleaned leads clean the raw export on the way; the end-to-end
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadflow.operators import audits, cleaning, efficiency, funnel, overview, reports, response, trends
-from leadflow.sources.tables import read_raw_leads, read_stage_history
+import hashlib
+
+from leadflow.operators import approx, audits, cleaning, efficiency, funnel, overview, propensity, reports, response, trends
+from leadflow.plans import dashboard, quality
+from leadflow.session import work_dir
+from leadflow.sources import loaders, sinks
+from leadflow.sources.tables import read_raw_leads, read_stage_history, table_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,6 +33,13 @@ def _leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_leads(_raw(spark, tables_dir))
 
 
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a writing job keeps its tables: a folder per job and input folder, under the
+    session's shared checkpoint folder, so that reruns replace their own output."""
+    tag = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
+    return work_dir(spark, job, tag)
+
+
 # Cleaning -------------------------------------------------------------------
 
 def cleaned_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,3 +283,77 @@ def report_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_lead_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_lead_detail(_leads(spark, tables_dir), _history(spark, tables_dir))
+
+
+# Approximate aggregates and the propensity model ----------------------------
+
+def approx_funnel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_funnel_reach(_history(spark, tables_dir))
+
+
+def approx_median_response_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_median_response_by_source(_leads(spark, tables_dir))
+
+
+def approx_deal_value_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_deal_value_quartiles(_leads(spark, tables_dir))
+
+
+def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return propensity.conversion_propensity(_leads(spark, tables_dir))
+
+
+# Jobs that write tables -----------------------------------------------------
+
+def clean_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned leads table and return it as read back."""
+    out = output_dir(spark, "clean_leads", tables_dir)
+    return dashboard.write_clean_leads(spark, _raw(spark, tables_dir), out)
+
+
+def load_raw_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the lead export files, write accepted rows and the quarantine; return accepted rows."""
+    out = output_dir(spark, "load_raw_leads", tables_dir)
+    result = loaders.load_raw_leads(spark, [table_path(tables_dir, "raw_leads")], out)
+    return spark.read.parquet(result.accepted_path)
+
+
+def load_stage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the stage-history files, write accepted rows and the quarantine; return accepted rows."""
+    out = output_dir(spark, "load_stage_history", tables_dir)
+    result = loaders.load_stage_history(spark, [table_path(tables_dir, "stage_history")], out)
+    return spark.read.parquet(result.accepted_path)
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = output_dir(spark, "data_quality_report", tables_dir)
+    return quality.data_quality_report(spark, _raw(spark, tables_dir), _history(spark, tables_dir), out)
+
+
+def export_dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = output_dir(spark, "export_dashboard_datasets", tables_dir)
+    return dashboard.export_dashboard_datasets(spark, _leads(spark, tables_dir), _history(spark, tables_dir), out)
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = output_dir(spark, "refresh_dashboard", tables_dir)
+    return dashboard.refresh_dashboard(
+        spark, [table_path(tables_dir, "raw_leads")], [table_path(tables_dir, "stage_history")], out
+    )
+
+
+def register_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.register_sql_views(spark, _leads(spark, tables_dir), _history(spark, tables_dir))
+
+
+def upsert_lead_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the lead export into a fresh current-leads table in two batches (split by a
+    hash of lead and export time, so both batches carry late and early snapshots) and
+    return the resulting table."""
+    from leadflow.session import fresh_dir
+
+    root = fresh_dir(spark, "current_leads")
+    raw = _raw(spark, tables_dir)
+    split = F.pmod(F.xxhash64("lead_id", "exported_at"), F.lit(2)) == 0
+    sinks.merge_lead_snapshots(spark, root, raw.where(split))
+    return sinks.merge_lead_snapshots(spark, root, raw.where(~split))
