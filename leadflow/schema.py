@@ -56,7 +56,7 @@ RAW_LEADS = T.StructType(
         T.StructField("sales_stage", T.StringType()),
         T.StructField("converted", T.StringType()),
         T.StructField("deal_value", MONEY_TYPE),
-        T.StructField("exported_at", T.TimestampType()),
+        T.StructField("exported_at", T.TimestampNTZType()),
     ]
 )
 
@@ -67,7 +67,7 @@ STAGE_HISTORY = T.StructType(
         T.StructField("stage", T.StringType()),
         T.StructField("stage_order", T.ByteType()),
         T.StructField("entry_date", T.DateType()),
-        T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("recorded_at", T.TimestampNTZType()),
     ]
 )
 
