@@ -66,15 +66,18 @@ def source_medians(snapshots: DataFrame, by: str = "lead_source") -> DataFrame:
     )
 
 
-def impute_response_hours(df: DataFrame, by: str = "lead_source") -> DataFrame:
+def impute_response_hours(df: DataFrame, by: str = "lead_source", medians: DataFrame | None = None) -> DataFrame:
     """Fill NULL response_hours with the exact median of the same ``by`` group.
 
-    The medians are a small aggregate (one row per source). They are computed in one
+    ``medians`` (``by``, ``median_response_hours``) defaults to the medians of ``df``
+    itself. They are a small aggregate, one row per source: they are computed in one
     job and, when their number is within ``MAX_INLINE_GROUPS``, inlined as a literal
-    lookup so that the lead rows are never shuffled by source (a third of all leads
-    may share one source). Larger lookups fall back to a join on the source.
+    lookup, so that lead rows are never shuffled by source (a third of all leads may
+    share one source). A larger lookup falls back to a join on the source.
     """
-    medians = source_medians(df, by).select(by, "median_response_hours")
+    if medians is None:
+        medians = source_medians(df, by)
+    medians = medians.select(by, "median_response_hours")
     rows = medians.limit(MAX_INLINE_GROUPS + 1).collect()
     if len(rows) <= MAX_INLINE_GROUPS:
         null_group = None
@@ -124,11 +127,17 @@ def derive_calendar(df: DataFrame) -> DataFrame:
 
 
 def clean_leads(raw: DataFrame) -> DataFrame:
-    """The cleaned leads table: one row per lead, in the declared column order."""
+    """The cleaned leads table: one row per lead, in the declared column order.
+
+    The source medians are computed from a narrow copy of the latest snapshots
+    (lead, export time, source and hours only), so the preparatory job shuffles
+    four columns rather than whole rows.
+    """
     snapshots = standardize_categories(latest_snapshots(raw.select(*RAW_COLUMNS)))
+    medians = source_median_response(raw)
     return (
         snapshots.transform(null_invalid_deal_values)
-        .transform(impute_response_hours)
+        .transform(lambda df: impute_response_hours(df, medians=medians))
         .transform(derive_first_contact)
         .transform(bucket_response_time)
         .transform(derive_calendar)
@@ -138,8 +147,8 @@ def clean_leads(raw: DataFrame) -> DataFrame:
 
 def source_median_response(raw: DataFrame) -> DataFrame:
     """The medians used to fill missing hours: per cleaned source, before any filling."""
-    snapshots = standardize_categories(latest_snapshots(raw.select(*RAW_COLUMNS)), ("lead_source",))
-    return source_medians(snapshots)
+    narrow = raw.select("lead_id", "exported_at", "lead_source", "response_hours")
+    return source_medians(standardize_categories(latest_snapshots(narrow), ("lead_source",)))
 
 
 # Plain-SQL restatements (DuckDB dialect) ------------------------------------
