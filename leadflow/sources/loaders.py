@@ -61,10 +61,15 @@ def read_as_text(spark: SparkSession, paths, schema: T.StructType, fmt: str | No
 
 
 def _type_rules(schema: T.StructType) -> list[tuple[str, Column]]:
+    """A non-NULL text value that does not convert, or (for decimals) converts only by rounding."""
     rules = []
     for f in schema.fields:
         raw, typed = F.col(f.name), F.col(f"_t_{f.name}")
-        rules.append((f"{f.name}_type", raw.isNotNull() & typed.isNull()))
+        failed = typed.isNull()
+        if isinstance(f.dataType, T.DecimalType):
+            exact = F.expr(f"try_cast(`{f.name}` AS decimal(38,18))")
+            failed = failed | exact.isNull() | (exact != typed)
+        rules.append((f"{f.name}_type", raw.isNotNull() & failed))
     return rules
 
 
