@@ -84,16 +84,25 @@ def report_lead_detail(leads: DataFrame, history: DataFrame, stages=FUNNEL_STAGE
 
     The stage tests are applied to the history before the left joins, so leads
     without those stages keep one row with NULL dates; repeated stage rows
-    multiply the lead, as a drill-down over raw entries should.
+    multiply the lead, as a drill-down over raw entries should. Repeats are first
+    collapsed to (lead, date, count) by a partial aggregation, so a lead with a
+    huge history is a handful of rows in the joins, and the multiplicity is
+    restored by exploding after the join.
     """
     last = len(stages)
-    starts = history.where(F.col("stage_order") == 1).select(
-        "lead_id", F.col("entry_date").alias("pipeline_start_date")
-    )
-    closes = history.where(F.col("stage_order") == last).select(
-        "lead_id", F.col("entry_date").alias("close_date")
+
+    def entries(order: int, name: str) -> DataFrame:
+        return (
+            history.where(F.col("stage_order") == order)
+            .groupBy("lead_id", F.col("entry_date").alias(name))
+            .agg(F.count(F.lit(1)).alias(f"_{name}_n"))
+        )
+
+    detail = leads.join(entries(1, "pipeline_start_date"), "lead_id", "left").join(
+        entries(last, "close_date"), "lead_id", "left"
     )
-    detail = leads.join(starts, "lead_id", "left").join(closes, "lead_id", "left")
+    copies = F.coalesce(F.col("_pipeline_start_date_n"), F.lit(1)) * F.coalesce(F.col("_close_date_n"), F.lit(1))
+    detail = detail.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
     cols = []
     for c in LEAD_COLUMNS:
         cols.append(c)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import cleaning, overview, reports
+from leadflow.plans.parallel import run_all
 from leadflow.plans.quality import data_quality_report
 from leadflow.sources.loaders import load_raw_leads, load_stage_history
 from leadflow.sources.sinks import write_table
@@ -27,12 +28,18 @@ DATASETS = {
 def export_dashboard_datasets(spark: SparkSession, leads: DataFrame, history: DataFrame, out_dir: str) -> DataFrame:
     """Write each dashboard dataset to ``out_dir/<dataset>`` (replacing the previous export)
     and return the manifest ``(dataset, row_count)`` counted from what was written."""
-    parts = []
-    for name, build in DATASETS.items():
-        path = write_table(build(leads, history), posixpath.join(out_dir, name))
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("dataset"), "row_count"
-        ))
+    paths = run_all(
+        {
+            name: (lambda name=name, build=build: write_table(build(leads, history), posixpath.join(out_dir, name)))
+            for name, build in DATASETS.items()
+        }
+    )
+    parts = [
+        spark.read.parquet(paths[name])
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("dataset"), "row_count")
+        for name in DATASETS
+    ]
     manifest = parts[0]
     for part in parts[1:]:
         manifest = manifest.unionByName(part)
@@ -52,13 +59,23 @@ def refresh_dashboard(spark: SparkSession, raw_paths, history_paths, out_dir: st
     rerun after a stop at any point completes the refresh without duplicates and
     with the same results; audits report and never stop the run.
     """
-    raw_load = load_raw_leads(spark, raw_paths, posixpath.join(out_dir, "loaded"), fmt)
-    history_load = load_stage_history(spark, history_paths, posixpath.join(out_dir, "loaded"), fmt)
-    raw = spark.read.parquet(raw_load.accepted_path)
-    history = spark.read.parquet(history_load.accepted_path)
+    loaded_dir = posixpath.join(out_dir, "loaded")
+    loads = run_all(
+        {
+            "raw": lambda: load_raw_leads(spark, raw_paths, loaded_dir, fmt),
+            "history": lambda: load_stage_history(spark, history_paths, loaded_dir, fmt),
+        }
+    )
+    raw = spark.read.parquet(loads["raw"].accepted_path)
+    history = spark.read.parquet(loads["history"].accepted_path)
     leads = write_clean_leads(spark, raw, posixpath.join(out_dir, "clean"))
-    data_quality_report(spark, raw, history, posixpath.join(out_dir, "quality"), leads)
-    return export_dashboard_datasets(spark, leads, history, posixpath.join(out_dir, "dashboard"))
+    published = run_all(
+        {
+            "quality": lambda: data_quality_report(spark, raw, history, posixpath.join(out_dir, "quality"), leads),
+            "dashboard": lambda: export_dashboard_datasets(spark, leads, history, posixpath.join(out_dir, "dashboard")),
+        }
+    )
+    return published["dashboard"]
 
 
 # SQL names of the cleaned tables and the six report views.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import audits, cleaning, funnel
+from leadflow.plans.parallel import run_all
 from leadflow.sources.sinks import write_table
 
 # The nine checks, in report order, and how their finding count is read from the detail rows.
@@ -65,10 +66,13 @@ def data_quality_report(
     always agree, and every check appears even with no findings.
     """
     details = audit_details(raw, history, leads)
-    counted = []
-    for name in CHECKS:
-        path = write_table(details[name], posixpath.join(out_dir, "audits", name))
-        counted.append(_findings(name, spark.read.parquet(path)))
+    paths = run_all(
+        {
+            name: (lambda name=name: write_table(details[name], posixpath.join(out_dir, "audits", name)))
+            for name in CHECKS
+        }
+    )
+    counted = [_findings(name, spark.read.parquet(paths[name])) for name in CHECKS]
     report = counted[0]
     for part in counted[1:]:
         report = report.unionByName(part)

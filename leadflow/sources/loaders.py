@@ -1,9 +1,10 @@
 """Loading export files under the declared schema, with validation and quarantine.
 
-Files are read with every declared column as text, so that no value is lost to a
-failed conversion before it is judged. Each row is then typed with ``try_cast``
-and checked against the rules in a fixed order; the first failed rule is its
-quarantine reason. Accepted rows are written as a Parquet table, rejected rows
+CSV fields are read as text, so that no value is lost to a failed conversion
+before it is judged; Parquet columns already stored with the declared type are
+used as they are. Each row is typed with ``try_cast`` where needed and checked
+against the rules in a fixed order; the first failed rule is its quarantine
+reason. Accepted rows are written as a Parquet table, rejected rows
 (all fields as text plus the reason) as a second one. Both writes replace their
 previous contents, so a rerun over the same files gives the same two tables.
 """
@@ -40,10 +41,11 @@ def _detect_format(paths: list[str]) -> str:
     return "csv" if all(p.lower().rstrip("/").endswith(".csv") for p in paths) else "parquet"
 
 
-def read_as_text(spark: SparkSession, paths, schema: T.StructType, fmt: str | None = None) -> DataFrame:
-    """Read CSV (with header) or Parquet files, returning every declared column as text.
+def read_declared(spark: SparkSession, paths, schema: T.StructType, fmt: str | None = None) -> DataFrame:
+    """Read CSV (with header, every field as text) or Parquet files, keeping the declared columns.
 
-    Columns of the schema that a file lacks come back as NULL text.
+    Parquet columns keep their stored types; columns of the schema that a file lacks
+    come back as NULL text.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     fmt = fmt or _detect_format(paths)
@@ -53,24 +55,32 @@ def read_as_text(spark: SparkSession, paths, schema: T.StructType, fmt: str | No
         df = spark.read.parquet(*paths)
     present = set(df.columns)
     return df.select(
-        *[
-            (F.col(f.name).cast("string") if f.name in present else F.lit(None).cast("string")).alias(f.name)
-            for f in schema.fields
-        ]
+        *[(F.col(f.name) if f.name in present else F.lit(None).cast("string")).alias(f.name) for f in schema.fields]
     )
 
 
-def _type_rules(schema: T.StructType) -> list[tuple[str, Column]]:
-    """A non-NULL text value that does not convert, or (for decimals) converts only by rounding."""
-    rules = []
+def _conversions(df: DataFrame, schema: T.StructType) -> tuple[list[Column], list[tuple[str, Column]]]:
+    """Typed columns ``_t_<name>`` and the type rules.
+
+    A column already stored with its declared type is used as is; any other is
+    converted from its text with ``try_cast``. A non-NULL value fails its type rule
+    when it does not convert, or (for decimals) converts only by rounding.
+    """
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    typed, rules = [], []
     for f in schema.fields:
-        raw, typed = F.col(f.name), F.col(f"_t_{f.name}")
-        failed = typed.isNull()
+        if stored[f.name] == f.dataType:
+            typed.append(F.col(f.name).alias(f"_t_{f.name}"))
+            continue
+        text = F.col(f.name).cast("string")
+        converted = F.expr(f"try_cast(cast(`{f.name}` AS string) AS {f.dataType.simpleString()})")
+        typed.append(converted.alias(f"_t_{f.name}"))
+        failed = converted.isNull()
         if isinstance(f.dataType, T.DecimalType):
-            exact = F.expr(f"try_cast(`{f.name}` AS decimal(38,18))")
-            failed = failed | exact.isNull() | (exact != typed)
-        rules.append((f"{f.name}_type", raw.isNotNull() & failed))
-    return rules
+            exact = F.expr(f"try_cast(cast(`{f.name}` AS string) AS decimal(38,18))")
+            failed = failed | exact.isNull() | (exact != converted)
+        rules.append((f"{f.name}_type", text.isNotNull() & failed))
+    return typed, rules
 
 
 def _first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -78,15 +88,19 @@ def _first_failure(rules: list[tuple[str, Column]]) -> Column:
     for name, failed in rules:
         cond = F.coalesce(failed, F.lit(False))
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
-    return reason
+    return reason if reason is not None else F.lit(None).cast("string")
 
 
-def _classify(text: DataFrame, schema: T.StructType, rules: list[tuple[str, Column]]) -> DataFrame:
-    typed_cols = [
-        F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f"_t_{f.name}") for f in schema.fields
-    ]
-    with_types = text.select("*", *typed_cols)
-    return with_types.withColumn("reason", _first_failure(rules + _type_rules(schema)))
+def _classify(df: DataFrame, schema: T.StructType, rules: list[tuple[str, Column]]) -> DataFrame:
+    typed, type_rules = _conversions(df, schema)
+    return df.select("*", *typed).withColumn("reason", _first_failure(rules + type_rules))
+
+
+def _quarantine(classified: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rejected rows with every field as text and the first failed rule."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        *[F.col(f.name).cast("string").alias(f.name) for f in schema.fields], "reason"
+    )
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -124,11 +138,11 @@ def history_rules() -> list[tuple[str, Column]]:
 
 def load_raw_leads(spark: SparkSession, paths, out_dir: str, fmt: str | None = None) -> LoadResult:
     """Validate lead export files; write distinct accepted rows and the quarantine."""
-    classified = _classify(read_as_text(spark, paths, RAW_LEADS, fmt), RAW_LEADS, lead_rules())
+    classified = _classify(read_declared(spark, paths, RAW_LEADS, fmt), RAW_LEADS, lead_rules())
     accepted = classified.where(F.col("reason").isNull()).select(
         *[F.col(f"_t_{f.name}").alias(f.name) for f in RAW_LEADS.fields]
     ).distinct()
-    quarantine = classified.where(F.col("reason").isNotNull()).select(*RAW_LEADS.fieldNames(), "reason")
+    quarantine = _quarantine(classified, RAW_LEADS)
     result = LoadResult(posixpath.join(out_dir, "raw_leads"), posixpath.join(out_dir, "raw_leads_quarantine"))
     _write(accepted, result.accepted_path)
     _write(quarantine, result.quarantine_path)
@@ -139,17 +153,19 @@ def load_stage_history(spark: SparkSession, paths, out_dir: str, fmt: str | None
     """Validate stage-history files; write accepted rows (ids filled where missing) and the quarantine."""
     from leadflow.operators.ranking import global_rank
 
-    classified = _classify(read_as_text(spark, paths, STAGE_HISTORY, fmt), STAGE_HISTORY, history_rules())
+    source = read_declared(spark, paths, STAGE_HISTORY, fmt)
+    classified = _classify(source, STAGE_HISTORY, history_rules())
     accepted = classified.where(F.col("reason").isNull()).select(
         *[F.col(f"_t_{f.name}").alias(f.name) for f in STAGE_HISTORY.fields]
     )
-    quarantine = classified.where(F.col("reason").isNotNull()).select(*STAGE_HISTORY.fieldNames(), "reason")
+    quarantine = _quarantine(classified, STAGE_HISTORY)
     result = LoadResult(
         posixpath.join(out_dir, "stage_history"), posixpath.join(out_dir, "stage_history_quarantine")
     )
     with_ids = accepted.where(F.col("history_id").isNotNull())
     without_ids = accepted.where(F.col("history_id").isNull())
-    if not without_ids.isEmpty():
+    # A NULL test on the stored column is answered from Parquet statistics for most files.
+    if not source.where(F.col("history_id").isNull()).isEmpty():
         # Rows without an id get max(existing id) + their rank in a content order, which is
         # the same on every rerun; identical rows are interchangeable.
         base = with_ids.agg(F.coalesce(F.max("history_id"), F.lit(0)).alias("_base"))
