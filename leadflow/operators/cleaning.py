@@ -24,16 +24,17 @@ MAX_INLINE_GROUPS = 10_000
 def latest_snapshots(raw: DataFrame) -> DataFrame:
     """One row per lead_id: the snapshot with the greatest exported_at.
 
-    Rows equal in lead_id and exported_at are copies, so any of them may win a tie.
-    A partial aggregation on each task collapses repeats before the shuffle, so a
-    lead with many snapshots never lands whole on one task.
+    Each column is taken with its own ``max_by(column, exported_at)``. Rows equal
+    in lead_id and exported_at are copies, so every column comes from the same
+    snapshot, and a query that reads two cleaned columns scans only those (plus
+    the key and export time): unused aggregates are pruned. A partial aggregation
+    on each task collapses repeats before the shuffle, so a lead with many
+    snapshots, or a large group of copies, never lands whole on one task.
     """
-    cols = [c for c in raw.columns]
-    return (
-        raw.groupBy("lead_id")
-        .agg(F.max_by(F.struct(*cols), F.col("exported_at")).alias("_latest"))
-        .select(*[F.col(f"_latest.{c}").alias(c) for c in cols])
-    )
+    others = [c for c in raw.columns if c not in ("lead_id", "exported_at")]
+    t = F.col("exported_at")
+    latest = raw.groupBy("lead_id").agg(*[F.max_by(c, t).alias(c) for c in others], F.max(t).alias("exported_at"))
+    return latest.select(*raw.columns)
 
 
 def standardize_categories(df: DataFrame, cols=("lead_source", "sales_stage")) -> DataFrame:
