@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.labels import funnel_position
-from leadflow.operators.funnel import _first_col, lead_stage_profile
+from leadflow.operators.funnel import first_entry_col, lead_stage_profile
 from leadflow.schema import (
     CONVERTED_VALUES,
     FUNNEL_STAGES,
@@ -94,7 +94,7 @@ def stage_date_violations(history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame
         rows.append(
             F.struct(
                 F.lit(k).cast("tinyint").alias("stage_order"),
-                F.col(_first_col(k)).alias("entry_date"),
+                F.col(first_entry_col(k)).alias("entry_date"),
                 prev.alias("prev_entry_date"),
             )
         )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.labels import canonical_stage
 from leadflow.functions.measures import exact_ratio
+from leadflow.operators.ranking import global_rank
 from leadflow.schema import FUNNEL_STAGES
 from leadflow.functions import sqltext as _q
 
@@ -21,7 +22,8 @@ def _n():
     return F.count(F.lit(1))
 
 
-def _first_col(k: int) -> str:
+def first_entry_col(k: int) -> str:
+    """Name of the lead profile column holding the earliest entry at funnel stage k."""
     return f"first_entry_{k}"
 
 
@@ -38,7 +40,7 @@ def lead_stage_profile(history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     d = F.col("entry_date")
     aggs = []
     for k in range(1, len(stages) + 1):
-        aggs.append(F.min(F.when(so == k, d)).alias(_first_col(k)))
+        aggs.append(F.min(F.when(so == k, d)).alias(first_entry_col(k)))
         aggs.append(F.max(F.when(so == k, d)).alias(f"last_entry_{k}"))
     aggs += [
         F.max(so).alias("max_stage_order"),
@@ -62,7 +64,7 @@ def first_stage_entries(history: DataFrame) -> DataFrame:
     )
 
 
-def _stage_counts(history: DataFrame) -> DataFrame:
+def stage_counts(history: DataFrame) -> DataFrame:
     """Distinct leads per stage_order present (two-phase distinct aggregation)."""
     return history.groupBy("stage_order").agg(F.count_distinct("lead_id").alias("leads_reached"))
 
@@ -70,20 +72,23 @@ def _stage_counts(history: DataFrame) -> DataFrame:
 def funnel_reach(history: DataFrame) -> DataFrame:
     """Distinct leads reaching each stage present, in stage order."""
     return (
-        _stage_counts(history)
+        stage_counts(history)
         .select(canonical_stage("stage_order").alias("stage"), "stage_order", "leads_reached")
         .orderBy("stage_order")
     )
 
 
-def _with_previous(counts: DataFrame) -> DataFrame:
-    # At most one row per stage: a single-partition window is the right tool.
+def with_previous_stage(counts: DataFrame) -> DataFrame:
+    """Add ``_prev``: leads_reached of the nearest lower stage present.
+
+    At most one row per stage, so a single-partition window is the right tool.
+    """
     return counts.withColumn("_prev", F.lag("leads_reached").over(Window.orderBy("stage_order")))
 
 
 def funnel_dropoff(history: DataFrame) -> DataFrame:
     """Leads lost against the nearest lower stage present; the first row has no rate."""
-    prev = _with_previous(_stage_counts(history))
+    prev = with_previous_stage(stage_counts(history))
     return prev.select(
         canonical_stage("stage_order").alias("stage"),
         "stage_order",
@@ -95,7 +100,7 @@ def funnel_dropoff(history: DataFrame) -> DataFrame:
 
 def funnel_monotonicity(history: DataFrame) -> DataFrame:
     """Flags a stage reached by more leads than the stage before it (equal counts pass)."""
-    prev = _with_previous(_stage_counts(history))
+    prev = with_previous_stage(stage_counts(history))
     return prev.select(
         canonical_stage("stage_order").alias("stage"),
         "stage_order",
@@ -140,12 +145,12 @@ def _stage_durations(profile: DataFrame, keys: list[str], stages=FUNNEL_STAGES)
     n = len(stages)
     rows = []
     for k in range(1, n + 1):
-        nxt = F.coalesce(*[F.col(_first_col(j)) for j in range(k + 1, n + 1)]) if k < n else F.lit(None).cast("date")
+        nxt = F.coalesce(*[F.col(first_entry_col(j)) for j in range(k + 1, n + 1)]) if k < n else F.lit(None).cast("date")
         rows.append(
             F.struct(
                 F.lit(k).cast("tinyint").alias("stage_order"),
-                F.col(_first_col(k)).alias("entered"),
-                F.datediff(nxt, F.col(_first_col(k))).alias("days"),
+                F.col(first_entry_col(k)).alias("entered"),
+                F.datediff(nxt, F.col(first_entry_col(k))).alias("days"),
             )
         )
     return (
@@ -183,7 +188,7 @@ def funnel_by_source(leads: DataFrame, history: DataFrame, stages=FUNNEL_STAGES)
     """Distinct leads per source reaching each stage, one column per stage."""
     profile = lead_stage_profile(history).join(leads.select("lead_id", "lead_source"), "lead_id")
     cols = [
-        F.count(F.col(_first_col(k))).alias(name.lower().replace(" ", "_"))
+        F.count(F.col(first_entry_col(k))).alias(name.lower().replace(" ", "_"))
         for k, name in enumerate(stages, start=1)
     ]
     last = stages[-1].lower().replace(" ", "_")
@@ -198,8 +203,8 @@ def days_to_close_by_source(leads: DataFrame, history: DataFrame) -> DataFrame:
     """Days from first stage-1 entry to first closing entry, per source of closed leads."""
     last = len(FUNNEL_STAGES)
     profile = lead_stage_profile(history).join(leads.select("lead_id", "lead_source"), "lead_id")
-    days = F.datediff(F.col(_first_col(last)), F.col(_first_col(1)))
-    closed = profile.where(F.col(_first_col(1)).isNotNull() & F.col(_first_col(last)).isNotNull())
+    days = F.datediff(F.col(first_entry_col(last)), F.col(first_entry_col(1)))
+    closed = profile.where(F.col(first_entry_col(1)).isNotNull() & F.col(first_entry_col(last)).isNotNull())
     return closed.withColumn("days", days).groupBy("lead_source").agg(
         _n().alias("closed_leads"),
         exact_ratio(F.sum("days"), _n(), 1).alias("avg_days_to_close"),
@@ -233,12 +238,12 @@ def stage_reach_by_response_bucket(leads: DataFrame, history: DataFrame) -> Data
 def cohort_funnel_by_month(leads: DataFrame, history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     """Per monthly cohort of new leads: how many reached each stage and the close rate."""
     n = len(stages)
-    profile = lead_stage_profile(history).select("lead_id", *[_first_col(k) for k in range(1, n + 1)])
+    profile = lead_stage_profile(history).select("lead_id", *[first_entry_col(k) for k in range(1, n + 1)])
     cohort = leads.where(F.col("date_created").isNotNull()).select(
         "lead_id", F.year("date_created").alias("year"), "month_num"
     )
     joined = cohort.join(profile, "lead_id", "left")
-    reached = [F.count(F.col(_first_col(k))).alias(f"reached_{k}") for k in range(1, n + 1)]
+    reached = [F.count(F.col(first_entry_col(k))).alias(f"reached_{k}") for k in range(1, n + 1)]
     return joined.groupBy("year", "month_num").agg(_n().alias("cohort_leads"), *reached).withColumn(
         "close_rate_pct", exact_ratio(f"reached_{n}", "cohort_leads", 1, 100)
     )
@@ -254,8 +259,6 @@ def expand_stage_history(leads: DataFrame, entry_date=None, stages=FUNNEL_STAGES
     ``lead rank * stage count + stage_order``, with the lead rank from a distributed
     global sort on lead_id, so ids are distinct and identical on every run.
     """
-    from leadflow.operators.ranking import global_rank
-
     names = F.array(*[F.lit(s) for s in stages])
     position = F.coalesce(F.array_position(names, F.col("sales_stage")).cast("int"), F.lit(0))
     base = leads.select("lead_id", "date_created", "first_contact_time", position.alias("_final"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.labels import bucket_order, canonical_stage, quarter_label, speed_fast_slow
 from leadflow.functions.measures import exact_ratio, mean_hours, mean_value, revenue0, won_count
-from leadflow.operators.funnel import _stage_counts, _with_previous
+from leadflow.operators.funnel import stage_counts, with_previous_stage
 from leadflow.schema import FUNNEL_STAGES, LEAD_COLUMNS
 from leadflow.functions import sqltext as _q
 
@@ -44,14 +44,14 @@ def report_monthly_trend(leads: DataFrame) -> DataFrame:
 
 def report_stage_funnel(history: DataFrame) -> DataFrame:
     """Distinct leads per stage present, unordered."""
-    return _stage_counts(history).select(
+    return stage_counts(history).select(
         canonical_stage("stage_order").alias("stage"), "stage_order", "leads_reached"
     )
 
 
 def report_stage_dropoff(history: DataFrame) -> DataFrame:
     """Stage-to-stage drop-off with the first stage shown as zero loss."""
-    prev = _with_previous(_stage_counts(history))
+    prev = with_previous_stage(stage_counts(history))
     dropped = F.col("_prev") - F.col("leads_reached")
     return prev.select(
         canonical_stage("stage_order").alias("stage"),
