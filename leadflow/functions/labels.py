@@ -39,11 +39,14 @@ def funnel_position(stage: Column | str, stages=FUNNEL_STAGES) -> Column:
     return F.coalesce(F.array_position(names, _col(stage)).cast("int"), F.lit(0))
 
 
-def response_bucket(hours: Column | str = "response_hours") -> Column:
-    """Response-time band with inclusive upper bounds; NULL hours give NULL."""
+def response_bucket(hours: Column | str = "response_hours", buckets=RESPONSE_BUCKETS) -> Column:
+    """Response-time band with inclusive upper bounds; NULL hours give NULL.
+
+    ``buckets`` is a sequence of (label, upper bound), the last bound being None.
+    """
     h = _col(hours)
     expr = None
-    for label, upper in RESPONSE_BUCKETS:
+    for label, upper in buckets:
         if upper is None:
             expr = expr.when(h.isNotNull(), F.lit(label))
         elif expr is None:

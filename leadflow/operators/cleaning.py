@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.labels import month_label, response_bucket, title_case
-from leadflow.schema import HOURS_TYPE, LEAD_COLUMNS, RAW_COLUMNS
+from leadflow.schema import HOURS_TYPE, LEAD_COLUMNS, RAW_COLUMNS, RESPONSE_BUCKETS
 from leadflow.functions import sqltext as _q
 
 # Source medians are inlined into the plan as a literal lookup when there are at
@@ -112,9 +112,9 @@ def derive_first_contact(df: DataFrame) -> DataFrame:
     )
 
 
-def bucket_response_time(df: DataFrame) -> DataFrame:
-    """Add the response band; NULL hours stay NULL."""
-    return df.withColumn("response_bucket", response_bucket("response_hours"))
+def bucket_response_time(df: DataFrame, buckets=RESPONSE_BUCKETS) -> DataFrame:
+    """Add the response band (upper bounds inclusive); NULL hours stay NULL."""
+    return df.withColumn("response_bucket", response_bucket("response_hours", buckets))
 
 
 def derive_calendar(df: DataFrame) -> DataFrame:

@@ -280,6 +280,41 @@ def expand_stage_history(leads: DataFrame, entry_date=None, stages=FUNNEL_STAGES
     )
 
 
+# Age bands of open leads: (label, inclusive upper bound in days); the last is open.
+AGE_BANDS = (("0-30 days", 30), ("31-90 days", 90), ("91-180 days", 180), ("181+ days", None))
+
+
+def open_lead_aging(leads: DataFrame, bands=AGE_BANDS, stages=FUNNEL_STAGES) -> DataFrame:
+    """Open leads (not converted and not at the last stage) by source, stage and age band.
+
+    Age is counted in days from creation to the latest creation date in the data,
+    the as-of day of the export. Per (lead_source, sales_stage, age_band): leads,
+    their mean age (exact, one decimal) and the oldest creation date.
+    """
+    dated = leads.where(F.col("date_created").isNotNull())
+    as_of = dated.agg(F.max("date_created").alias("_as_of"))  # one row
+    is_open = ~F.coalesce(F.col("converted") == "Yes", F.lit(False)) & ~F.coalesce(
+        F.col("sales_stage") == stages[-1], F.lit(False)
+    )
+    age = F.datediff(F.col("_as_of"), F.col("date_created"))
+    band = None
+    for label, upper in bands:
+        if upper is None:
+            band = band.otherwise(F.lit(label))
+        elif band is None:
+            band = F.when(age <= upper, F.lit(label))
+        else:
+            band = band.when(age <= upper, F.lit(label))
+    aged = dated.where(is_open).crossJoin(F.broadcast(as_of)).select(
+        "lead_source", "sales_stage", "date_created", age.alias("age_days"), band.alias("age_band")
+    )
+    return aged.groupBy("lead_source", "sales_stage", "age_band").agg(
+        _n().alias("leads"),
+        exact_ratio(F.sum("age_days"), _n(), 1).alias("avg_age_days"),
+        F.min("date_created").alias("oldest_created"),
+    )
+
+
 # Plain-SQL restatements (DuckDB dialect) ------------------------------------
 
 _REACH = "(SELECT stage_order, count(DISTINCT lead_id) AS leads_reached FROM stage_history GROUP BY stage_order)"
@@ -372,3 +407,16 @@ FROM clean_leads c LEFT JOIN (
          max(CASE WHEN stage_order = 5 THEN 1 END) AS r5
   FROM stage_history GROUP BY lead_id) f ON c.lead_id = f.lead_id
 WHERE c.date_created IS NOT NULL GROUP BY 1, 2""")
+
+OPEN_LEAD_AGING_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, sales_stage, age_band, count(*) AS leads,
+       {_q.ratio('sum(age_days)', 'count(*)', 1)} AS avg_age_days, min(date_created) AS oldest_created
+FROM (SELECT c.lead_source, c.sales_stage, c.date_created, CAST(a.as_of - c.date_created AS INTEGER) AS age_days,
+             CASE WHEN a.as_of - c.date_created <= 30 THEN '0-30 days'
+                  WHEN a.as_of - c.date_created <= 90 THEN '31-90 days'
+                  WHEN a.as_of - c.date_created <= 180 THEN '91-180 days'
+                  ELSE '181+ days' END AS age_band
+      FROM clean_leads c, (SELECT max(date_created) AS as_of FROM clean_leads) a
+      WHERE c.date_created IS NOT NULL AND c.converted IS DISTINCT FROM 'Yes'
+        AND c.sales_stage IS DISTINCT FROM 'Deal Closed')
+GROUP BY 1, 2, 3""")

@@ -38,17 +38,21 @@ def monthly_trend(leads: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_trend(leads: DataFrame) -> DataFrame:
-    """Per creation quarter: leads, conversions, rate and revenue (NULL as 0)."""
+def quarterly_trend(leads: DataFrame, by_year: bool = True) -> DataFrame:
+    """Per creation quarter: leads, conversions, rate and revenue (NULL as 0).
+
+    ``by_year=False`` merges the same quarter of every year (no year column).
+    """
+    keys = ([_year()] if by_year else []) + [quarter_label("month_num").alias("quarter")]
     return (
-        leads.groupBy(_year(), quarter_label("month_num").alias("quarter"))
+        leads.groupBy(*keys)
         .agg(
             _n().alias("total_leads"),
             won_count().alias("conversions"),
             exact_ratio(won_count(), _n(), 1, 100).alias("conversion_rate_pct"),
             revenue0().alias("quarterly_revenue"),
         )
-        .orderBy("year", "quarter")
+        .orderBy(*(["year"] if by_year else []), "quarter")
     )
 
 

@@ -26,6 +26,28 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def write_tables(
+    leads: DataFrame, history: DataFrame, path: str | None = None, fmt: str = "parquet", database: str | None = None
+) -> None:
+    """Persist the cleaned leads and the stage history.
+
+    With ``database``, both become catalog tables ``<database>.sales_leads`` and
+    ``<database>.lead_stage_history`` (the database is created if needed, stored under
+    ``path`` when given); otherwise they are written as ``path/leads`` and ``path/history``.
+    """
+    if database is None:
+        if path is None:
+            raise ValueError("give a path or a database")
+        write_table(leads, posixpath.join(path, "leads"), fmt)
+        write_table(history, posixpath.join(path, "history"), fmt)
+        return
+    spark = leads.sparkSession
+    location = f" LOCATION '{path}'" if path else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
+    leads.write.mode("overwrite").format(fmt).saveAsTable(f"`{database}`.sales_leads")
+    history.write.mode("overwrite").format(fmt).saveAsTable(f"`{database}`.lead_stage_history")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadflow.schema import LEADS, RAW_LEADS, STAGE_HISTORY
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -35,3 +38,33 @@ def read_funnel_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_response_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "response_buckets")
+
+
+def _read_files(spark: SparkSession, paths, schema, fmt: str | None) -> DataFrame:
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    fmt = fmt or ("csv" if all(p.lower().rstrip("/").endswith(".csv") for p in paths) else "parquet")
+    if fmt == "csv":
+        # Empty fields are NULL; a value that does not fit its declared type fails the read.
+        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(paths)
+    df = spark.read.parquet(*paths)
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def read_leads(spark: SparkSession, paths, fmt: str | None = None, raw: bool = False) -> DataFrame:
+    """Read lead files (CSV with a header, or Parquet) under the declared schema.
+
+    ``raw=True`` reads the export layout (with ``exported_at``, without the derived
+    band and calendar columns); otherwise the cleaned-leads layout.
+    """
+    return _read_files(spark, paths, RAW_LEADS if raw else LEADS, fmt)
+
+
+def read_history_files(spark: SparkSession, paths, fmt: str | None = None) -> DataFrame:
+    """Read stage-history files under the declared schema; a missing history_id column is NULL."""
+    return _read_files(spark, paths, STAGE_HISTORY, fmt)
