@@ -1,7 +1,7 @@
 """Approximate aggregates for very large inputs, with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches; quantiles use Spark's
-Greenwald-Khanna summaries. Both merge per-task partial states, so a hot key or
+Distinct counts use HyperLogLog sketches (Apache DataSketches, built into
+Spark); quantiles use Spark's Greenwald-Khanna summaries. Both merge per-task partial states, so a hot key or
 a huge group costs one fixed-size state per task rather than its rows.
 """
 
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from leadflow.functions.labels import canonical_stage
 from leadflow.session import checkpoint_root
 
-# Relative standard deviation of the distinct-count sketch. 0.5% keeps the
-# published 2% bound at four standard deviations.
-SKETCH_RSD = 0.005
+# Log2 of the number of sketch buckets: 2^16 buckets give a relative standard
+# error of about 0.4%, keeping the 2% bound at five standard errors.
+SKETCH_LG_K = 16
 # Stages whose estimate is below this are recounted exactly, so small counts
 # (well under it) are never approximated.
 EXACT_BELOW = 1000
@@ -32,7 +32,7 @@ def approx_funnel_reach(history: DataFrame) -> DataFrame:
     checkpoint_root(history.sparkSession)
     estimates = (
         history.groupBy("stage_order")
-        .agg(F.approx_count_distinct("lead_id", SKETCH_RSD).alias("_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", SKETCH_LG_K)).alias("_estimate"))
         .checkpoint(eager=True)
     )
     # At most one row per stage_order value (a TINYINT), so this list is bounded.
