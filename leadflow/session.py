@@ -14,13 +14,22 @@ from pyspark.sql import SparkSession
 
 # Settings a cluster running the lead jobs should carry. Adaptive execution
 # re-plans joins from measured sizes, splits skewed join partitions (one lead in
-# the stage history can hold a tenth of all rows) and coalesces small shuffles.
+# the stage history can hold a tenth of all rows) and coalesces small shuffles
+# toward the advisory size. Scan splits and shuffle targets of 256 MB keep a
+# task's input well inside executor memory; set spark.sql.shuffle.partitions to
+# about the largest shuffled input divided by 256 MB (adaptive execution
+# coalesces it down for the small aggregates), and run streams with the RocksDB
+# state store so deduplication state lives on local disk and in the checkpoint.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
