@@ -79,6 +79,20 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(version_path(root, versions[-1])) if versions else None
 
 
+# A batch touching at most this many distinct leads has its ids broadcast, so the
+# stored table is filtered in place instead of being shuffled by lead.
+MAX_BROADCAST_BATCH_LEADS = 2_000_000
+
+
+def _newest(rows: DataFrame, cols: list[str]) -> DataFrame:
+    # On equal exported_at the stored row wins, so equal or older snapshots change nothing.
+    return (
+        rows.groupBy("lead_id")
+        .agg(F.max_by(F.struct(*cols), F.struct("exported_at", "_stored")).alias("_row"))
+        .select("_row.*")
+    )
+
+
 def merge_lead_snapshots(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge raw lead snapshots into the current-leads table at ``root``; return the new version.
 
@@ -86,19 +100,29 @@ def merge_lead_snapshots(spark: SparkSession, root: str, batch: DataFrame) -> Da
     inserted; values are copied unchanged. The newest snapshot wins regardless of
     how rows are split into batches or in which order batches arrive, and merging
     the same batch twice changes nothing.
+
+    When the batch touches at most ``MAX_BROADCAST_BATCH_LEADS`` leads (counted
+    first), only stored rows of those leads are merged: the rest of the table is
+    copied through a broadcast anti join, without a shuffle. Larger batches merge
+    the whole table in one aggregation by lead.
     """
     cols = RAW_LEADS.fieldNames()
     incoming = batch.select(*cols).withColumn("_stored", F.lit(0))
     current = read_current(spark, root)
     versions = committed_versions(spark, root)
-    if current is not None:
-        incoming = current.select(*cols).withColumn("_stored", F.lit(1)).unionByName(incoming)
-    # On equal exported_at the stored row wins, so equal or older snapshots change nothing.
-    newest = (
-        incoming.groupBy("lead_id")
-        .agg(F.max_by(F.struct(*cols), F.struct("exported_at", "_stored")).alias("_row"))
-        .select("_row.*")
-    )
+    if current is None:
+        merged = _newest(incoming, cols)
+    else:
+        stored = current.select(*cols).withColumn("_stored", F.lit(1))
+        batch_ids = incoming.select("lead_id").distinct()
+        touched = batch_ids.limit(MAX_BROADCAST_BATCH_LEADS + 1).count()
+        if touched <= MAX_BROADCAST_BATCH_LEADS:
+            ids = F.broadcast(batch_ids)
+            untouched = stored.join(ids, "lead_id", "left_anti")
+            affected = stored.join(ids, "lead_id", "left_semi").unionByName(incoming)
+            merged = untouched.select(*cols).unionByName(_newest(affected, cols))
+        else:
+            merged = _newest(stored.unionByName(incoming), cols)
     target = version_path(root, (versions[-1] + 1) if versions else 1)
-    newest.write.mode("overwrite").parquet(target)
+    merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

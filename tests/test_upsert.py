@@ -44,3 +44,14 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     os.remove(os.path.join(version_path(root, 2), "_SUCCESS"))
     assert committed_versions(spark, root) == [1]
     assert read_current(spark, root).count() == raw.select("lead_id").distinct().count()
+
+
+def test_large_batch_path_gives_the_same_table(spark, scratch, monkeypatch):
+    from leadflow.sources import sinks
+
+    raw = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "raw_leads.parquet"))
+    half = F.pmod(F.xxhash64("lead_id", "exported_at"), F.lit(2)) == 0
+    monkeypatch.setattr(sinks, "MAX_BROADCAST_BATCH_LEADS", 0)
+    root = os.path.join(scratch, "big")
+    merge_lead_snapshots(spark, root, raw.where(half))
+    assert rows(merge_lead_snapshots(spark, root, raw.where(~half))) == rows(newest_per_lead(raw))
