@@ -79,8 +79,8 @@ def orphan_history(history: DataFrame, raw: DataFrame) -> DataFrame:
     return history.join(_lead_ids(raw), "lead_id", "left_anti").select(*history.columns)
 
 
-def stage_date_violations(history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
-    """Stage entries dated before the lead's previous stage entry (same day passes).
+def stage_date_violations(history: DataFrame, strict: bool = False, stages=FUNNEL_STAGES) -> DataFrame:
+    """Stage entries dated before the lead's previous stage entry (same day passes unless ``strict``).
 
     Ordered by stage then date, only the first row of a stage can fall before its
     predecessor, which is the last row of the nearest lower stage present. So one
@@ -101,7 +101,11 @@ def stage_date_violations(history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame
     return (
         profile.select("lead_id", F.explode(F.array(*rows)).alias("_v"))
         .select("lead_id", "_v.*")
-        .where(F.col("entry_date") < F.col("prev_entry_date"))
+        .where(
+            (F.col("entry_date") <= F.col("prev_entry_date"))
+            if strict
+            else (F.col("entry_date") < F.col("prev_entry_date"))
+        )
     )
 
 

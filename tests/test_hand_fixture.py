@@ -132,3 +132,21 @@ def test_counts_add_up(leads):
         (trends.monthly_trend(leads), "total_leads"),
     ]:
         assert sum(r[col] for r in df.collect()) == total
+
+
+def test_stage_date_violations_strict(spark):
+    import datetime as dt
+
+    from leadflow.operators import audits
+
+    base = dt.datetime(2024, 1, 1, 9)
+    rows = [
+        (1, "A", "Initial Contact", 1, dt.date(2024, 1, 5), base),
+        (2, "A", "Qualified Lead", 2, dt.date(2024, 1, 5), base),  # same day as stage 1
+        (3, "B", "Initial Contact", 1, dt.date(2024, 1, 5), base),
+        (4, "B", "Sales Meeting", 3, dt.date(2024, 1, 4), base),  # earlier than stage 1
+    ]
+    history = history_df(spark, rows)
+    assert [(r.lead_id, r.stage_order) for r in audits.stage_date_violations(history).collect()] == [("B", 3)]
+    strict = sorted((r.lead_id, r.stage_order) for r in audits.stage_date_violations(history, strict=True).collect())
+    assert strict == [("A", 2), ("B", 3)]
