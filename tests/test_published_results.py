@@ -1,8 +1,9 @@
-"""The published case-study results, rebuilt from inputs with the published counts.
+"""Known result tables, rebuilt from inputs with the same counts.
 
-Only the marginal counts were published, so each table gets its own input: leads
-with the given number of conversions per channel (or per response band), and a
-stage history with the given number of leads reaching each stage.
+Only marginal counts are known, so each table gets its own input: leads with the
+given number of conversions per channel (or per response band), and a stage
+history with the given number of leads reaching each stage. The rows are made up
+for the test.
 """
 
 import datetime as dt
@@ -11,14 +12,14 @@ from decimal import Decimal
 from leadflow.operators import funnel, overview, response
 from leadflow.schema import FUNNEL_STAGES, LEADS, STAGE_HISTORY
 
-SOURCES = [  # channel, leads, converted, published rate
+SOURCES = [  # channel, leads, converted, expected rate
     ("Referral", 60, 42, 70.0),
     ("Website Form", 164, 66, 40.2),
     ("Email Marketing", 85, 27, 31.8),
     ("Paid Ads", 100, 24, 24.0),
     ("Social Media", 91, 17, 18.7),
 ]
-BANDS = [  # band, leads, converted, published rate, hours used for its leads
+BANDS = [  # band, leads, converted, expected rate, hours used for its leads
     ("0–1 hr", 82, 45, 54.9, "0.5"),
     ("1–4 hrs", 167, 66, 39.5, "2.0"),
     ("4–24 hrs", 221, 61, 27.6, "12.0"),
