@@ -203,6 +203,10 @@ def cohort_funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.cohort_funnel_by_month(_leads(spark, tables_dir), _history(spark, tables_dir))
 
 
+def stage_conversion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel.stage_conversion_matrix(_history(spark, tables_dir))
+
+
 def open_lead_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.open_lead_aging(_leads(spark, tables_dir))
 

@@ -280,6 +280,50 @@ def expand_stage_history(leads: DataFrame, entry_date=None, stages=FUNNEL_STAGES
     )
 
 
+def stage_conversion_matrix(history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
+    """For each pair of funnel stages (from lower to higher): leads at the first, how many
+    of them also reached the second, that share, and the mean days between the
+    earliest entries (exact, one decimal). Pairs whose first stage nobody reached
+    are absent. Built from the per-lead stage profile, so one lead is at most
+    ten pair rows however long its history.
+    """
+    n = len(stages)
+    pairs = []
+    for i in range(1, n + 1):
+        for j in range(i + 1, n + 1):
+            pairs.append(
+                F.struct(
+                    F.lit(i).cast("tinyint").alias("from_stage_order"),
+                    F.lit(j).cast("tinyint").alias("to_stage_order"),
+                    F.col(first_entry_col(i)).alias("_from"),
+                    F.col(first_entry_col(j)).alias("_to"),
+                )
+            )
+    exploded = (
+        lead_stage_profile(history, stages)
+        .select(F.explode(F.array(*pairs)).alias("_p"))
+        .select("_p.*")
+        .where(F.col("_from").isNotNull())
+    )
+    days = F.datediff("_to", "_from")
+    reached = F.count("_to")
+    return exploded.groupBy("from_stage_order", "to_stage_order").agg(
+        _n().alias("leads_at_from"),
+        reached.alias("leads_reaching_to"),
+        exact_ratio(reached, _n(), 1, 100).alias("conversion_pct"),
+        exact_ratio(F.sum(days), reached, 1).alias("avg_days_between"),
+    ).select(
+        "from_stage_order",
+        canonical_stage("from_stage_order").alias("from_stage"),
+        "to_stage_order",
+        canonical_stage("to_stage_order").alias("to_stage"),
+        "leads_at_from",
+        "leads_reaching_to",
+        "conversion_pct",
+        "avg_days_between",
+    )
+
+
 # Age bands of open leads: (label, inclusive upper bound in days); the last is open.
 AGE_BANDS = (("0-30 days", 30), ("31-90 days", 90), ("91-180 days", 180), ("181+ days", None))
 
@@ -420,3 +464,15 @@ FROM (SELECT c.lead_source, c.sales_stage, c.date_created, CAST(a.as_of - c.date
       WHERE c.date_created IS NOT NULL AND c.converted IS DISTINCT FROM 'Yes'
         AND c.sales_stage IS DISTINCT FROM 'Deal Closed')
 GROUP BY 1, 2, 3""")
+
+STAGE_CONVERSION_MATRIX_SQL = f"""
+WITH f AS (SELECT lead_id, stage_order, min(entry_date) AS d FROM stage_history GROUP BY lead_id, stage_order),
+     p AS (SELECT a.x AS i, b.x AS j FROM range(1, 6) a(x), range(1, 6) b(x) WHERE a.x < b.x)
+SELECT CAST(p.i AS TINYINT) AS from_stage_order, {_q.stage_name('p.i')} AS from_stage,
+       CAST(p.j AS TINYINT) AS to_stage_order, {_q.stage_name('p.j')} AS to_stage,
+       count(*) AS leads_at_from, count(t.lead_id) AS leads_reaching_to,
+       {_q.ratio('count(t.lead_id)', 'count(*)', 1, 100)} AS conversion_pct,
+       {_q.ratio('sum(t.d - s.d)', 'count(t.lead_id)', 1)} AS avg_days_between
+FROM p JOIN f s ON s.stage_order = p.i
+LEFT JOIN f t ON t.lead_id = s.lead_id AND t.stage_order = p.j
+GROUP BY p.i, p.j"""

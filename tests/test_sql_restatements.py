@@ -37,6 +37,7 @@ RESTATED = {
     "stage_reach_by_response_bucket": funnel.STAGE_REACH_BY_RESPONSE_BUCKET_SQL,
     "cohort_funnel_by_month": funnel.COHORT_FUNNEL_BY_MONTH_SQL,
     "open_lead_aging": funnel.OPEN_LEAD_AGING_SQL,
+    "stage_conversion_matrix": funnel.STAGE_CONVERSION_MATRIX_SQL,
     "overall_kpis": overview.OVERALL_KPIS_SQL,
     "source_overview": overview.SOURCE_OVERVIEW_SQL,
     "final_stage_distribution": overview.FINAL_STAGE_DISTRIBUTION_SQL,
