@@ -144,7 +144,6 @@ def constraint_violations(raw: DataFrame, history: DataFrame) -> DataFrame:
     fk = per_lead.join(_lead_ids(raw), "lead_id", "left_anti").agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("lead_id_foreign_key")
     )
-    history_all = history_rules.crossJoin(fk)
 
     def long_form(df: DataFrame, table: str, order: list[str]) -> DataFrame:
         return df.unpivot([], order, "rule", "violations").select(
@@ -157,12 +156,14 @@ def constraint_violations(raw: DataFrame, history: DataFrame) -> DataFrame:
         "sales_stage_max_30", "converted_not_null", "converted_enum",
     ]
     history_order = [
-        "history_id_unique", "lead_id_not_null", "lead_id_max_10", "lead_id_foreign_key",
+        "history_id_unique", "lead_id_not_null", "lead_id_max_10",
         "stage_not_null", "stage_max_30", "stage_order_not_null", "stage_order_range",
         "entry_date_not_null",
     ]
-    return long_form(lead_rules, "raw_leads", lead_order).unionByName(
-        long_form(history_all, "stage_history", history_order)
+    return (
+        long_form(lead_rules, "raw_leads", lead_order)
+        .unionByName(long_form(history_rules, "stage_history", history_order))
+        .unionByName(long_form(fk, "stage_history", ["lead_id_foreign_key"]))
     )
 
 

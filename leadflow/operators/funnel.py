@@ -349,7 +349,10 @@ def open_lead_aging(leads: DataFrame, bands=AGE_BANDS, stages=FUNNEL_STAGES) ->
             band = F.when(age <= upper, F.lit(label))
         else:
             band = band.when(age <= upper, F.lit(label))
-    aged = dated.where(is_open).crossJoin(F.broadcast(as_of)).select(
+    # Attach the one-row as-of date through a broadcast join on a constant key.
+    aged = dated.where(is_open).withColumn("_k", F.lit(1)).join(
+        F.broadcast(as_of.withColumn("_k", F.lit(1))), "_k"
+    ).select(
         "lead_source", "sales_stage", "date_created", age.alias("age_days"), band.alias("age_band")
     )
     return aged.groupBy("lead_source", "sales_stage", "age_band").agg(

@@ -169,7 +169,9 @@ def load_stage_history(spark: SparkSession, paths, out_dir: str, fmt: str | None
         # the same on every rerun; identical rows are interchangeable.
         base = with_ids.agg(F.coalesce(F.max("history_id"), F.lit(0)).alias("_base"))
         content = ["lead_id", "stage_order", "entry_date", "recorded_at", "stage"]
-        ranked = global_rank(without_ids, content, "_rank").crossJoin(F.broadcast(base))
+        ranked = global_rank(without_ids, content, "_rank").withColumn("_k", F.lit(1)).join(
+            F.broadcast(base.withColumn("_k", F.lit(1))), "_k"
+        )
         filled = ranked.select(
             (F.col("_base") + F.col("_rank")).cast("long").alias("history_id"),
             *[c for c in STAGE_HISTORY.fieldNames() if c != "history_id"],
