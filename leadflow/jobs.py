@@ -153,6 +153,10 @@ def conversion_by_source_and_bucket(spark: SparkSession, tables_dir: str) -> Dat
     return response.conversion_by_source_and_bucket(_leads(spark, tables_dir))
 
 
+def response_speed_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return response.response_speed_uplift(_leads(spark, tables_dir))
+
+
 def sla_breaches_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response.sla_breaches_by_month(_leads(spark, tables_dir))
 

@@ -94,6 +94,33 @@ def sla_breaches_by_month(leads: DataFrame, threshold=FAST_RESPONSE_HOURS) -> Da
     )
 
 
+def response_speed_uplift(leads: DataFrame, threshold=FAST_RESPONSE_HOURS, z: float = 1.96) -> DataFrame:
+    """Per source: conversion of leads contacted within the target minus that of the others.
+
+    uplift_pct_points = 100 × (w1/n1 − w2/n2), exact, one decimal, from the counts of
+    fast (n1, w1) and slow (n2, w2) leads; NULL hours count as slow. ci_half_width_pts
+    is the normal-approximation half-width ``z × sqrt(p1(1−p1)/n1 + p2(1−p2)/n2)`` in
+    percentage points (unrounded); both are NULL when either group is empty.
+    """
+    fast = F.coalesce(F.col("response_hours") <= threshold, F.lit(False))
+    won = F.col("converted") == F.lit("Yes")
+    grouped = leads.groupBy("lead_source").agg(
+        flag_sum(fast).alias("fast_leads"),
+        flag_sum(fast & won).alias("fast_converted"),
+        flag_sum(~fast).alias("slow_leads"),
+        flag_sum(~fast & won).alias("slow_converted"),
+    )
+    n1, w1, n2, w2 = (F.col(c) for c in ("fast_leads", "fast_converted", "slow_leads", "slow_converted"))
+    p1 = w1.cast("double") / F.nullif(n1, F.lit(0))
+    p2 = w2.cast("double") / F.nullif(n2, F.lit(0))
+    variance = p1 * (1 - p1) / n1 + p2 * (1 - p2) / n2
+    return grouped.select(
+        "lead_source", "fast_leads", "fast_converted", "slow_leads", "slow_converted",
+        F.when((n1 > 0) & (n2 > 0), exact_ratio(w1 * n2 - w2 * n1, n1 * n2, 1, 100)).alias("uplift_pct_points"),
+        (F.lit(100 * z) * F.sqrt(variance)).alias("ci_half_width_pts"),
+    )
+
+
 # Plain-SQL restatements (DuckDB dialect) ------------------------------------
 
 CONVERSION_BY_RESPONSE_BUCKET_SQL = _q.with_clean_leads(f"""
@@ -129,3 +156,19 @@ SELECT {_q.YEAR} AS year, month_num, lead_source, count(*) AS leads,
        CAST(sum(CASE WHEN response_hours IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_response,
        {_q.ratio('sum(CASE WHEN response_hours > 1 THEN 1 ELSE 0 END)', 'count(response_hours)', 1, 100)} AS breach_pct
 FROM clean_leads WHERE date_created IS NOT NULL GROUP BY 1, 2, 3""")
+
+RESPONSE_SPEED_UPLIFT_SQL = _q.with_clean_leads(f"""
+SELECT lead_source, fast_leads, fast_converted, slow_leads, slow_converted,
+       CASE WHEN fast_leads > 0 AND slow_leads > 0 THEN
+         {_q.ratio('fast_converted * slow_leads - slow_converted * fast_leads', 'fast_leads * slow_leads', 1, 100)}
+       END AS uplift_pct_points,
+       196.0 * sqrt(p1 * (1 - p1) / fast_leads + p2 * (1 - p2) / slow_leads) AS ci_half_width_pts
+FROM (SELECT *, CAST(fast_converted AS DOUBLE) / NULLIF(fast_leads, 0) AS p1,
+             CAST(slow_converted AS DOUBLE) / NULLIF(slow_leads, 0) AS p2
+      FROM (SELECT lead_source,
+                   CAST(sum(CASE WHEN response_hours <= 1 THEN 1 ELSE 0 END) AS BIGINT) AS fast_leads,
+                   CAST(sum(CASE WHEN response_hours <= 1 AND converted = 'Yes' THEN 1 ELSE 0 END) AS BIGINT) AS fast_converted,
+                   CAST(sum(CASE WHEN response_hours <= 1 THEN 0 ELSE 1 END) AS BIGINT) AS slow_leads,
+                   CAST(sum(CASE WHEN coalesce(response_hours <= 1, false) = false AND converted = 'Yes' THEN 1 ELSE 0 END)
+                        AS BIGINT) AS slow_converted
+            FROM clean_leads GROUP BY lead_source))""")

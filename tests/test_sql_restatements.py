@@ -50,6 +50,7 @@ RESTATED = {
     "response_by_source": response.RESPONSE_BY_SOURCE_SQL,
     "conversion_by_source_and_bucket": response.CONVERSION_BY_SOURCE_AND_BUCKET_SQL,
     "sla_breaches_by_month": response.SLA_BREACHES_BY_MONTH_SQL,
+    "response_speed_uplift": response.RESPONSE_SPEED_UPLIFT_SQL,
     "monthly_trend": trends.MONTHLY_TREND_SQL,
     "quarterly_trend": trends.QUARTERLY_TREND_SQL,
     "month_over_month": trends.MONTH_OVER_MONTH_SQL,
