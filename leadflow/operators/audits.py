@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.labels import funnel_position
 from leadflow.operators.funnel import first_entry_col, lead_stage_profile
+from leadflow.session import checkpoint_root
 from leadflow.schema import (
     CONVERTED_VALUES,
     FUNNEL_STAGES,
@@ -70,12 +71,27 @@ def _lead_ids(raw: DataFrame) -> DataFrame:
     return raw.select("lead_id").where(F.col("lead_id").isNotNull()).distinct()
 
 
+# Orphan lead ids are broadcast into the history scan when there are at most this many.
+MAX_BROADCAST_ORPHANS = 2_000_000
+
+
 def orphan_history(history: DataFrame, raw: DataFrame) -> DataFrame:
     """History rows whose lead_id matches no raw lead row.
 
-    An anti join on lead_id; adaptive execution splits the partition of a lead
-    holding a large share of the history.
+    The orphan ids are found from the distinct ids of both tables (a partial
+    aggregation collapses a lead with a huge history), checkpointed, and counted.
+    Up to ``MAX_BROADCAST_ORPHANS`` of them are broadcast into a semi join, so the
+    history rows are filtered where they are read and never shuffled; beyond that
+    the history is anti-joined to the lead ids, with adaptive execution splitting
+    the partition of a hot lead.
     """
+    checkpoint_root(history.sparkSession)
+    history_ids = history.select("lead_id").where(F.col("lead_id").isNotNull()).distinct()
+    orphan_ids = history_ids.join(_lead_ids(raw), "lead_id", "left_anti").checkpoint(eager=True)
+    if orphan_ids.limit(MAX_BROADCAST_ORPHANS + 1).count() <= MAX_BROADCAST_ORPHANS:
+        found = history.join(F.broadcast(orphan_ids), "lead_id", "left_semi")
+        # A NULL lead_id matches no lead row either.
+        return found.unionByName(history.where(F.col("lead_id").isNull())).select(*history.columns)
     return history.join(_lead_ids(raw), "lead_id", "left_anti").select(*history.columns)
 
 

@@ -74,3 +74,12 @@ def test_expand_stage_history(spark):
     assert len({r.history_id for r in rows}) == len(rows)
     again = funnel.expand_stage_history(leads).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_orphan_history_paths_agree(spark, tables, monkeypatch):
+    raw = spark.read.parquet(os.path.join(tables, "raw_leads.parquet"))
+    history = spark.read.parquet(os.path.join(tables, "stage_history.parquet"))
+    broadcast_path = spark_rows(audits.orphan_history(history, raw))
+    monkeypatch.setattr(audits, "MAX_BROADCAST_ORPHANS", 0)
+    assert spark_rows(audits.orphan_history(history, raw)) == broadcast_path
+    assert len(broadcast_path) > 0
