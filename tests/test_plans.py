@@ -50,3 +50,13 @@ def test_scans_read_only_needed_columns(spark, tables):
     df._jdf.queryExecution().executedPlan()  # force planning
     text = df._jdf.queryExecution().toString()
     assert "ReadSchema: struct<lead_id:string,stage_order:tinyint>" in text
+
+
+@pytest.mark.parametrize("name", ["deal_value_tiles", "high_value_deals", "expand_stage_history"])
+def test_global_ranking_has_no_single_task_window_over_rows(spark, tables, name):
+    plan = plan_of(getattr(jobs, name)(spark, tables))
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    assert windows, "ranking should use a running sum over partition counts"
+    # The only windows run over the per-partition counts, never over lead rows.
+    assert all("_n" in line and "lead_id" not in line for line in windows)
+    assert "ntile" not in plan and "row_number" not in plan
