@@ -30,7 +30,11 @@ def source_speed_segments(leads: DataFrame, threshold=FAST_RESPONSE_HOURS) -> Da
             exact_ratio(won_count(), _n(), 1, 100).alias("conversion_rate_pct"),
             mean_value(F.when(_won(), F.col("deal_value")), 0).alias("avg_deal_value"),
         )
-        .orderBy(F.col("conversion_rate_pct").desc_nulls_last(), F.col("lead_source").asc_nulls_first(), "response_speed")
+        .orderBy(
+            F.col("conversion_rate_pct").desc_nulls_last(),
+            F.col("lead_source").asc_nulls_first(),
+            "response_speed",
+        )
     )
 
 
@@ -67,7 +71,11 @@ def fast_response_losses(leads: DataFrame, threshold=FAST_RESPONSE_HOURS) -> Dat
     return (
         lost.groupBy("lead_source", F.col("sales_stage").alias("furthest_stage"))
         .agg(_n().alias("leads"), mean_hours().alias("avg_response_hours"))
-        .orderBy(F.col("leads").desc(), F.col("lead_source").asc_nulls_first(), F.col("furthest_stage").asc_nulls_first())
+        .orderBy(
+            F.col("leads").desc(),
+            F.col("lead_source").asc_nulls_first(),
+            F.col("furthest_stage").asc_nulls_first(),
+        )
     )
 
 

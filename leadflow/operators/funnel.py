@@ -145,7 +145,8 @@ def _stage_durations(profile: DataFrame, keys: list[str], stages=FUNNEL_STAGES)
     n = len(stages)
     rows = []
     for k in range(1, n + 1):
-        nxt = F.coalesce(*[F.col(first_entry_col(j)) for j in range(k + 1, n + 1)]) if k < n else F.lit(None).cast("date")
+        later = [F.col(first_entry_col(j)) for j in range(k + 1, n + 1)]
+        nxt = F.coalesce(*later) if later else F.lit(None).cast("date")
         rows.append(
             F.struct(
                 F.lit(k).cast("tinyint").alias("stage_order"),

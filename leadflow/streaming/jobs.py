@@ -59,7 +59,11 @@ def monthly_lead_count_updates(leads: DataFrame) -> DataFrame:
     """Distinct leads per creation month, maintained over a stream of lead snapshots."""
     return (
         leads.where(F.col("date_created").isNotNull())
-        .select("lead_id", F.year("date_created").alias("year"), F.month("date_created").cast("tinyint").alias("month_num"))
+        .select(
+            "lead_id",
+            F.year("date_created").alias("year"),
+            F.month("date_created").cast("tinyint").alias("month_num"),
+        )
         .dropDuplicates(["lead_id", "year", "month_num"])
         .groupBy("year", "month_num")
         .agg(F.count(F.lit(1)).alias("leads"))
