@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from leadflow.functions.labels import canonical_stage
 from leadflow.schema import RAW_LEADS, STAGE_HISTORY
@@ -141,7 +142,12 @@ def start_lead_upserts(leads: DataFrame, target_root: str, checkpoint_dir: str)
     spark = leads.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_lead_snapshots(spark, target_root, batch)
+        # The merge reads the batch twice (to size it, then to merge it).
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_lead_snapshots(spark, target_root, batch)
+        finally:
+            batch.unpersist()
 
     return (
         leads.writeStream.queryName("lead_upserts")
