@@ -20,6 +20,8 @@ from pyspark.sql import SparkSession
 # about the largest shuffled input divided by 256 MB (adaptive execution
 # coalesces it down for the small aggregates), and run streams with the RocksDB
 # state store so deduplication state lives on local disk and in the checkpoint.
+# Spark removes the checkpoint files of ranking and audit steps once their
+# DataFrames are no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -28,6 +30,7 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
