@@ -2,7 +2,9 @@
 
 from leadflow.sources.tables import (
     read_funnel_stages,
+    read_history_files,
     read_lead_sources,
+    read_leads,
     read_raw_leads,
     read_response_buckets,
     read_stage_history,
@@ -11,7 +13,9 @@ from leadflow.sources.tables import (
 
 __all__ = [
     "read_funnel_stages",
+    "read_history_files",
     "read_lead_sources",
+    "read_leads",
     "read_raw_leads",
     "read_response_buckets",
     "read_stage_history",
