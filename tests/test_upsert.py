@@ -55,3 +55,11 @@ def test_large_batch_path_gives_the_same_table(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "big")
     merge_lead_snapshots(spark, root, raw.where(half))
     assert rows(merge_lead_snapshots(spark, root, raw.where(~half))) == rows(newest_per_lead(raw))
+
+
+def test_latest_of_many_versions_is_read(spark, scratch):
+    root = os.path.join(scratch, "many")
+    for v in (2, 9, 10, 11):
+        spark.range(v).write.parquet(version_path(root, v))
+    assert committed_versions(spark, root) == [2, 9, 10, 11]
+    assert read_current(spark, root).count() == 11
