@@ -98,9 +98,10 @@ def benchmark_leaks(
     )
     contents = _fingerprinted(windows.select("n", "content", "shingles").dropDuplicates(["n", "content"]))
 
-    flips = docs.sparkSession.range(256).where("bit_count(id) <= 2").select(F.col("id").alias("flip"))
+    flips = F.array(*(F.lit(x).cast("long") for x in range(256) if x.bit_count() <= 2))
     listed = _fingerprinted(items.withColumn("shingles", F.array_distinct("shingles"))).select("item_id", "n", F.col("shingles").alias("item"), "bits")
-    index = listed.select("item_id", "n", "item", F.col("bits").alias("item_bits"), _blocks().alias("b")).join(F.broadcast(flips))
+    index = listed.select("item_id", "n", "item", F.col("bits").alias("item_bits"), _blocks().alias("b"))
+    index = index.withColumn("flip", F.explode(flips))
     index = index.select("item_id", "n", "item", "item_bits", F.col("b.block").alias("block"), F.col("b.value").bitwiseXOR(F.col("flip")).alias("value"))
     both = F.array_intersect("shingles", "item")
     similarity = _weight(both) / (_weight(F.col("shingles")) + _weight(F.col("item")) - _weight(both))

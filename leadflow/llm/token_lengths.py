@@ -66,11 +66,13 @@ def length_report(counts: DataFrame, length_col: str = "n_tokens") -> DataFrame:
 
 def at_limit(report: DataFrame, limit: int) -> DataFrame:
     """One row for any limit: tokens kept when documents are cut there, and documents that fit whole."""
-    below = report.where(F.col("n_tokens") <= limit).agg(
-        F.coalesce(F.max("fit_documents"), F.lit(0)).alias("fit_documents"), F.coalesce(F.max("fit_tokens"), F.lit(0)).alias("fit_tokens")
+    fits = F.col("n_tokens") <= limit
+    zero = F.lit(0).cast("long")
+    sums = report.agg(
+        *(F.coalesce(F.max(F.when(fits, F.col(c))), zero).alias(c) for c in ("fit_documents", "fit_tokens")),
+        F.coalesce(F.sum(F.when(~fits, F.col("documents"))), zero).alias("longer_documents"),
     )
-    above = report.where(F.col("n_tokens") > limit).agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("longer_documents"))
-    return below.crossJoin(above).select(
+    return sums.select(
         F.lit(limit).alias("context_limit"),
         "fit_documents",
         "longer_documents",
