@@ -20,6 +20,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_product(a: Column | str, b: Column | str) -> Column:
+    """The product of two counts on 38-digit decimals, so that billions times billions don't overflow."""
+    return _col(a).cast(_WIDE) * _col(b).cast(_WIDE)
+
+
 def exact_ratio(num: Column | str, den: Column | str, scale: int = 1, factor: int = 1) -> Column:
     """``factor * num / den`` rounded half away from zero to ``scale`` decimals, as a double.
 

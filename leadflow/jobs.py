@@ -44,6 +44,16 @@ def _leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_leads(_raw(spark, tables_dir))
 
 
+def _lead_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned leads for jobs that read no response hours, nor anything derived from them."""
+    return cleaning.clean_lead_facts(_raw(spark, tables_dir))
+
+
+def _written_leads(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Cleaned leads, written once for jobs that read them several times."""
+    return dashboard.write_clean_leads(spark, _raw(spark, tables_dir), out)
+
+
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Where a writing job keeps its tables: a folder per job and input folder, under the
     session's shared checkpoint folder, so that reruns replace their own output."""
@@ -117,7 +127,7 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def final_stage_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned leads whose final stage differs from the furthest stage in their history."""
-    return audits.final_stage_mismatch(_leads(spark, tables_dir), _history(spark, tables_dir))
+    return audits.final_stage_mismatch(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
 
 
 def skipped_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +137,7 @@ def skipped_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leads_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned leads with no stage-history row at all."""
-    return audits.leads_without_history(_leads(spark, tables_dir), _history(spark, tables_dir))
+    return audits.leads_without_history(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
 
 
 # Overview and sources -------------------------------------------------------
@@ -139,12 +149,12 @@ def overall_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: leads, conversions, conversion rate and revenue (NULL if no values)."""
-    return overview.source_overview(_leads(spark, tables_dir))
+    return overview.source_overview(_lead_facts(spark, tables_dir))
 
 
 def final_stage_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads per final stage and their share of all leads; unknown stages sort first."""
-    return overview.final_stage_distribution(_leads(spark, tables_dir))
+    return overview.final_stage_distribution(_lead_facts(spark, tables_dir))
 
 
 def source_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,12 +164,12 @@ def source_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_performance_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source's conversion against the lead-weighted company rate, 100 = average."""
-    return overview.source_performance_index(_leads(spark, tables_dir))
+    return overview.source_performance_index(_lead_facts(spark, tables_dir))
 
 
 def revenue_per_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue over all leads of each source (converted or not)."""
-    return overview.revenue_per_lead(_leads(spark, tables_dir))
+    return overview.revenue_per_lead(_lead_facts(spark, tables_dir))
 
 
 # Response time --------------------------------------------------------------
@@ -218,7 +228,7 @@ def funnel_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def funnel_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct leads per source reaching each stage, one column per stage."""
-    return funnel.funnel_by_source(_leads(spark, tables_dir), _history(spark, tables_dir))
+    return funnel.funnel_by_source(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
 
 
 def time_in_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +238,7 @@ def time_in_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_velocity_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """time_in_stage for history of cleaned leads, split by their source."""
-    return funnel.stage_velocity_by_source(_leads(spark, tables_dir), _history(spark, tables_dir))
+    return funnel.stage_velocity_by_source(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
 
 
 def stage_to_close_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,12 +258,12 @@ def stage_reach_by_response_bucket(spark: SparkSession, tables_dir: str) -> Data
 
 def days_to_close_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from first stage-1 entry to first closing entry, per source of closed leads."""
-    return funnel.days_to_close_by_source(_leads(spark, tables_dir), _history(spark, tables_dir))
+    return funnel.days_to_close_by_source(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
 
 
 def cohort_funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly cohort of new leads: how many reached each stage and the close rate."""
-    return funnel.cohort_funnel_by_month(_leads(spark, tables_dir), _history(spark, tables_dir))
+    return funnel.cohort_funnel_by_month(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
 
 
 def stage_conversion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +273,7 @@ def stage_conversion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_lead_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open leads (not converted and not at the last stage) by source, stage and age band."""
-    return funnel.open_lead_aging(_leads(spark, tables_dir))
+    return funnel.open_lead_aging(_lead_facts(spark, tables_dir))
 
 
 def expand_stage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,32 +290,32 @@ def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarterly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per creation quarter: leads, conversions, rate and revenue (NULL as 0)."""
-    return trends.quarterly_trend(_leads(spark, tables_dir))
+    return trends.quarterly_trend(_lead_facts(spark, tables_dir))
 
 
 def month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change and growth against the previous month present (gaps are not filled)."""
-    return trends.month_over_month(_leads(spark, tables_dir))
+    return trends.month_over_month(_lead_facts(spark, tables_dir))
 
 
 def source_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads per creation month and source."""
-    return trends.source_mix_by_month(_leads(spark, tables_dir))
+    return trends.source_mix_by_month(_lead_facts(spark, tables_dir))
 
 
 def year_over_year_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month against the same month one year earlier."""
-    return trends.year_over_year_monthly(_leads(spark, tables_dir))
+    return trends.year_over_year_monthly(_lead_facts(spark, tables_dir))
 
 
 def monthly_source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per creation month and source: conversion rate and revenue (NULL as 0)."""
-    return trends.monthly_source_conversion(_leads(spark, tables_dir))
+    return trends.monthly_source_conversion(_lead_facts(spark, tables_dir))
 
 
 def quarterly_revenue_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per quarter and source: conversions, revenue and share of the quarter's revenue."""
-    return trends.quarterly_revenue_by_source(_leads(spark, tables_dir))
+    return trends.quarterly_revenue_by_source(_lead_facts(spark, tables_dir))
 
 
 # Sales efficiency -----------------------------------------------------------
@@ -317,12 +327,12 @@ def source_speed_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_value_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: count, mean and sum of the deals in the top value tile."""
-    return efficiency.high_value_deals(_leads(spark, tables_dir))
+    return efficiency.high_value_deals(_lead_facts(spark, tables_dir))
 
 
 def deal_value_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valued lead with its global rank by (deal_value, lead_id) and its value tile."""
-    return efficiency.deal_value_tiles(_leads(spark, tables_dir))
+    return efficiency.deal_value_tiles(_lead_facts(spark, tables_dir))
 
 
 def fast_response_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +354,7 @@ def report_source_performance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def report_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly trend rows without the response column and without an order."""
-    return reports.report_monthly_trend(_leads(spark, tables_dir))
+    return reports.report_monthly_trend(_lead_facts(spark, tables_dir))
 
 
 def report_stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,7 +391,7 @@ def approx_median_response_by_source(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_deal_value_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of valued deals and approximate 25th, 50th and 75th percentiles (stored values)."""
-    return approx.approx_deal_value_quartiles(_leads(spark, tables_dir))
+    return approx.approx_deal_value_quartiles(_lead_facts(spark, tables_dir))
 
 
 def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,7 +430,7 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the seven dashboard datasets, each to its own folder, and return the manifest of row counts."""
     out = output_dir(spark, "export_dashboard_datasets", tables_dir)
-    return dashboard.export_dashboard_datasets(spark, _leads(spark, tables_dir), _history(spark, tables_dir), out)
+    return dashboard.export_dashboard_datasets(spark, _written_leads(spark, tables_dir, out), _history(spark, tables_dir), out)
 
 
 def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,7 +443,8 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the cleaned tables and report views for SQL users; return each view with its row count."""
-    return dashboard.register_sql_views(spark, _leads(spark, tables_dir), _history(spark, tables_dir))
+    out = output_dir(spark, "register_sql_views", tables_dir)
+    return dashboard.register_sql_views(spark, _written_leads(spark, tables_dir, out), _history(spark, tables_dir))
 
 
 def upsert_lead_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

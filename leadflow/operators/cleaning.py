@@ -146,6 +146,18 @@ def clean_leads(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_lead_facts(raw: DataFrame) -> DataFrame:
+    """The cleaned leads without the columns that depend on response hours.
+
+    Equal to ``clean_leads`` in every column it has. It needs no channel medians, so it
+    starts no preparatory job and reads the export once.
+    """
+    columns = [c for c in RAW_COLUMNS if c not in ("response_hours", "first_contact_time")]
+    snapshots = standardize_categories(latest_snapshots(raw.select(*columns)))
+    facts = snapshots.transform(null_invalid_deal_values).transform(derive_calendar)
+    return facts.select(*[c for c in LEAD_COLUMNS if c in facts.columns])
+
+
 def source_median_response(raw: DataFrame) -> DataFrame:
     """The medians used to fill missing hours: per cleaned source, before any filling."""
     narrow = raw.select("lead_id", "exported_at", "lead_source", "response_hours")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.labels import funnel_position
-from leadflow.functions.measures import exact_ratio, mean_hours, mean_value, revenue, won_count
+from leadflow.functions.measures import exact_product, exact_ratio, mean_hours, mean_value, revenue, won_count
 from leadflow.schema import FUNNEL_STAGES
 from leadflow.functions import sqltext as _q
 
@@ -32,7 +32,7 @@ def overall_kpis(leads: DataFrame) -> DataFrame:
     """One row: leads, conversions, conversion rate, revenue, average deal, average response."""
     return leads.agg(
         F.count(F.lit(1)).alias("total_leads"),
-        won_count().alias("total_converted"),
+        F.coalesce(won_count(), F.lit(0)).alias("total_converted"),
         exact_ratio(won_count(), F.count(F.lit(1)), 1, 100).alias("conversion_rate_pct"),
         revenue().alias("total_revenue"),
         mean_value("deal_value", 0).alias("avg_deal_value"),
@@ -95,7 +95,7 @@ def source_performance_index(leads: DataFrame) -> DataFrame:
             "lead_source",
             exact_ratio("w", "n", 1, 100).alias("conversion_rate_pct"),
             exact_ratio(big_w, big_n, 1, 100).alias("company_avg_pct"),
-            exact_ratio(F.col("w") * big_n, F.col("n") * big_w, 0, 100).alias("performance_index"),
+            exact_ratio(exact_product("w", big_n), exact_product("n", big_w), 0, 100).alias("performance_index"),
         )
         .orderBy(F.col("performance_index").desc_nulls_last(), F.col("lead_source").asc_nulls_first())
     )
@@ -117,7 +117,7 @@ def revenue_per_lead(leads: DataFrame) -> DataFrame:
 # Plain-SQL restatements (DuckDB dialect) ------------------------------------
 
 OVERALL_KPIS_SQL = _q.with_clean_leads(f"""
-SELECT count(*) AS total_leads, {_q.WON_SUM} AS total_converted, {_q.RATE} AS conversion_rate_pct,
+SELECT count(*) AS total_leads, coalesce({_q.WON_SUM}, 0) AS total_converted, {_q.RATE} AS conversion_rate_pct,
        {_q.REV} AS total_revenue, {_q.ratio('sum(deal_value)', 'count(deal_value)', 0)} AS avg_deal_value,
        {_q.HOURS} AS avg_response_hours
 FROM clean_leads""")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.labels import speed_within_after
-from leadflow.functions.measures import exact_ratio, flag_sum, mean_hours, won_count
+from leadflow.functions.measures import exact_product, exact_ratio, flag_sum, mean_hours, won_count
 from leadflow.schema import FAST_RESPONSE_HOURS
 from leadflow.functions import sqltext as _q
 
@@ -116,7 +116,7 @@ def response_speed_uplift(leads: DataFrame, threshold=FAST_RESPONSE_HOURS, z: fl
     variance = p1 * (1 - p1) / n1 + p2 * (1 - p2) / n2
     return grouped.select(
         "lead_source", "fast_leads", "fast_converted", "slow_leads", "slow_converted",
-        F.when((n1 > 0) & (n2 > 0), exact_ratio(w1 * n2 - w2 * n1, n1 * n2, 1, 100)).alias("uplift_pct_points"),
+        F.when((n1 > 0) & (n2 > 0), exact_ratio(exact_product(w1, n2) - exact_product(w2, n1), exact_product(n1, n2), 1, 100)).alias("uplift_pct_points"),
         (F.lit(100 * z) * F.sqrt(variance)).alias("ci_half_width_pts"),
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from leadflow.operators import cleaning, overview, reports
 from leadflow.plans.parallel import run_all
 from leadflow.plans.quality import data_quality_report
-from leadflow.sources.loaders import load_raw_leads, load_stage_history
+from leadflow.schema import RAW_LEADS, STAGE_HISTORY
+from leadflow.sources.loaders import load_raw_leads, load_stage_history, read_typed
 from leadflow.sources.sinks import write_table
 
 # Dataset name -> builder over (cleaned leads, stage history).
@@ -69,9 +70,11 @@ def refresh_dashboard(spark: SparkSession, raw_paths, history_paths, out_dir: st
     raw = spark.read.parquet(loads["raw"].accepted_path)
     history = spark.read.parquet(loads["history"].accepted_path)
     leads = write_clean_leads(spark, raw, posixpath.join(out_dir, "clean"))
+    # Audits report on the files as given, before rejected rows and repeats are taken out.
+    given = read_typed(spark, raw_paths, RAW_LEADS, fmt), read_typed(spark, history_paths, STAGE_HISTORY, fmt)
     published = run_all(
         {
-            "quality": lambda: data_quality_report(spark, raw, history, posixpath.join(out_dir, "quality"), leads),
+            "quality": lambda: data_quality_report(spark, *given, posixpath.join(out_dir, "quality")),
             "dashboard": lambda: export_dashboard_datasets(spark, leads, history, posixpath.join(out_dir, "dashboard")),
         }
     )

@@ -27,7 +27,7 @@ CHECKS = (
 
 def audit_details(raw: DataFrame, history: DataFrame, leads: DataFrame | None = None) -> dict[str, DataFrame]:
     """The detail rows of each check, keyed by check name."""
-    leads = leads if leads is not None else cleaning.clean_leads(raw)
+    leads = leads if leads is not None else cleaning.clean_lead_facts(raw)
     return {
         "duplicate_leads": audits.duplicate_leads(raw),
         "null_audit": audits.null_audit(raw),
@@ -65,6 +65,9 @@ def data_quality_report(
     Counts are taken from the written details, so the report and the kept rows
     always agree, and every check appears even with no findings.
     """
+    if leads is None:
+        # Two audits read the cleaned leads; they are written once and read back.
+        leads = spark.read.parquet(write_table(cleaning.clean_lead_facts(raw), posixpath.join(out_dir, "lead_facts")))
     details = audit_details(raw, history, leads)
     paths = run_all(
         {

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +43,56 @@ def _detect_format(paths: list[str]) -> str:
     return "csv" if all(p.lower().rstrip("/").endswith(".csv") for p in paths) else "parquet"
 
 
-def read_declared(spark: SparkSession, paths, schema: T.StructType, fmt: str | None = None) -> DataFrame:
+SURPLUS = "_surplus"
+
+
+def _read_csv(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrame:
+    """Every CSV file by its own header, all fields as text; ``_surplus`` holds a field beyond the header.
+
+    Only the first row of each file is read to learn its header; files with equal
+    headers are then read together.
+    """
+    reader = spark.read.options(header=True, quote='"', escape='"', multiLine=multi_line, mode="PERMISSIVE")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(paths).inputFiles()):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = [
+        reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in (*header, SURPLUS)])).csv(files)
+        for header, files in by_header.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def read_declared(
+    spark: SparkSession, paths, schema: T.StructType, fmt: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV (with header, every field as text) or Parquet files, keeping the declared columns.
 
-    Parquet columns keep their stored types; columns of the schema that a file lacks
-    come back as NULL text.
+    Files may have different columns, in any order; columns of the schema that a file
+    lacks are NULL there. Parquet columns keep their stored types. Set ``multi_line`` for
+    CSV files with line breaks inside quotes; Spark then reads each file in one task.
+    ``_surplus`` isn't NULL where a CSV row has more fields than its header.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     fmt = fmt or _detect_format(paths)
     if fmt == "csv":
-        df = spark.read.option("header", True).option("mode", "PERMISSIVE").option("inferSchema", False).csv(paths)
+        df = _read_csv(spark, paths, multi_line)
     else:
-        df = spark.read.parquet(*paths)
+        df = spark.read.option("mergeSchema", True).parquet(*paths)
     present = set(df.columns)
+    names = [*schema.fieldNames(), SURPLUS]
+    return df.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in names])
+
+
+def read_typed(spark: SparkSession, paths, schema: T.StructType, fmt: str | None = None, multi_line: bool = False) -> DataFrame:
+    """All rows of the files under the declared types; a value that doesn't convert is NULL."""
+    df = read_declared(spark, paths, schema, fmt, multi_line)
     return df.select(
-        *[(F.col(f.name) if f.name in present else F.lit(None).cast("string")).alias(f.name) for f in schema.fields]
+        *[
+            F.col(f.name) if df.schema[f.name].dataType == f.dataType
+            else F.col(f.name).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
     )
 
 
@@ -112,6 +148,7 @@ def lead_rules() -> list[tuple[str, Column]]:
     """The row rules of the lead export, in the order they are reported."""
     length = F.char_length
     return [
+        ("surplus_field", F.col(SURPLUS).isNotNull()),
         ("lead_id_not_null", F.col("lead_id").isNull()),
         ("lead_id_max_10", length("lead_id") > MAX_LEAD_ID),
         ("lead_source_not_null", F.col("lead_source").isNull()),
@@ -127,6 +164,7 @@ def history_rules() -> list[tuple[str, Column]]:
     length = F.char_length
     as_number = F.expr("try_cast(stage_order AS bigint)")
     return [
+        ("surplus_field", F.col(SURPLUS).isNotNull()),
         ("lead_id_not_null", F.col("lead_id").isNull()),
         ("stage_not_null", F.col("stage").isNull()),
         ("stage_order_not_null", F.col("stage_order").isNull()),
@@ -137,9 +175,11 @@ def history_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def load_raw_leads(spark: SparkSession, paths, out_dir: str, fmt: str | None = None) -> LoadResult:
+def load_raw_leads(
+    spark: SparkSession, paths, out_dir: str, fmt: str | None = None, multi_line: bool = False
+) -> LoadResult:
     """Validate lead export files; write distinct accepted rows and the quarantine."""
-    classified = _classify(read_declared(spark, paths, RAW_LEADS, fmt), RAW_LEADS, lead_rules())
+    classified = _classify(read_declared(spark, paths, RAW_LEADS, fmt, multi_line), RAW_LEADS, lead_rules())
     accepted = classified.where(F.col("reason").isNull()).select(
         *[F.col(f"_t_{f.name}").alias(f.name) for f in RAW_LEADS.fields]
     ).distinct()
@@ -150,9 +190,11 @@ def load_raw_leads(spark: SparkSession, paths, out_dir: str, fmt: str | None = N
     return result
 
 
-def load_stage_history(spark: SparkSession, paths, out_dir: str, fmt: str | None = None) -> LoadResult:
+def load_stage_history(
+    spark: SparkSession, paths, out_dir: str, fmt: str | None = None, multi_line: bool = False
+) -> LoadResult:
     """Validate stage-history files; write accepted rows (ids filled where missing) and the quarantine."""
-    source = read_declared(spark, paths, STAGE_HISTORY, fmt)
+    source = read_declared(spark, paths, STAGE_HISTORY, fmt, multi_line)
     classified = _classify(source, STAGE_HISTORY, history_rules())
     accepted = classified.where(F.col("reason").isNull()).select(
         *[F.col(f"_t_{f.name}").alias(f.name) for f in STAGE_HISTORY.fields]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.schema import LEADS, RAW_LEADS, STAGE_HISTORY
+from leadflow.sources.loaders import read_declared
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,19 +42,9 @@ def read_response_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, paths, schema, fmt: str | None) -> DataFrame:
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    fmt = fmt or ("csv" if all(p.lower().rstrip("/").endswith(".csv") for p in paths) else "parquet")
-    if fmt == "csv":
-        # Empty fields are NULL; a value that does not fit its declared type fails the read.
-        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(paths)
-    df = spark.read.parquet(*paths)
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    # Empty fields are NULL; a value that does not fit its declared type fails the query.
+    df = read_declared(spark, paths, schema, fmt)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_leads(spark: SparkSession, paths, fmt: str | None = None, raw: bool = False) -> DataFrame:

@@ -71,27 +71,13 @@ def monthly_lead_count_updates(leads: DataFrame) -> DataFrame:
     )
 
 
-def stage_entries_by_day_updates(history: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+def stage_entries_by_day_updates(history: DataFrame) -> DataFrame:
     """Distinct history rows per entry day and stage, maintained over a history stream.
 
-    By default every history id ever seen is kept in state, so a re-delivered row
-    never counts twice. With ``dedupe_horizon`` (such as ``"30 days"``) state is
-    bounded instead: ids are remembered only for rows within the horizon of the
-    newest recorded_at seen, and rows older than that are taken as already
-    counted and dropped. This suits a stream that arrives in recorded_at order,
-    where only re-deliveries are that old; a stream with genuinely out-of-order
-    arrivals longer than the horizon needs the default.
+    Every history id seen stays in state, so a row counts once however often and however
+    late it is delivered.
     """
-    keys = ["history_id", "entry_date", "stage_order"]
-    rows = history.select(*keys, "recorded_at")
-    if dedupe_horizon is None:
-        unique = rows.dropDuplicates(keys)
-    else:
-        unique = (
-            rows.withColumn("_arrived", F.col("recorded_at").cast("timestamp"))
-            .withWatermark("_arrived", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(keys)
-        )
+    unique = history.select("history_id", "entry_date", "stage_order").dropDuplicates()
     return (
         unique.groupBy("entry_date", "stage_order")
         .agg(F.count(F.lit(1)).alias("entries"))
@@ -101,7 +87,7 @@ def stage_entries_by_day_updates(history: DataFrame, dedupe_horizon: str | None
 
 def _versioned_writer(result_root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(version_path(result_root, batch_id + 1))
+        batch.repartition(1).write.mode("overwrite").parquet(version_path(result_root, batch_id + 1))
 
     return write
 
@@ -126,11 +112,9 @@ def start_monthly_lead_counts(leads: DataFrame, result_root: str, checkpoint_dir
     return _start_complete(monthly_lead_count_updates(leads), result_root, checkpoint_dir, "monthly_lead_counts")
 
 
-def start_stage_entries_by_day(
-    history: DataFrame, result_root: str, checkpoint_dir: str, dedupe_horizon: str | None = None
-) -> StreamingQuery:
+def start_stage_entries_by_day(history: DataFrame, result_root: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep daily stage-entry counts at ``result_root`` current (see ``stage_entries_by_day_updates``)."""
-    updates = stage_entries_by_day_updates(history, dedupe_horizon)
+    updates = stage_entries_by_day_updates(history)
     return _start_complete(updates, result_root, checkpoint_dir, "stage_entries_by_day")
 
 

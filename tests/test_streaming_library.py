@@ -15,12 +15,11 @@ def history(spark):
     return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "stage_history.parquet"))
 
 
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_daily_entries_count_each_row_once(spark, history, scratch, horizon):
+def test_daily_entries_count_each_row_once(spark, history, scratch):
     landing = os.path.join(scratch, "landing")
     history.write.parquet(os.path.join(landing, "first"))
     result, ckpt = os.path.join(scratch, "result"), os.path.join(scratch, "ckpt")
-    query = streaming.start_stage_entries_by_day(streaming.read_history_stream(spark, landing), result, ckpt, horizon)
+    query = streaming.start_stage_entries_by_day(streaming.read_history_stream(spark, landing), result, ckpt)
     try:
         query.processAllAvailable()
         # The same rows delivered again in a second file.
