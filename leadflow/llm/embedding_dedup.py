@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import map_batches
 from leadflow.llm.components import connected_components
 from leadflow.llm.groups import count_links, spanning_links, whole_groups
 from leadflow.llm.shingles import mix
@@ -126,12 +127,12 @@ def embedding_groups(
     firsts = keyed.join(classes, ["k0", "k1"]).where("id = rep").select("id", "family", "item", "copies").dropDuplicates(["id"]).checkpoint()
 
     bits = max(10, math.ceil(math.log2(max(1, firsts.count()) / BUCKET_ROWS)))
-    hashed = firsts.select("id", "family", "item").mapInArrow(_hash(bits, tables_needed(bits, threshold, recall)), _ROW).checkpoint()
+    hashed = firsts.select("id", "family", "item").transform(map_batches, _hash(bits, tables_needed(bits, threshold, recall)), _ROW).checkpoint()
     apart = math.acos(threshold) / math.pi
     slack = math.ceil(SKETCH_BITS * apart + 5 * math.sqrt(SKETCH_BITS * apart * (1 - apart)))
     large = hashed.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("b")).where(F.col("n") > SMALL_BUCKET).select("path", "b").checkpoint()
     small = hashed.join(large, "path", "left_anti")
-    links = small.repartition("path").sortWithinPartitions("path").mapInArrow(_link_buckets(slack), "a long, b long")
+    links = small.repartition("path").sortWithinPartitions("path").transform(map_batches, _link_buckets(slack), "a long, b long")
     # Members of a bucket too large to compare in one task all link to one of them; the exact count decides.
     links = links.union(hashed.join(large, "path").select(F.col("id").alias("a"), "b"))
 

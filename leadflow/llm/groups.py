@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import map_batches
+
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables that hold whole groups only, with the row numbers where groups start and end.
@@ -116,5 +118,5 @@ def count_links(members: DataFrame, blocks: Column, alike: Callable[[list, list]
 
     # Several units meet in one partition, sorted; each is read on its own.
     return (
-        placed.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, "id long, links long, parent long")
+        placed.repartition("unit").sortWithinPartitions("unit").transform(map_batches, run, "id long, links long, parent long")
     )

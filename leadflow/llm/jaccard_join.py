@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import map_batches
 from leadflow.llm.components import connected_components
 from leadflow.llm.groups import count_links, spanning_links, whole_groups
 from leadflow.llm.shingles import SHINGLE_WORDS, mix, shingle_hashes
@@ -154,7 +155,7 @@ def _candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFr
     large = sets.select(runs.alias("path"), "doc_id", "s0", "s1", "tokens")
     links = None
     for depth in range(1, MAX_DEPTH + 1):
-        split = large.mapInArrow(_split(threshold), row)
+        split = large.transform(map_batches, _split(threshold), row)
         if depth == 1:
             # The tokens are needed again only below large buckets; they are joined back there.
             split = split.drop("tokens")
@@ -167,7 +168,7 @@ def _candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFr
             small.select("path", "doc_id", "s0", "s1")
             .repartition("path")
             .sortWithinPartitions("path")
-            .mapInArrow(_link_buckets(slack), "a long, b long")
+            .transform(map_batches, _link_buckets(slack), "a long, b long")
         )
         links = found if links is None else links.union(found)
         if not deeper:
@@ -230,7 +231,7 @@ def jaccard_groups(
     """
     checkpoint_root(docs.sparkSession)
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    sets = given.mapInArrow(_sets(shingle_words), _SETS).checkpoint()
+    sets = given.transform(map_batches, _sets(shingle_words), _SETS).checkpoint()
     worded = sets.where("k0 IS NOT NULL")
     classes = worded.groupBy("k0", "k1").agg(F.min("doc_id").alias("rep"), F.count_distinct("doc_id").alias("copies")).checkpoint()
     firsts = worded.join(classes.select("k0", "k1", "rep"), ["k0", "k1"]).where("doc_id = rep")

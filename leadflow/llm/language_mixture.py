@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import map_batches
+
 FEATURES = 1 << 14
 TRAINING_DOCS = 20_000  # expected number of labelled documents that the model is fitted on
 STEPS = 12
@@ -67,7 +69,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
             seen = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * seen.size), pa.array(seen), pa.array(n[seen])], ["lang", "gram", "n"])
 
-    summed = chosen.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    summed = chosen.transform(map_batches, run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(summed.column("lang").to_pylist()))
     n = np.full((FEATURES, len(languages)), 0.1)
     if languages:
@@ -135,4 +137,4 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
                 ["doc_id", "lang_pred", "score", "languages"],
             )
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, _RESULT)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).transform(map_batches, run, _RESULT)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import map_batches
+
 SMOOTH_LINES = 1.5  # standard deviation of the smoothing, in lines
 REGION_SHARE = 0.9  # of the text above the threshold must lie in the content region
 
@@ -180,4 +182,4 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                 )
 
     given = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).alias("html"))
-    return given.mapInArrow(run, "page_id long, url string, text string, n_chars long")
+    return given.transform(map_batches, run, "page_id long, url string, text string, n_chars long")

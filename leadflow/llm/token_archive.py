@@ -33,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import map_batches
 from leadflow.llm.files import locate, new_file
 from leadflow.llm.tokens import encoder
 from leadflow.session import checkpoint_root
@@ -143,7 +144,7 @@ def write_tokens(
 
     share = SAMPLE_DOCS / max(1, docs.count())
     chosen = given.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-    arrays = [np.frombuffer(r[0], "<u4") for r in chosen.mapInArrow(sample, "ids binary").collect() if r[0]]
+    arrays = [np.frombuffer(r[0], "<u4") for r in chosen.transform(map_batches, sample, "ids binary").collect() if r[0]]
     highest = max([*(int(a.max()) for a in arrays), end_id or 0])
     wide = max(highest, _vocabulary(tokenizer) - 1) >= 1 << 16
     dictionary = train_dictionary([a.astype("<u4" if wide else "<u2").tobytes() for a in arrays])
@@ -168,7 +169,7 @@ def write_tokens(
         )
 
     keys = [c for c in given.columns if c.startswith("order")]
-    return given.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(write, _FILES).checkpoint()
+    return given.repartitionByRange(*keys).sortWithinPartitions(*keys).transform(map_batches, write, _FILES).checkpoint()
 
 
 def _vocabulary(tokenizer: str) -> int:
@@ -193,7 +194,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = files.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).cast("long").alias("before"))
     spread = begins.repartition(max(1, files.count()), "file")
-    return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    return spread.transform(map_batches, run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _documents(file, folder: str, before: int) -> Iterator[pa.RecordBatch]:

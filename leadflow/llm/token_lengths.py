@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import map_batches
 from leadflow.llm.tokens import encoder
 
 
@@ -26,7 +27,7 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
 
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return given.mapInArrow(run, "doc_id long, n_tokens long")
+    return given.transform(map_batches, run, "doc_id long, n_tokens long")
 
 
 def length_report(counts: DataFrame, length_col: str = "n_tokens") -> DataFrame:

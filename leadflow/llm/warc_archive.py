@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import map_batches
 from leadflow.llm.files import locate, new_file
 from leadflow.session import checkpoint_root
 
@@ -179,7 +180,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             n = write_package(out, records())
         yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([n])], ["file", "records"])
 
-    return rows.mapInArrow(write, "file string, records long").checkpoint()
+    return rows.transform(map_batches, write, "file string, records long").checkpoint()
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -205,8 +206,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                             rows, size = [], 0
 
     spread = files.select("file").repartition(max(1, files.count()), "file")
-    return spread.mapInArrow(
-        run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+    return spread.transform(map_batches, run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
 
 
