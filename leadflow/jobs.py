@@ -18,8 +18,10 @@ from leadflow.operators import (
     approx,
     audits,
     cleaning,
+    closing,
     efficiency,
     funnel,
+    lifecycle,
     overview,
     propensity,
     reports,
@@ -29,7 +31,16 @@ from leadflow.operators import (
 from leadflow.plans import dashboard, quality
 from leadflow.session import work_dir
 from leadflow.sources import loaders, sinks
-from leadflow.sources.tables import read_raw_leads, read_stage_history, table_path
+from leadflow.sources.tables import (
+    read_funnel_stages,
+    read_lead_owners,
+    read_lead_sources,
+    read_raw_leads,
+    read_response_buckets,
+    read_sales_reps,
+    read_stage_history,
+    table_path,
+)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +292,27 @@ def expand_stage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.expand_stage_history(_leads(spark, tables_dir))
 
 
+def time_to_close_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each source's leads closed within any number of days, open leads counted fairly."""
+    return closing.time_to_close_curve(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
+
+
+def closing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: open leads that should close in the next 90 days, and their revenue."""
+    return closing.closing_forecast(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
+
+
+def stage_standing_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where all leads stood in the funnel at the end of every month."""
+    return lifecycle.stage_standing_by_month(_history(spark, tables_dir))
+
+
+def lead_owner_response_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales reps ranked by the median response time of the leads they own."""
+    owners, reps = read_lead_owners(spark, tables_dir), read_sales_reps(spark, tables_dir)
+    return lifecycle.lead_owner_response_ranking(_leads(spark, tables_dir), owners, reps)
+
+
 # Trends ---------------------------------------------------------------------
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,6 +439,21 @@ def clean_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.write_clean_leads(spark, _raw(spark, tables_dir), out)
 
 
+def lead_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every state that each lead has had, with its period, and return the table."""
+    out = output_dir(spark, "lead_version_history", tables_dir)
+    return spark.read.parquet(sinks.write_table(lifecycle.lead_version_history(_raw(spark, tables_dir)), out))
+
+
+def clean_leads_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every column of the cleaned leads, and write the distinct values of the listed columns."""
+    out = output_dir(spark, "clean_leads_audit", tables_dir)
+    leads = _written_leads(spark, tables_dir, out)
+    sinks.write_table(audits.listed_values(leads), f"{out}/values")
+    lists = (read(spark, tables_dir) for read in (read_lead_sources, read_funnel_stages, read_response_buckets))
+    return audits.clean_leads_audit(leads, *lists)
+
+
 def load_raw_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the lead export files, write accepted rows and the quarantine; return accepted rows."""
     out = output_dir(spark, "load_raw_leads", tables_dir)

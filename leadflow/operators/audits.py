@@ -15,6 +15,7 @@ from leadflow.session import checkpoint_root
 from leadflow.schema import (
     CONVERTED_VALUES,
     FUNNEL_STAGES,
+    LEAD_COLUMNS,
     MAX_LEAD_ID,
     MAX_LEAD_SOURCE,
     MAX_STAGE,
@@ -135,7 +136,6 @@ def constraint_violations(raw: DataFrame, history: DataFrame) -> DataFrame:
     lead_rules = raw.agg(
         count_if(lid.isNull()).alias("lead_id_not_null"),
         count_if(F.char_length(lid) > MAX_LEAD_ID).alias("lead_id_max_10"),
-        (F.count(lid) - F.count_distinct(lid)).alias("lead_id_unique"),
         count_if(src.isNull()).alias("lead_source_not_null"),
         count_if(F.char_length(src) > MAX_LEAD_SOURCE).alias("lead_source_max_50"),
         count_if(F.col("date_created").isNull()).alias("date_created_not_null"),
@@ -146,7 +146,6 @@ def constraint_violations(raw: DataFrame, history: DataFrame) -> DataFrame:
     )
     hid, hlid, hst, hso = F.col("history_id"), F.col("lead_id"), F.col("stage"), F.col("stage_order")
     history_rules = history.agg(
-        (F.count(hid) - F.count_distinct(hid)).alias("history_id_unique"),
         count_if(hlid.isNull()).alias("lead_id_not_null"),
         count_if(F.char_length(hlid) > MAX_LEAD_ID).alias("lead_id_max_10"),
         count_if(hst.isNull()).alias("stage_not_null"),
@@ -155,6 +154,9 @@ def constraint_violations(raw: DataFrame, history: DataFrame) -> DataFrame:
         count_if((hso < 1) | (hso > len(FUNNEL_STAGES))).alias("stage_order_range"),
         count_if(F.col("entry_date").isNull()).alias("entry_date_not_null"),
     )
+    # Repeated keys are counted apart, so that only the keys are shuffled for it.
+    lead_keys = raw.agg((F.count(lid) - F.count_distinct(lid)).alias("lead_id_unique"))
+    history_keys = history.agg((F.count(hid) - F.count_distinct(hid)).alias("history_id_unique"))
     # Rows per history lead first, so a lead with a huge history is one row in the anti join.
     per_lead = history.where(hlid.isNotNull()).groupBy("lead_id").agg(_n().alias("_rows"))
     fk = per_lead.join(_lead_ids(raw), "lead_id", "left_anti").agg(
@@ -167,22 +169,74 @@ def constraint_violations(raw: DataFrame, history: DataFrame) -> DataFrame:
         )
 
     lead_order = [
-        "lead_id_not_null", "lead_id_max_10", "lead_id_unique", "lead_source_not_null",
+        "lead_id_not_null", "lead_id_max_10", "lead_source_not_null",
         "lead_source_max_50", "date_created_not_null", "sales_stage_not_null",
         "sales_stage_max_30", "converted_not_null", "converted_enum",
     ]
     history_order = [
-        "history_id_unique", "lead_id_not_null", "lead_id_max_10",
-        "stage_not_null", "stage_max_30", "stage_order_not_null", "stage_order_range",
+        "lead_id_not_null", "lead_id_max_10", "stage_not_null", "stage_max_30", "stage_order_not_null", "stage_order_range",
         "entry_date_not_null",
     ]
     return (
         long_form(lead_rules, "raw_leads", lead_order)
+        .unionByName(long_form(lead_keys, "raw_leads", ["lead_id_unique"]))
         .unionByName(long_form(history_rules, "stage_history", history_order))
+        .unionByName(long_form(history_keys, "stage_history", ["history_id_unique"]))
         .unionByName(long_form(fk, "stage_history", ["lead_id_foreign_key"]))
     )
 
 
+# Columns of the cleaned leads that take their values from a list.
+LISTED_COLUMNS = ("lead_source", "sales_stage", "response_bucket", "converted")
+
+
+def listed_values(leads: DataFrame) -> DataFrame:
+    """Each distinct value, NULL included, of the cleaned leads' listed columns."""
+    return category_values(leads, LISTED_COLUMNS)
+
+
+def clean_leads_audit(leads: DataFrame, sources: DataFrame, stages: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Per column of the cleaned leads: leads without a value, distinct values, and leads with an unlisted value.
+
+    ``sources``, ``stages`` and ``buckets`` are the reference tables that list what a
+    column may hold; columns without a list have NULL unexpected leads. Equal values are
+    counted on each task first, so only distinct ones are shuffled.
+    """
+    names = F.array(*[F.lit(c) for c in LEAD_COLUMNS])
+    counts = (
+        leads.select(*[F.col(c).cast("string") for c in LEAD_COLUMNS])
+        .unpivot([], list(LEAD_COLUMNS), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(_n().alias("leads"))
+    )
+    listed = (
+        sources.select(F.lit("lead_source").alias("column_name"), F.col("source_name").alias("value"))
+        .union(stages.select(F.lit("sales_stage"), "stage"))
+        .union(buckets.select(F.lit("response_bucket"), "bucket_label"))
+        .union(stages.sparkSession.range(1).select(F.lit("converted"), F.explode(F.array(*[F.lit(v) for v in CONVERTED_VALUES]))))
+        .distinct()
+        .withColumn("listed", F.lit(True))
+    )
+    missing, unlisted = F.col("value").isNull(), F.col("value").isNotNull() & F.col("listed").isNull()
+    found = (
+        counts.join(listed, ["column_name", "value"], "left")
+        .groupBy("column_name")
+        .agg(
+            F.sum(F.when(missing, F.col("leads")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("values"),
+            F.sum(F.when(unlisted, F.col("leads")).otherwise(0)).alias("unlisted"),
+        )
+    )
+    every = leads.sparkSession.range(1).select(F.explode(names).alias("column_name"))
+    zero = F.lit(0).cast("long")
+    return every.join(found, "column_name", "left").select(
+        "column_name",
+        F.coalesce("nulls", zero).alias("null_leads"),
+        F.coalesce("values", zero).alias("distinct_values"),
+        F.when(F.col("column_name").isin(*LISTED_COLUMNS), F.coalesce("unlisted", zero)).alias("unexpected_leads"),
+    )
+
+
 def final_stage_mismatch(leads: DataFrame, history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     """Cleaned leads whose final stage differs from the furthest stage in their history."""
     furthest = lead_stage_profile(history, stages).select(
@@ -309,3 +363,16 @@ WHERE len(missing_stages) > 0"""
 LEADS_WITHOUT_HISTORY_SQL = _q.with_clean_leads("""
 SELECT lead_id, lead_source, date_created, sales_stage FROM clean_leads c
 WHERE NOT EXISTS (SELECT 1 FROM stage_history h WHERE h.lead_id = c.lead_id)""")
+
+_LISTS = {
+    "lead_source": "SELECT source_name FROM lead_sources",
+    "sales_stage": "SELECT stage FROM funnel_stages",
+    "response_bucket": "SELECT bucket_label FROM response_buckets",
+    "converted": "SELECT unnest(['Yes', 'No'])",
+}
+CLEAN_LEADS_AUDIT_SQL = _q.with_clean_leads("\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_leads, count(DISTINCT {c}) AS distinct_values, "
+    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({_LISTS[c]}))" if c in _LISTS else "NULL")
+    + " AS unexpected_leads FROM clean_leads"
+    for c in LEAD_COLUMNS
+))

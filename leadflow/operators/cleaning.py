@@ -47,7 +47,7 @@ def null_invalid_deal_values(df: DataFrame) -> DataFrame:
     return df.withColumn("deal_value", F.when(F.col("deal_value") > 0, F.col("deal_value")))
 
 
-def _median_tenths_rounded(hours: Column) -> Column:
+def median_hours(hours: Column) -> Column:
     """Exact median of DECIMAL(6,1) hours, rounded half away from zero to one decimal.
 
     The median is taken over whole tenths, so an even count gives an exact .5 and
@@ -63,7 +63,7 @@ def source_medians(snapshots: DataFrame, by: str = "lead_source") -> DataFrame:
     return snapshots.groupBy(by).agg(
         F.count(h).alias("leads_with_hours"),
         (F.count(F.lit(1)) - F.count(h)).alias("leads_missing_hours"),
-        _median_tenths_rounded(h).alias("median_response_hours"),
+        median_hours(h).alias("median_response_hours"),
     )
 
 

@@ -250,7 +250,7 @@ def cohort_funnel_by_month(leads: DataFrame, history: DataFrame, stages=FUNNEL_S
     )
 
 
-def expand_stage_history(leads: DataFrame, entry_date=None, stages=FUNNEL_STAGES) -> DataFrame:
+def expand_stage_history(leads: DataFrame, entry_date=None, stages=FUNNEL_STAGES, with_id: bool = True) -> DataFrame:
     """Stage-history rows derived from leads alone: one per stage up to the final stage.
 
     ``entry_date`` is a function ``(stage_order Column) -> Column`` giving the entry
@@ -258,12 +258,13 @@ def expand_stage_history(leads: DataFrame, entry_date=None, stages=FUNNEL_STAGES
     creation when contact is unknown, since a lead row carries no per-stage dates.
     Leads whose final stage is outside the funnel yield no rows. history_id is
     ``lead rank * stage count + stage_order``, with the lead rank from a distributed
-    global sort on lead_id, so ids are distinct and identical on every run.
+    global sort on lead_id, so ids are distinct and identical on every run. Without
+    ``with_id`` there is no such column, and nothing is sorted or shuffled.
     """
     names = F.array(*[F.lit(s) for s in stages])
     position = F.coalesce(F.array_position(names, F.col("sales_stage")).cast("int"), F.lit(0))
     base = leads.select("lead_id", "date_created", "first_contact_time", position.alias("_final"))
-    ranked = global_rank(base, ["lead_id"], "_lead_rank")
+    ranked = global_rank(base, ["lead_id"], "_lead_rank") if with_id else base
     if entry_date is None:
         def entry_date(_so):
             return F.coalesce(F.col("first_contact_time"), F.col("date_created"))
@@ -272,8 +273,9 @@ def expand_stage_history(leads: DataFrame, entry_date=None, stages=FUNNEL_STAGES
     )
     exploded = ranked.select("*", F.explode(stage_numbers).alias("_so"))
     so = F.col("_so")
+    ids = [((F.col("_lead_rank") - 1) * len(stages) + so).cast("long").alias("history_id")] if with_id else []
     return exploded.select(
-        ((F.col("_lead_rank") - 1) * len(stages) + so).cast("long").alias("history_id"),
+        *ids,
         "lead_id",
         F.element_at(names, so).alias("stage"),
         so.cast("tinyint").alias("stage_order"),

@@ -29,6 +29,15 @@ def read_stage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "stage_history")
 
 
+def read_lead_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per assignment of a lead to a sales rep."""
+    return _read(spark, tables_dir, "lead_owners")
+
+
+def read_sales_reps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _read(spark, tables_dir, "sales_reps")
+
+
 def read_lead_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "lead_sources")
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from leadflow import jobs
-from leadflow.operators import audits, cleaning, efficiency, funnel, overview, reports, response, trends
+from leadflow.operators import audits, cleaning, closing, efficiency, funnel, lifecycle, overview, reports, response, trends
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -69,6 +69,11 @@ RESTATED = {
     "report_stage_dropoff": reports.REPORT_STAGE_DROPOFF_SQL,
     "report_response_time": reports.REPORT_RESPONSE_TIME_SQL,
     "report_lead_detail": reports.REPORT_LEAD_DETAIL_SQL,
+    "time_to_close_curve": closing.TIME_TO_CLOSE_CURVE_SQL,
+    "lead_version_history": lifecycle.LEAD_VERSION_HISTORY_SQL,
+    "stage_standing_by_month": lifecycle.STAGE_STANDING_BY_MONTH_SQL,
+    "lead_owner_response_ranking": lifecycle.LEAD_OWNER_RESPONSE_RANKING_SQL,
+    "clean_leads_audit": audits.CLEAN_LEADS_AUDIT_SQL,
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; sf0.01 is the regular set.
