@@ -1,7 +1,8 @@
 """Conversion propensity: a logistic model of converting from source, response time and month.
 
-Features are one-hot source and creation month plus the log of response hours
-(with a flag for unknown hours). The model is fitted with Spark ML's distributed
+Features are source and creation month, hashed to columns of a vector of fixed size,
+plus the log of response hours (with a flag for unknown hours). Hashing needs no list of
+the sources, of which free text may hold any number. The model is fitted with Spark ML's distributed
 logistic regression on a deterministic hash split of the leads (about 80% for
 fitting); every lead is then scored. The held-out leads let a caller measure how
 well the score ranks converters.
@@ -11,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 HOLDOUT_BUCKETS = 5  # one bucket of five is held out
+HASHED_FEATURES = 1 << 12
 
 
 def propensity_features(leads: DataFrame) -> DataFrame:
@@ -42,9 +44,8 @@ def conversion_propensity(leads: DataFrame, max_iter: int = 50) -> DataFrame:
     data = propensity_features(leads)
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCols=["_source", "_month"], outputCols=["_source_i", "_month_i"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_source_i", "_month_i"], outputCols=["_source_v", "_month_v"]),
-            VectorAssembler(inputCols=["_source_v", "_month_v", "_log_hours", "_no_hours"], outputCol="features"),
+            FeatureHasher(inputCols=["_source", "_month"], outputCol="_labels", numFeatures=HASHED_FEATURES),
+            VectorAssembler(inputCols=["_labels", "_log_hours", "_no_hours"], outputCol="features"),
             LogisticRegression(maxIter=max_iter, regParam=0.001, labelCol="label"),
         ]
     )
