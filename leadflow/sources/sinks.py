@@ -54,6 +54,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write job committed."""
     fs, hroot = _fs(spark, root)

@@ -17,6 +17,7 @@ and in the checkpoint rather than in executor memory.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.storagelevel import StorageLevel
 
 from leadflow.functions.labels import canonical_stage
 from leadflow.schema import RAW_LEADS, STAGE_HISTORY
-from leadflow.sources.sinks import merge_lead_snapshots, version_path
+from leadflow.sources.sinks import committed_versions, merge_lead_snapshots, path_exists, version_path
 
 
 def read_history_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,6 +94,10 @@ def _versioned_writer(result_root: str) -> Callable[[DataFrame, int], None]:
 
 
 def _start_complete(updates: DataFrame, result_root: str, checkpoint_dir: str, name: str) -> StreamingQuery:
+    # Versions are numbered by batch, so a stream that begins anew would write below the old ones, unseen.
+    spark = updates.sparkSession
+    if committed_versions(spark, result_root) and not path_exists(spark, posixpath.join(checkpoint_dir, "offsets")):
+        raise ValueError(f"{result_root} holds results of another checkpoint; name a new folder")
     return (
         updates.writeStream.queryName(name)
         .outputMode("complete")

@@ -45,3 +45,5 @@ def test_funnel_reach_stream_survives_restart(spark, history, scratch):
     streaming.run_until_caught_up(streaming.start_funnel_reach(streaming.read_history_stream(spark, landing), result, ckpt))
     got = sorted(map(tuple, read_current(spark, result).collect()))
     assert got == sorted(map(tuple, funnel.funnel_reach(history).collect()))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        streaming.start_funnel_reach(streaming.read_history_stream(spark, landing), result, f"{ckpt}-new")
