@@ -4,8 +4,9 @@ The standard library's parser streams a page's events. Every block element start
 line, which has a length of text and a number of tags. Articles show as long runs of
 lines with much text per tag, menus as runs with little. The ratios are smoothed with
 a Gaussian and cut by a threshold; the content region is the innermost container that
-holds nearly all text above it and the main heading, if there is one. Elements that are never article text (menus, forms,
-adverts, reader comments and the like) are left out by their tag, class, id or role.
+holds nearly all text above it and the main heading, if there is one. Elements that are
+never article text (menus, forms, adverts, reader comments and the like) are left out by
+their tag or by a whole class, id or role, but not if the article is inside them.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from leadflow.llm.batches import map_batches
 SMOOTH_LINES = 1.5  # standard deviation of the smoothing, in lines
 REGION_SHARE = 0.9  # of the text above the threshold must lie in the content region
 
-# Elements whose text is never part of an article.
-HIDDEN = frozenset(
-    "aside audio button canvas dialog footer form head iframe math menu nav noscript object script select style svg template textarea title video".split()
-)
+# Elements without readable text of an article.
+HIDDEN = frozenset("audio button canvas head iframe math noscript object script select style svg template textarea title video".split())
+# Elements that stand beside an article, unless the article itself is inside.
+BESIDE = frozenset("aside dialog footer form menu nav".split())
 # Elements that can be the content region.
 CONTAINERS = frozenset("article body div main section td".split())
 # Elements that can be hidden by what their attributes say.
@@ -36,11 +37,26 @@ REGIONS = frozenset("article body div main section table td ul ol dl figure head
 BREAKS = frozenset("address caption center dd details dt fieldset figcaption hr li pre summary tbody tfoot th thead tr".split()) | (REGIONS - {"span"})
 # Elements that end by themselves when the next one begins.
 CLOSES = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Whole class names, ids and roles. Those of the first kind are never a name for the page's layout.
+_PARTS = (
+    r"(?:[_-]*(?:area|banner|bar|block|box|buttons?|consent|container|form|icons?|inner|items?|label|links?|list|menu|notice|overlay|popup|posts?"
+    r"|section|signup|slot|title|unit|widget|wrap(?:per)?))?"
+)
 NOT_ARTICLE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal"
-    r"|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|shar(?:e|ing)|side-?bar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    rf"(?:breadcrumbs?|comments?|consent|cookies?|disqus(?:[_-]thread)?|newsletter|pagination|related|repl(?:y|ies)|subscribe){_PARTS}", re.IGNORECASE
+)
+MAYBE_LAYOUT = re.compile(
+    rf"(?:(?:bottom|global|left|main|page|primary|right|secondary|site|top)[_-])?(?:footer|menu|nav|navbar|navigation|side-?bar){_PARTS}"
+    rf"|(?:ads?|advert\w*|banner|popup|promo\w*|search|shar(?:e|ing)|social|sponsor\w*|widget){_PARTS}"
+    r"|complementary|contentinfo|masthead|modal|notices?|site-header|toolbar",
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def _named(pattern: re.Pattern, attrs: list[tuple[str, str | None]], with_id: bool) -> bool:
+    keys = ("class", "role", "id") if with_id else ("class", "role")
+    return any(pattern.fullmatch(name) for k, v in attrs if k in keys and v for name in v.split())
 
 
 class _Lines(HTMLParser):
@@ -53,6 +69,8 @@ class _Lines(HTMLParser):
         self.regions: tuple[int, ...] = ()
         self.containers: set[int] = set()
         self.headings: set[int] = set()
+        self.beside: dict[int, bool] = {}  # regions that may be hidden, and whether much text speaks against it
+        self.articles: list[tuple[str, tuple[int, ...]]] = []  # (tag, enclosing regions)
         self.hidden = 0
         self.count = self.tags = self.linked = self.in_link = 0
         self.text: list[str] = []
@@ -73,7 +91,7 @@ class _Lines(HTMLParser):
         if tag == "body" or (tag in BREAKS and self.open and self.open[-1][0] == "head"):
             self.leave("head")
         hides = tag in HIDDEN
-        if not hides and tag not in REGIONS:
+        if not hides and tag not in REGIONS and tag not in BESIDE:
             if tag in BREAKS:
                 self.end_line()
             return
@@ -82,15 +100,22 @@ class _Lines(HTMLParser):
         if self.open and self.open[-1][0] in CLOSES and tag != "span":
             self.leave(self.open[-1][0])
         in_article = any(x[0] in ("article", "main") for x in self.open)
-        if tag == "header" and not in_article:
-            hides = True
-        elif tag not in ("body", "article", "main") and not hides:
-            hides = any(k in ("class", "id", "role") and v and NOT_ARTICLE.search(v) for k, v in attrs) or any(
-                k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs
-            )
         self.count += 1
+        if tag in BESIDE or (tag == "header" and not in_article):
+            self.beside[self.count] = tag in ("form", "header")
+        elif tag not in ("body", "article", "main") and not hides:
+            # The id of a heading, or of a section within an article, may just repeat the heading's words.
+            named = tag not in HEADINGS
+            sure = _named(NOT_ARTICLE, attrs, named) or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
+            if sure or _named(MAYBE_LAYOUT, attrs, named and not (tag == "section" and in_article)):
+                if tag == "span":
+                    hides = True
+                else:
+                    self.beside[self.count] = not sure
         self.open.append((tag, self.count, hides))
         self.regions += (self.count,)
+        if tag in ("article", "main"):
+            self.articles.append((tag, self.regions))
         if tag in CONTAINERS:
             self.containers.add(self.count)
         elif tag == "h1":
@@ -115,9 +140,9 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag == "a":
             self.in_link = 0
-        elif tag in BREAKS or tag in HIDDEN:
+        elif tag in BREAKS or tag in HIDDEN or tag in BESIDE:
             self.end_line()
-        if tag in REGIONS or tag in HIDDEN:
+        if tag in REGIONS or tag in HIDDEN or tag in BESIDE:
             self.leave(tag)
 
     def handle_data(self, data: str) -> None:
@@ -126,6 +151,29 @@ class _Lines(HTMLParser):
             if self.in_link:
                 self.linked += len(data.strip())
 
+    def shown(self) -> list[tuple[str, int, int, tuple[int, ...]]]:
+        """The lines outside menus, adverts and the like.
+
+        An element that looks like one of these by its name is shown if it holds the main
+        element, the only articles with a main heading, or most of the page's text: then it
+        is a wrapper for the layout.
+        """
+        hidden = set(self.beside)
+        titled = {k for *_, regions in self.lines if not self.headings.isdisjoint(regions) for k in regions}
+        outside = any(hidden.isdisjoint(regions) for _, regions in self.articles)
+        for tag, regions in self.articles:
+            if tag == "main" or (not outside and regions[-1] in titled):
+                hidden.difference_update(regions)
+        sure = {k for k in hidden if not self.beside[k]}
+        total, sizes = 0, dict.fromkeys(hidden - sure, 0)
+        for text, _, linked, regions in self.lines:
+            if sure.isdisjoint(regions):
+                total += max(0, len(text) - linked)
+                for k in hidden.intersection(regions):
+                    sizes[k] += max(0, len(text) - linked)
+        hidden -= {k for k, n in sizes.items() if n > total / 2}
+        return [x for x in self.lines if hidden.isdisjoint(x[3])]
+
 
 def smoothed(ratios: np.ndarray, width: float = SMOOTH_LINES) -> np.ndarray:
     """The ratios after Gaussian smoothing; the ends are averaged over the lines that exist."""
@@ -143,7 +191,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.shown()
     if not lines:
         return ""
     sizes = np.array([len(x[0]) for x in lines], np.float64)

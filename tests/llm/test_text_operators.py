@@ -151,6 +151,19 @@ def test_main_text_of_an_article_and_of_plain_containers():
     assert main_text.main_text("only text, no tags") == "only text, no tags"
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['div class="content-sidebar-wrap"', 'div class="content with-sidebar"', 'div id="sidebar"', "form", 'div class="search"><article', 'div class="menu"><main'],
+)
+def test_layout_wrappers_and_named_parts_of_an_article_stay(wrapper):
+    body = "The article goes on here with some more words. " * 4
+    parts = f'<section id="related-work"><h2 id="social-impact">Social impact</h2><p>{body}</p></section><h2 id="search">Search</h2><p>{body}</p>'
+    ad = '<div class="ad-slot">Buy</div><p>Last <span class="ad">Buy</span> words of it.</p><div class="comments-area"><article>Nice!</article></div>'
+    page = f'<body><nav><a href="/">Menu</a></nav><{wrapper}><h1>Title</h1>{parts}{ad}</div><div class="site-footer">(c)</div>'
+    text = body.strip()
+    assert main_text.main_text(page).split("\n\n") == ["Title", "Social impact", text, "Search", text, "Last words of it."]
+
+
 def test_page_texts_keep_every_row(spark):
     rows = [(1, "u", "<p>a b"), (1, None, "<p>a b"), (None, "u", None), (2, "v", "<p>" + "long " * 100_000)]
     found = main_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
