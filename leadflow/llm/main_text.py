@@ -3,10 +3,10 @@
 The standard library's parser streams a page's events. Every block element starts a new
 line, which has a length of text and a number of tags. Articles show as long runs of
 lines with much text per tag, menus as runs with little. The ratios are smoothed with
-a Gaussian and cut by a threshold; the content region is the innermost container that
-holds nearly all text above it and the main heading, if there is one. Elements that are
-never article text (menus, forms, adverts, reader comments and the like) are left out by
-their tag or by a whole class, id or role, but not if the article is inside them.
+a Gaussian and compared with a threshold; lines below it that are nearly all links are
+menus and left out. Elements that are never article text (menus, forms, adverts, reader
+comments and the like) are left out by their tag or by a whole class, id or role, but
+not if the article is inside them.
 """
 
 from __future__ import annotations
@@ -23,14 +23,11 @@ from pyspark.sql import functions as F
 from leadflow.llm.batches import map_batches
 
 SMOOTH_LINES = 1.5  # standard deviation of the smoothing, in lines
-REGION_SHARE = 0.9  # of the text above the threshold must lie in the content region
 
 # Elements without readable text of an article.
 HIDDEN = frozenset("audio button canvas head iframe math noscript object script select style svg template textarea title video".split())
 # Elements that stand beside an article, unless the article itself is inside.
 BESIDE = frozenset("aside dialog footer form menu nav".split())
-# Elements that can be the content region.
-CONTAINERS = frozenset("article body div main section td".split())
 # Elements that can be hidden by what their attributes say.
 REGIONS = frozenset("article body div main section table td ul ol dl figure header p h1 h2 h3 h4 h5 h6 span blockquote".split())
 # Elements that begin a new line (as do all regions but span, and all hidden elements).
@@ -67,7 +64,6 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # (tag, number of the region, hidden)
         self.regions: tuple[int, ...] = ()
-        self.containers: set[int] = set()
         self.headings: set[int] = set()
         self.beside: dict[int, bool] = {}  # regions that may be hidden, and whether much text speaks against it
         self.articles: list[tuple[str, tuple[int, ...]]] = []  # (tag, enclosing regions)
@@ -116,8 +112,6 @@ class _Lines(HTMLParser):
         self.regions += (self.count,)
         if tag in ("article", "main"):
             self.articles.append((tag, self.regions))
-        if tag in CONTAINERS:
-            self.containers.add(self.count)
         elif tag == "h1":
             self.headings.add(self.count)
         self.hidden += hides
@@ -197,18 +191,8 @@ def main_text(html: str | None) -> str:
     sizes = np.array([len(x[0]) for x in lines], np.float64)
     ratios = smoothed(sizes / np.maximum(1, [x[1] for x in lines]))
     content = ratios >= min(ratios.std(), ratios.mean())
-    held: dict[int, float] = {}
-    for size, (*_, regions) in zip(sizes[content], (x for x, c in zip(lines, content, strict=True) if c), strict=True):
-        for region in regions:
-            held[region] = held.get(region, 0) + size
-    need = REGION_SHARE * sizes[content].sum()
-    title = next((x[3] for x in lines if not parser.headings.isdisjoint(x[3])), None)
-    region = max((k for k, n in held.items() if n >= need and k in parser.containers and (not title or k in title)), default=None)
-    kept = []
-    for (text, _, linked, regions), is_content in zip(lines, content, strict=True):
-        menu = not is_content and linked > 0.8 * len(text)
-        if (region is None or region in regions) and not menu:
-            kept.append(text)
+    # Only menus go: a short lead, section or closing block belongs to the article wherever it stands.
+    kept = [text for (text, _, linked, _), is_content in zip(lines, content, strict=True) if is_content or linked <= 0.8 * len(text)]
     return "\n\n".join(kept)
 
 

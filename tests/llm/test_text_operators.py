@@ -164,6 +164,15 @@ def test_layout_wrappers_and_named_parts_of_an_article_stay(wrapper):
     assert main_text.main_text(page).split("\n\n") == ["Title", "Social impact", text, "Search", text, "Last words of it."]
 
 
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", ""])
+@pytest.mark.parametrize("tag", ["section", "div", "article"])
+def test_short_blocks_beside_a_long_one_stay(title, tag):
+    long = " ".join(f"Sentence {k} of the long part." for k in range(100))
+    page = f"<p>A short lead.</p><{tag}>{title}<p>{long}</p></{tag}><{tag}><p>A short second part.</p></{tag}><div>The end.</div>"
+    want = ["A short lead.", *(["Title"] if title else []), long, "A short second part.", "The end."]
+    assert main_text.main_text(f"<body><div>{page}</div></body>").split("\n\n") == want
+
+
 def test_page_texts_keep_every_row(spark):
     rows = [(1, "u", "<p>a b"), (1, None, "<p>a b"), (None, "u", None), (2, "v", "<p>" + "long " * 100_000)]
     found = main_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
