@@ -1,78 +1,78 @@
 """Interleave the documents of many sources so that every stretch holds the target mix.
 
-Each source's documents are cut into blocks of equal size. The blocks are scheduled
-as in proportionate-fair ("Pfair") scheduling: block i of a source with weight w may
-not be read before turn floor(i / w) and must be read by turn ceil((i + 1) / w); at
-every turn, the released block with the earliest deadline goes next. So at any point
-each source is less than one block away from its target share.
-
-When a source runs out, the others go on in a new phase with their weights scaled up.
-With weights in whole parts of ``TURNS``, a phase's schedule repeats after that many
-turns. It is therefore worked out once per phase, for at most ``MAX_SOURCES`` sources,
-and looked up for all blocks; nothing loops over blocks or documents.
+Each source's documents are cut into blocks of equal size, and one block is read per
+turn. By its target, a source is read at a constant rate until it runs out; the others
+then go on at rates scaled up. This gives the time at which each block should begin and
+end. The blocks are scheduled as in proportionate-fair ("Pfair") scheduling: a block may
+not be read before the turn in which it should begin and must be read by the turn in
+which it should end; at every turn, the released block with the earliest deadline goes
+next. So at any point each source is less than one block away from its target share.
+
+The schedule takes a few microseconds per block of 65,536 characters and is passed on in
+pieces of ``PIECE`` turns, so its memory doesn't grow with the data.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.prefix import running_totals
+from leadflow.session import checkpoint_root
 
 BLOCK_CHARS = 1 << 16
-MAX_SOURCES = 100
-TURNS = 1000
 SMOOTHING = 0.5
-
-
-def whole_parts(weights: dict[int, float], turns: int = TURNS) -> dict[int, int]:
-    """Weights as whole parts that add up to ``turns``, at least one each, by largest remainders."""
-    spare, total = turns - len(weights), sum(weights.values())
-    exact = {s: w / total * spare for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: turns - sum(parts.values())]:
-        parts[s] += 1
-    return parts
-
-
-def cycle(parts: dict[int, int]) -> dict[int, list[int]]:
-    """The turns that each source gets in one cycle, by earliest deadline among released blocks."""
-    turns = sum(parts.values())
-    waiting = [(0, s, 0) for s in parts]  # (release, source, block)
-    ready: list[tuple[int, int, int]] = []  # (deadline, source, block)
-    got: dict[int, list[int]] = {s: [] for s in parts}
-    heapq.heapify(waiting)
-    for turn in range(turns):
-        while waiting and waiting[0][0] <= turn:
+PIECE = 1_000_000
+_NEAR = 1e-6  # of a turn; keeps rounding errors from moving a time that is a whole turn
+
+
+def schedule(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """The (source, block) read at every turn, for sources with these numbers of blocks and weights."""
+    # After "work" w, a source has read weight * w blocks, or all that it has.
+    ends = sorted((n / w, n, w) for n, w in zip(blocks, weights, strict=True) if n > 0)
+    marks = [end for end, _, _ in ends]
+    read = [0, *accumulate(n for _, n, _ in ends)]
+    rates = [*accumulate((w for _, _, w in reversed(ends)), initial=0.0)][::-1]
+
+    def time(s: int, block: int) -> float:
+        work = block / weights[s]
+        k = bisect_right(marks, work)
+        return read[k] + rates[k] * work
+
+    waiting = [(0, s, 0) for s, n in enumerate(blocks) if n > 0]  # (release, source, block)
+    ready: list[tuple[int, int, int, float]] = []  # (deadline, source, block, end)
+    for turn in range(read[-1]):
+        while waiting and (waiting[0][0] <= turn or not ready):
             _, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * turns // parts[s]), s, i))
-        _, s, i = heapq.heappop(ready)
-        got[s].append(turn)
-        if i + 1 < parts[s]:
-            heapq.heappush(waiting, ((i + 1) * turns // parts[s], s, i + 1))
-    return got
-
-
-def phases(blocks: dict[int, int], weights: dict[int, float], turns: int = TURNS) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """(source, first block, blocks, first turn, turns per cycle, turns in a cycle) for each phase and source."""
-    left = {s: n for s, n in blocks.items() if n > 0}
-    begin, out = 0, []
-    while left:
-        got = cycle(whole_parts({s: weights[s] for s in left}, turns))
-        ends = {s: (n - 1) // len(got[s]) * turns + got[s][(n - 1) % len(got[s])] for s, n in left.items()}
-        last = min(ends.values())
-        for s in list(left):
-            used = last // turns * len(got[s]) + bisect_right(got[s], last % turns)
-            if used:
-                out.append((s, blocks[s] - left[s], used, begin, turns, got[s]))
-            left[s] -= used
-            if not left[s]:
-                del left[s]
-        begin += last + 1
-    return out
+            end = time(s, i + 1)
+            heapq.heappush(ready, (math.ceil(end - _NEAR), s, i, end))
+        _, s, i, end = heapq.heappop(ready)
+        yield s, i
+        if i + 1 < blocks[s]:
+            heapq.heappush(waiting, (math.floor(end + _NEAR), s, i + 1))
+
+
+def _turns(spark: SparkSession, blocks: list[int], weights: list[float]) -> DataFrame:
+    """The schedule as a table of ``lane``, ``block`` and ``turn``, to be joined to the documents."""
+    planned, begin, table = schedule(blocks, weights), 0, None
+    total = sum(blocks)
+    while table is None or begin < total:
+        piece = np.array(list(islice(planned, PIECE)), np.int64).reshape(-1, 2)
+        turns = np.arange(begin, begin + len(piece))
+        rows = spark.createDataFrame(pa.table({"lane": piece[:, 0], "block": piece[:, 1], "turn": turns}))
+        if total > PIECE:
+            rows = rows.checkpoint()
+        table = rows if table is None else table.union(rows)
+        begin += len(piece)
+    return F.broadcast(table) if total <= PIECE else table.hint("merge")
 
 
 def mixed_order(
@@ -85,10 +85,10 @@ def mixed_order(
 ) -> DataFrame:
     """Say at which turn each document is read, so that every stretch holds the target mix.
 
-    ``weights`` maps up to ``MAX_SOURCES`` sources to their target shares; without it, the
-    largest sources get shares in proportion to the square root of their size. All
-    other sources, and documents without one, are mixed in as one further source, with
-    the smallest given weight or by the same rule.
+    ``weights`` maps sources to their target shares; without it, all sources get shares in
+    proportion to the square root of their size. Sources that ``weights`` doesn't name
+    share the smallest given weight by the same rule. Documents without a source count
+    as one more source.
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` (characters plus 1),
     ``block`` (number within its source), ``turn`` and ``place`` (characters of the source
@@ -102,36 +102,24 @@ def mixed_order(
         F.col(source_col).cast("string").alias("source"),
         (F.coalesce(F.length(text_col), F.lit(0)) + 1).cast("long").alias("size"),
     )
-    if weights is None:
-        named = sized.where("source IS NOT NULL").groupBy("source").agg(F.sum("size").alias("n"))
-        largest = named.orderBy(F.desc("n"), "source").limit(MAX_SOURCES).collect()
-        weights = {r["source"]: r["n"] ** SMOOTHING for r in largest}
-        other = None
-    elif len(weights) > MAX_SOURCES or min(weights.values(), default=1) <= 0:
-        raise ValueError(f"name at most {MAX_SOURCES} sources, with weights above 0")
-    else:
-        other = min(weights.values(), default=1)
-    names = list(weights)
-    known = F.array(*map(F.lit, names)) if names else F.array().cast("array<string>")
-    owned = sized.withColumn("lane", F.coalesce(F.array_position(known, F.col("source")), F.lit(0)).cast("int"))
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be above 0")
+    checkpoint_root(docs.sparkSession)
+    # One row per source; the order of the names makes the numbers the same in every run.
+    sources = sized.groupBy("source").agg(F.sum("size").alias("n")).toArrow().to_pylist()
+    sources.sort(key=lambda r: (r["source"] is not None, r["source"] or ""))
+    rates = [r["n"] ** SMOOTHING for r in sources]
+    if weights:
+        unnamed = sum(x for x, r in zip(rates, sources, strict=True) if r["source"] not in weights)
+        least = min(weights.values())
+        rates = [weights.get(r["source"]) or least * x / unnamed for x, r in zip(rates, sources, strict=True)]
+    spark = docs.sparkSession
+    lanes = spark.createDataFrame([(r["source"], k) for k, r in enumerate(sources)], "name string, lane long")
+    owned = sized.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = running_totals(owned, ["doc_id"], "size", group="lane")
     placed = placed.withColumn("block", F.floor(F.col("before") / block_chars).cast("long"))
-
-    totals = {r["lane"]: r["n"] for r in owned.groupBy("lane").agg(F.sum("size").alias("n")).collect()}
-    blocks = {lane: -(-n // block_chars) for lane, n in totals.items()}
-    rest = other or totals.get(0, 1) ** SMOOTHING
-    plan = phases(blocks, {0: rest} | {k + 1: w for k, w in enumerate(weights.values())})
-    spark = docs.sparkSession
-    schema = "lane int, first long, used long, begin long, cycle long, turns array<int>"
-    # At most MAX_SOURCES phases of TURNS turns, whatever the size of the data.
-    table = F.broadcast(spark.createDataFrame(plan, schema))
-    ahead = F.col("block") - F.col("first")
-    return (
-        placed.join(table, "lane")
-        .where("block >= first AND block < first + used")
-        .withColumn("turn", F.col("begin") + F.floor(ahead / F.size("turns")) * F.col("cycle") + F.get("turns", (ahead % F.size("turns")).cast("int")))
-        .select("doc_id", "source", "size", "block", "turn", F.col("before").alias("place"))
-    )
+    turns = _turns(spark, [-(-r["n"] // block_chars) for r in sources], rates)
+    return placed.join(turns, ["lane", "block"]).select("doc_id", "source", "size", "block", "turn", F.col("before").alias("place"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -5,6 +5,7 @@ All texts are made up from random syllables.
 
 import gzip
 import io
+import math
 import os
 import random
 import zipfile
@@ -195,15 +196,34 @@ def test_leaks_are_found_within_the_threshold_only(spark, empty):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("weights", [[0.5, 0.3, 0.2], [0.9, 0.05, 0.05], [1, 1, 1, 1, 1, 1, 1]])
+@pytest.mark.parametrize(
+    "weights",
+    [[0.5, 0.3, 0.2], [0.9, 0.05, 0.05], [1, 1, 1, 1, 1, 1, 1], [0.7, 0.1, 0.1, 0.1], [0.9996, 0.0004], [k**0.5 for k in range(1, 301)]],
+)
 def test_every_source_stays_within_one_block_of_its_share(weights):
-    parts = source_mixing.whole_parts(dict(enumerate(weights)))
-    turns = sorted((t, s) for s, own in source_mixing.cycle(parts).items() for t in own)
-    assert [t for t, _ in turns] == list(range(source_mixing.TURNS))
-    seen = dict.fromkeys(parts, 0)
-    for t, s in turns:
+    share = np.array(weights) / sum(weights)
+    blocks = [math.ceil(6_000 * x) for x in share]
+    blocks[-1] //= 2  # runs out early; the others then share its turns
+    seen, left, target = np.zeros(len(share)), np.array(blocks, float), np.zeros(len(share))
+    for s, i in source_mixing.schedule(blocks, weights):
+        assert i == seen[s]
         seen[s] += 1
-        assert all(abs(seen[x] - (t + 1) * parts[x] / source_mixing.TURNS) < 1 for x in parts)
+        turn = 1.0
+        while turn > 1e-9 and (left > 1e-9).any():  # up to the next source's end, then at new rates
+            rate = np.where(left > 1e-9, share, 0)
+            rate /= rate.sum()
+            step = min(turn, (left[rate > 0] / rate[rate > 0]).min())
+            target, left, turn = target + step * rate, left - step * rate, turn - step
+        assert np.abs(seen - target).max() < 1 + 1e-5
+    assert seen.tolist() == blocks
+
+
+def test_every_source_has_its_own_share(spark):
+    rows = [(k, "x" * 99, f"s{k % 150}") for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = source_mixing.mixed_order(docs, block_chars=100).orderBy("turn").collect()
+    assert [r.turn for r in order] == list(range(3000))
+    assert all(len({r.source for r in order[k : k + 150]}) == 150 for k in range(0, 3000, 150))
 
 
 def test_mixing_keeps_every_document_and_never_reuses_a_turn(docs, empty):
