@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a table that is written as
 Parquet and read again for the next stage. All but the last return the columns of
-``documents``:
+``documents``. Rows are told apart by where they are stored, so null and repeated ids
+change nothing:
 
 1. documents without a recognisable language are rejected;
 2. one document of each group of near duplicates stays;
@@ -19,37 +20,61 @@ from pyspark.sql import functions as F
 from leadflow.llm import decontamination, jaccard_join, language_mixture, source_mixing, token_archive
 from leadflow.llm.jobs import END_ID, tokenizer_file
 from leadflow.llm.keep import without
-from leadflow.session import fresh_dir
+from leadflow.session import checkpoint_root, fresh_dir
+
+ROW = "_row"  # the unique key of a stored row
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add the column ``ROW``: the number of the row's file and its place in it.
+
+    A table that doesn't come from files is stored first, so that its keys are fixed.
+    """
+    if not docs.inputFiles():
+        checkpoint_root(docs.sparkSession)
+        return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)), strict=True)), "_file string, _number long")
+    key = F.shiftleft("_number", 40) + F.col("_index")
+    return placed.join(F.broadcast(numbers), "_file").withColumn(ROW, key).drop("_file", "_index", "_number")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents whose text is null or has no letter, as they have no language.
 
     Where no document has a language label, nothing can be recognised and all stay.
-    Documents without an id can't be told apart and stay.
     """
     model = language_mixture.fit(docs)
     if not model.languages:
         return docs
-    found = language_mixture.predict(docs, model)
-    return without(docs, found.where(F.col("lang_pred") == language_mixture.UNKNOWN).select("doc_id"))
+    rows = with_row_key(docs)
+    found = language_mixture.predict(rows, model, id_col=ROW)
+    return without(rows, found.where(F.col("lang_pred") == language_mixture.UNKNOWN).select("doc_id"), id_col=ROW).drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its shingles."""
-    groups = jaccard_join.jaccard_groups(docs)
-    return without(docs, groups.where("doc_id != class_id").select("doc_id"))
+    """Keep the document with the smallest id of each group that shares 80% of its shingles.
+
+    Of rows that repeat this id, the first stays; one without an id stays only if all are.
+    """
+    rows = with_row_key(docs)
+    groups = jaccard_join.jaccard_groups(rows, id_col=ROW).where("n_links > 0").select(F.col("doc_id").alias(ROW), "class_id").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("class_id").agg(first.alias(ROW))
+    return without(rows, groups.join(kept, ROW, "left_anti").select(ROW), id_col=ROW).drop(ROW)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return without(docs, leaks.select("doc_id"))
+    rows = with_row_key(docs)
+    leaks = decontamination.benchmark_leaks(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col=ROW)
+    return without(rows, leaks.select("doc_id"), id_col=ROW).drop(ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Order the documents so that every stretch holds the target mix of sources; all stay."""
-    return source_mixing.mix(docs)
+    return source_mixing.mix(with_row_key(docs), id_col=ROW).drop(ROW)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leadflow.llm import decontamination, embedding_dedup, jaccard_join, keep, language_mixture, main_text, sharding
 from leadflow.llm import source_mixing, token_archive, token_lengths, warc_archive
 from leadflow.llm.components import connected_components
@@ -324,3 +325,25 @@ def test_listed_documents_go_and_null_ids_stay(docs, monkeypatch, few):
     monkeypatch.setattr(keep, "MAX_BROADCAST_IDS", few)
     left = keep.without(docs, docs.where("doc_id < 500").select("doc_id"))
     assert left.count() == docs.where("doc_id >= 500 OR doc_id IS NULL").count()
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_pipeline_stages_tell_rows_with_equal_or_null_ids_apart(spark, tmp_path, stored):
+    rng = random.Random(6)
+    a, b, c, d, leak = (" ".join(words(rng, 60)) for _ in range(5))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def left(stage, rows):
+        docs = spark.createDataFrame([(i, t, "xx", f"s{k % 2}") for k, (i, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+        if stored:
+            docs.write.parquet(folder := str(tmp_path / stage.__name__))
+            docs = spark.read.parquet(folder)
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        return sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+
+    repeated = [(7, a), (7, a), (None, b), (None, b), (None, c), (3, c), (4, c), (7, d)]
+    assert left(corpus_pipeline.drop_near_duplicates, repeated) == sorted([(7, a), (None, b), (3, c), (7, d)], key=str)
+    assert left(corpus_pipeline.decontaminate, [(1, leak), (1, a), (None, leak), (None, b)]) == sorted([(1, a), (None, b)], key=str)
+    assert left(corpus_pipeline.identify_language, [(1, "!"), (1, a), (None, None), (None, b)]) == sorted([(1, a), (None, b)], key=str)
+    assert left(corpus_pipeline.mix_sources, repeated) == sorted(repeated, key=str)
