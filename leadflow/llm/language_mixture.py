@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leadflow.llm.batches import map_batches
 
 FEATURES = 1 << 14
-TRAINING_DOCS = 20_000  # expected number of labelled documents that the model is fitted on
+TRAINING_DOCS = 20_000  # expected number of labelled documents of each language that the model is fitted on
 STEPS = 12
 PENALTY = 4.0  # times log(n-grams) for each further language; neighbouring n-grams overlap, hence above 1/2
 UNKNOWN = "und"
@@ -50,15 +50,15 @@ def ngram_counts(text: str) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = TRAINING_DOCS) -> LanguageModel:
-    """Fit the n-gram probabilities on a sample of about ``sample`` labelled documents.
+    """Fit the n-gram probabilities on about ``sample`` labelled documents of each language.
 
-    Rows without a text or label are left out. The counts that reach the driver are
+    A language with fewer documents is learned from all of them. Rows without a text or label are left out. The counts that reach the driver are
     bounded by the number of languages and of hashed n-grams.
     """
     given = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     given = given.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    share = sample / max(1, given.count())
-    chosen = given.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000) if share < 1 else given
+    shares = {r["lang"]: min(1.0, sample / r["count"]) for r in given.groupBy("lang").count().collect()}
+    chosen = given.sampleBy("lang", shares, seed=7) if min(shares.values(), default=1) < 1 else given
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

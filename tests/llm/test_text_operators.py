@@ -141,6 +141,14 @@ def test_languages_of_held_out_and_mixed_texts(spark, docs, empty):
     assert language_mixture.predict(docs, language_mixture.fit(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_rare_languages_are_learned_from_a_small_sample(spark):
+    rng = random.Random(9)
+    rows = [(" ".join(words(rng, 20)), "xx") for _ in range(3000)] + [(" ".join(words(rng, 20, "yy")), "yy") for _ in range(4)]
+    model = language_mixture.fit(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert model.languages == ["xx", "yy"]
+    assert language_mixture.mixture(model, " ".join(words(rng, 40, "yy")))[0][0] == "yy"
+
+
 def test_main_text_of_an_article_and_of_plain_containers():
     junk = '<nav><a href="/">Menu</a></nav><div class="cookie-notice">We use cookies</div>'
     tail = '<aside>Side</aside><div id="comments"><p>Nice!</p></div><form>Send</form><footer>(c)</footer><script>var t="</p>";</script>'
