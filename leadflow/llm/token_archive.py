@@ -143,7 +143,7 @@ def write_tokens(
             yield pa.RecordBatch.from_arrays([pa.array([encode(t.as_py())[: 4 * SAMPLE_IDS] for t in batch.column(0)], pa.binary())], ["ids"])
 
     share = SAMPLE_DOCS / max(1, docs.count())
-    chosen = given.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text")
+    chosen = given.select("text").sample(min(1.0, share), seed=7)
     arrays = [np.frombuffer(r[0], "<u4") for r in chosen.transform(map_batches, sample, "ids binary").collect() if r[0]]
     highest = max([*(int(a.max()) for a in arrays), end_id or 0])
     wide = max(highest, _vocabulary(tokenizer) - 1) >= 1 << 16

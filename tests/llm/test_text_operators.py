@@ -263,6 +263,15 @@ def test_token_files_round_trip(spark, docs, empty, tokenizer, tmp_path):
     assert token_archive.read_tokens(token_archive.write_tokens(empty, str(tmp_path / "b"), tokenizer)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_dictionary_sample_is_small_whatever_the_ids(spark, tokenizer, tmp_path, monkeypatch, doc_id):
+    sizes, train = [], token_archive.train_dictionary
+    monkeypatch.setattr(token_archive, "train_dictionary", lambda samples: sizes.append(len(samples)) or train(samples))
+    rows = spark.range(8000).select(F.lit(doc_id).cast("long").alias("doc_id"), F.concat(F.lit("ba ko "), F.col("id")).alias("text"))
+    token_archive.write_tokens(rows, str(tmp_path / "a"), tokenizer)
+    assert 700 < sizes[0] < 1300
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_ids_equal_those_of_whole_texts(name):
     encode = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
