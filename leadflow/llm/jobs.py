@@ -12,12 +12,14 @@ from leadflow.llm import (
     embedding_dedup,
     jaccard_join,
     language_mixture,
+    line_dedup,
     main_text,
     sharding,
     source_mixing,
     token_archive,
     token_lengths,
     warc_archive,
+    whitening,
 )
 from leadflow.session import fresh_dir
 
@@ -91,3 +93,14 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to packaged web archives, and list the records read back from them."""
     files = warc_archive.write_archives(_table(spark, tables_dir, "pages"), fresh_dir(spark, "archives"))
     return warc_archive.read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines that ten documents or more have, and list what is left of every document, with checksums."""
+    kept = line_dedup.without_frequent_lines(_table(spark, tables_dir, "documents"), fresh_dir(spark, "lines"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors on the 16 main components of the distinct ones."""
+    return whitening.whitened_vectors(_table(spark, tables_dir, "embeddings"))
