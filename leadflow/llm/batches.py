@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
@@ -29,7 +31,20 @@ def _send_library(context: SparkContext) -> None:
     _sent.add(context.applicationId)
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system; Spark uses its Python workers again for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow(function, schema)``, with this library importable on the executors."""
     _send_library(df.sparkSession.sparkContext)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _give_back_memory()
+
+    return df.mapInArrow(run, schema)

@@ -85,7 +85,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen shards of consecutive documents with nearly equal bytes."""
     placed = sharding.balanced_shards(_table(spark, tables_dir, "documents"))
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("int"), F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 

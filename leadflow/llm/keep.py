@@ -1,4 +1,4 @@
-"""Remove listed documents from a table."""
+"""Remove listed documents from a table, and name helper columns so that they clash with none."""
 
 from __future__ import annotations
 
@@ -10,6 +10,14 @@ from leadflow.session import checkpoint_root
 MAX_BROADCAST_IDS = 1_000_000
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not in the one column of ``ids``; null ids stay.
 
@@ -17,6 +25,7 @@ def without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFram
     are; more are joined by a shuffle.
     """
     checkpoint_root(docs.sparkSession)
-    gone = ids.toDF("_gone").distinct().checkpoint()
+    name = unused_name(docs, "_gone")
+    gone = ids.toDF(name).distinct().checkpoint()
     few = gone.count() <= MAX_BROADCAST_IDS
-    return docs.join(F.broadcast(gone) if few else gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    return docs.join(F.broadcast(gone) if few else gone, F.col(id_col) == F.col(name), "left_anti")

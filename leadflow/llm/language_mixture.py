@@ -8,7 +8,6 @@ penalty that grows with the logarithm of the length, or it is left out of the se
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,10 +23,9 @@ TRAINING_DOCS = 20_000  # expected number of labelled documents of each language
 STEPS = 12
 PENALTY = 4.0  # times log(n-grams) for each further language; neighbouring n-grams overlap, hence above 1/2
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 20
 _FOLD = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], np.uint32)
-_RESULT = "doc_id long, lang_pred string, score double, languages array<struct<lang:string,share:double>>"
+_RESULT = "doc_id long, lang_pred string, score double, languages array<struct<lang:string,share:double>>, fit double"
 
 
 @dataclass(frozen=True)
@@ -87,10 +85,14 @@ def _proportions(p: np.ndarray, n: np.ndarray, start: np.ndarray) -> tuple[np.nd
     return share, float(n @ np.log(p @ share))
 
 
-def mixture(model: LanguageModel, text: str | None) -> list[tuple[str, float]]:
-    """The text's languages with their proportions, largest first; none without a letter."""
-    if not text or not model.languages or not _LETTER.search(text):
-        return []
+def mixture(model: LanguageModel, text: str | None) -> tuple[list[tuple[str, float]], float | None]:
+    """The text's languages with their proportions, largest first, and how well they explain it.
+
+    That is the mean log-likelihood of an n-gram, less that of n-grams drawn evenly: random
+    letters are below 0. A text without a letter has no language.
+    """
+    if not text or not model.languages or not any(map(str.isalpha, text)):
+        return [], None
     counts = ngram_counts(text)
     seen = np.flatnonzero(counts)
     n = counts[seen].astype(np.float64)
@@ -108,21 +110,24 @@ def mixture(model: LanguageModel, text: str | None) -> list[tuple[str, float]]:
             break
         best, likelihood, chosen = tried, found, order[:k]
     ranked = sorted(zip(-best, (model.languages[k] for k in chosen), strict=True))
-    return [(lang, float(-s)) for s, lang in ranked]
+    fit = (likelihood + float(n @ top[:, 0])) / n.sum() + np.log(FEATURES)
+    return [(lang, float(-s)) for s, lang in ranked], float(fit)
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The languages of every whole text.
 
     Returns one row per document: ``doc_id``, ``lang_pred`` (the language with the largest
-    proportion), ``score`` (that proportion) and ``languages`` (all with their shares). A
+    proportion), ``score`` (that proportion), ``languages`` (all with their shares) and
+    ``fit`` (see ``mixture``; below 0 for random letters and languages never learned). A
     text that is null or has no letter is ``und`` with score 0, as is every text if the
     model knows no language. Null and repeated ids are kept; other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [mixture(model, text.as_py()) for text in batch.column(1)]
+            mixed = [mixture(model, text.as_py()) for text in batch.column(1)]
+            found = [x for x, _ in mixed]
             first = [x[0] if x else (UNKNOWN, 0.0) for x in found]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -133,8 +138,9 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
                         [[{"lang": a, "share": b} for a, b in x] for x in found],
                         pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])),
                     ),
+                    pa.array([fit for _, fit in mixed], pa.float64()),
                 ],
-                ["doc_id", "lang_pred", "score", "languages"],
+                ["doc_id", "lang_pred", "score", "languages", "fit"],
             )
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).transform(map_batches, run, _RESULT)

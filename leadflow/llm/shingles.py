@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 SHINGLE_WORDS = 5
-_PIECE = 1 << 20  # characters hashed at once, which bounds the arrays
+_PIECE = 1 << 16  # characters hashed at once, which bounds the arrays and the two tables of powers
 _OTHER = re.compile(r"[^\w\x00-\x7f]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)

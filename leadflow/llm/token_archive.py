@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.batches import map_batches
 from leadflow.llm.files import locate, new_file
-from leadflow.llm.tokens import encoder
+from leadflow.llm.tokens import MAX_WORDS, encoder
 from leadflow.session import checkpoint_root
 
 MAGIC = b"TOKZIDS1"
@@ -123,13 +123,15 @@ def write_tokens(
     order: list[str] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_words: int = MAX_WORDS,
 ) -> DataFrame:
     """Encode every whole text and write the ids to ``folder``; return one row per file.
 
     Documents follow one another in the order of the columns ``order`` (by default their
     id), also from file to file (``part``). ``end_id`` is appended to each document. Null
     and empty texts have no other ids; null and repeated ids are kept. An empty table
-    writes no file. A lost or repeated task writes its file again under the same name.
+    writes no file. Each process remembers the ids of ``max_words`` words; fewer take less
+    memory and more time. A lost or repeated task writes its file again under the same name.
     """
     checkpoint_root(docs.sparkSession)
     ending = np.array([] if end_id is None else [end_id], "<u4")
@@ -138,7 +140,7 @@ def write_tokens(
     )
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, max_words)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([encode(t.as_py())[: 4 * SAMPLE_IDS] for t in batch.column(0)], pa.binary())], ["ids"])
 
@@ -146,13 +148,13 @@ def write_tokens(
     chosen = given.select("text").sample(min(1.0, share), seed=7)
     arrays = [np.frombuffer(r[0], "<u4") for r in chosen.transform(map_batches, sample, "ids binary").collect() if r[0]]
     highest = max([*(int(a.max()) for a in arrays), end_id or 0])
-    wide = max(highest, _vocabulary(tokenizer) - 1) >= 1 << 16
+    wide = max(highest, encoder(tokenizer, max_words).tokenizer.get_vocab_size(with_added_tokens=True) - 1) >= 1 << 16
     dictionary = train_dictionary([a.astype("<u4" if wide else "<u2").tobytes() for a in arrays])
     with new_file(f"{folder}/dictionary-{hashlib.sha256(dictionary).hexdigest()}") as out:
         out.write(dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer), TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer, max_words), TaskContext.get().partitionId()
         batches = (b for b in batches if b.num_rows)
         if (batch := next(batches, None)) is None:
             return
@@ -168,12 +170,9 @@ def write_tokens(
             [pa.array([name]), pa.array([part], pa.int32()), pa.array([documents]), pa.array([tokens])], ["file", "part", "documents", "tokens"]
         )
 
-    keys = [c for c in given.columns if c.startswith("order")]
-    return given.repartitionByRange(*keys).sortWithinPartitions(*keys).transform(map_batches, write, _FILES).checkpoint()
-
-
-def _vocabulary(tokenizer: str) -> int:
-    return encoder(tokenizer).tokenizer.get_vocab_size(with_added_tokens=True)
+    # The reading order spreads documents that are equal in all other keys over several files.
+    keys = [*(c for c in given.columns if c.startswith("order")), "read"]
+    return given.withColumn("read", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys).transform(map_batches, write, _FILES).checkpoint()
 
 
 def read_tokens(files: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def _total(rows: DataFrame, column: str, part: Callable[[np.ndarray, np.ndarray]
 
     schema = "sums binary, dtype string"
     sums = rows.select(column, "weight").transform(map_batches, multiply, schema)
-    found = sums.repartition(ADDERS).transform(map_batches, add, schema).coalesce(1).transform(map_batches, add, schema).first()
+    found = sums.repartition(ADDERS).transform(map_batches, add, schema).repartition(1).transform(map_batches, add, schema).first()
     return np.frombuffer(found["sums"], found["dtype"])
 
 

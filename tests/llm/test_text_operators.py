@@ -131,14 +131,18 @@ def test_languages_of_held_out_and_mixed_texts(spark, docs, empty):
     model = language_mixture.fit(docs)
     assert model.languages == ["xx", "yy"]
     both = " ".join(words(rng, 300) + words(rng, 100, "yy"))
-    (first, share), (second, _) = language_mixture.mixture(model, both)
+    ((first, share), (second, _)), fit = language_mixture.mixture(model, both)
+    assert fit > 0
     assert (first, second) == ("xx", "yy") and 0.55 < share < 0.9
-    right = [language_mixture.mixture(model, " ".join(words(rng, 40, lang)))[0][0] == lang for lang in ("xx", "yy") * 50]
+    right = [language_mixture.mixture(model, " ".join(words(rng, 40, lang)))[0][0][0] == lang for lang in ("xx", "yy") * 50]
     assert sum(right) >= 98
     found = {r.doc_id: r for r in language_mixture.predict(docs, model).collect()}
     assert {i for i, r in found.items() if r.lang_pred == "und"} == {900, 901, 902}
     assert all(0 <= r.score <= 1 for r in found.values()) and None in found
     assert language_mixture.predict(docs, language_mixture.fit(empty)).where("lang_pred != 'und'").count() == 0
+    assert language_mixture.mixture(model, "\u00bd \u00b2 4") == ([], None)  # a fraction and a raised figure are no letters
+    noise = " ".join("".join(rng.choices("qwxjfyc", k=6)) for _ in range(50))
+    assert language_mixture.mixture(model, noise)[1] < 0
 
 
 def test_rare_languages_are_learned_from_a_small_sample(spark):
@@ -146,7 +150,7 @@ def test_rare_languages_are_learned_from_a_small_sample(spark):
     rows = [(" ".join(words(rng, 20)), "xx") for _ in range(3000)] + [(" ".join(words(rng, 20, "yy")), "yy") for _ in range(4)]
     model = language_mixture.fit(spark.createDataFrame(rows, "text string, lang string"), sample=20)
     assert model.languages == ["xx", "yy"]
-    assert language_mixture.mixture(model, " ".join(words(rng, 40, "yy")))[0][0] == "yy"
+    assert language_mixture.mixture(model, " ".join(words(rng, 40, "yy")))[0][0][0] == "yy"
 
 
 def test_main_text_of_an_article_and_of_plain_containers():
@@ -351,7 +355,10 @@ def test_pipeline_stages_tell_rows_with_equal_or_null_ids_apart(spark, tmp_path,
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
     def left(stage, rows):
-        docs = spark.createDataFrame([(i, t, "xx", f"s{k % 2}") for k, (i, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+        # The last columns have names that the stages might use themselves.
+        made = [(i, t, "xx", f"s{k % 2}", 1, "f", 2, 3, 4) for k, (i, t) in enumerate(rows)]
+        names = "_row int, _file string, _index int, _gone int, _metadata int"
+        docs = spark.createDataFrame(made, f"doc_id long, text string, lang string, source string, {names}")
         if stored:
             docs.write.parquet(folder := str(tmp_path / stage.__name__))
             docs = spark.read.parquet(folder)
@@ -364,3 +371,35 @@ def test_pipeline_stages_tell_rows_with_equal_or_null_ids_apart(spark, tmp_path,
     assert left(corpus_pipeline.decontaminate, [(1, leak), (1, a), (None, leak), (None, b)]) == sorted([(1, a), (None, b)], key=str)
     assert left(corpus_pipeline.identify_language, [(1, "!"), (1, a), (None, None), (None, b)]) == sorted([(1, a), (None, b)], key=str)
     assert left(corpus_pipeline.mix_sources, repeated) == sorted(repeated, key=str)
+
+
+def test_noise_is_rejected_as_no_language(spark):
+    rng = random.Random(12)
+    rows = [(k, " ".join(words(rng, 40)), "xx") for k in range(20)] + [(90, "qwj fycq wxj qqcj", None), (91, "7 7 7 q", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == list(range(20))
+
+
+@pytest.mark.parametrize("filled", [True, False])
+def test_whole_pipeline(spark, tmp_path, filled):
+    rng = random.Random(13)
+    texts = [" ".join(words(rng, 80)) for _ in range(12)]
+    leak = " ".join(words(rng, 60))
+    rows = [(k, t, "xx", f"s{k % 3}") for k, t in enumerate(texts)]
+    rows += [(50, texts[0], "xx", "s1"), (51, f"{texts[1]} more", "xx", "s1"), (52, leak, "xx", "s0"), (53, None, None, None), (54, "", "xx", "s0")]
+    docs = spark.createDataFrame(rows if filled else [], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    assert sorted(r["doc_id"] for r in found) == (list(range(12)) if filled else [])
+    encode, start = Encoder(corpus_pipeline.tokenizer_file()), 0
+    for r in found:
+        ids = encode(texts[r["doc_id"]]) + (1).to_bytes(4, "little")
+        assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids) // 4, zlib.crc32(ids))
+        start += r["n_tokens"]
+
+
+def test_documents_without_an_id_are_spread_over_token_files(spark, tmp_path):
+    docs = spark.range(4000).selectExpr("CASE WHEN id % 2 = 0 THEN id END AS doc_id", "concat('ba ko ', id) AS text")
+    files = token_archive.write_tokens(docs, str(tmp_path / "tokens"), corpus_pipeline.tokenizer_file()).collect()
+    assert sum(f["documents"] for f in files) == 4000 and max(f["documents"] for f in files) < 1500
