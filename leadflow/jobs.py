@@ -28,7 +28,7 @@ from leadflow.operators import (
     response,
     trends,
 )
-from leadflow.plans import dashboard, quality
+from leadflow.plans import dashboard, quality, stored_views
 from leadflow.session import work_dir
 from leadflow.sources import loaders, sinks
 from leadflow.sources.tables import (
@@ -42,6 +42,8 @@ from leadflow.sources.tables import (
     table_path,
 )
 
+REPORT_DATABASE = "leadflow"
+
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_leads(spark, tables_dir)
@@ -494,6 +496,12 @@ def register_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.register_sql_views(spark, _written_leads(spark, tables_dir, out), _history(spark, tables_dir))
 
 
+def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the cleaned leads, the stage history and six report views in the catalogue's database ``leadflow``."""
+    out = output_dir(spark, "publish_report_views", tables_dir)
+    return stored_views.publish_report_views(spark, _leads(spark, tables_dir), _history(spark, tables_dir), REPORT_DATABASE, out)
+
+
 def upsert_lead_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the lead export into a fresh current-leads table in two batches (split by a
     hash of lead and export time, so both batches carry late and early snapshots) and

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from leadflow.plans.parallel import run_all
 from leadflow.plans.quality import data_quality_report
 from leadflow.schema import RAW_LEADS, STAGE_HISTORY
 from leadflow.sources.loaders import load_raw_leads, load_stage_history, read_typed
-from leadflow.sources.sinks import write_table
+from leadflow.sources.sinks import committed_versions, read_current, version_path, write_table
 
 # Dataset name -> builder over (cleaned leads, stage history).
 DATASETS = {
@@ -53,14 +54,35 @@ def write_clean_leads(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     return spark.read.parquet(path)
 
 
+def current_release(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the newest complete release under ``out_dir``, or None before the first.
+
+    It holds ``loaded`` (accepted and quarantined rows), ``clean/leads``, ``quality`` and
+    ``dashboard``, all from the same input files.
+    """
+    pointer = read_current(spark, out_dir)
+    return None if pointer is None else posixpath.join(out_dir, pointer.first()["release"])
+
+
+def _point_to(spark: SparkSession, out_dir: str, release: str) -> None:
+    """Make ``release`` the current one, in a single step: the commit of a one-row table."""
+    versions = committed_versions(spark, out_dir)
+    pointer = spark.createDataFrame([(release,)], "release string").coalesce(1)
+    pointer.write.mode("overwrite").parquet(version_path(out_dir, versions[-1] + 1 if versions else 1))
+
+
 def refresh_dashboard(spark: SparkSession, raw_paths, history_paths, out_dir: str, fmt: str | None = None) -> DataFrame:
     """Load both exports, clean the leads, run the audits and publish the dashboard.
 
-    Every step reads what the previous step wrote and replaces its own output, so a
-    rerun after a stop at any point completes the refresh without duplicates and
-    with the same results; audits report and never stop the run.
+    All tables go to a new release folder, which becomes the current release when every
+    one of them is complete (see ``current_release``). A run that stops at any point
+    leaves the previous release as it was, and a rerun makes a whole new one with the same
+    results. Audits report and never stop the run. Earlier releases, and the folders of
+    stopped runs, are kept for the operator to expire.
     """
-    loaded_dir = posixpath.join(out_dir, "loaded")
+    release = f"releases/{uuid.uuid4().hex[:12]}"
+    folder = posixpath.join(out_dir, release)
+    loaded_dir = posixpath.join(folder, "loaded")
     loads = run_all(
         {
             "raw": lambda: load_raw_leads(spark, raw_paths, loaded_dir, fmt),
@@ -69,15 +91,16 @@ def refresh_dashboard(spark: SparkSession, raw_paths, history_paths, out_dir: st
     )
     raw = spark.read.parquet(loads["raw"].accepted_path)
     history = spark.read.parquet(loads["history"].accepted_path)
-    leads = write_clean_leads(spark, raw, posixpath.join(out_dir, "clean"))
+    leads = write_clean_leads(spark, raw, posixpath.join(folder, "clean"))
     # Audits report on the files as given, before rejected rows and repeats are taken out.
     given = read_typed(spark, raw_paths, RAW_LEADS, fmt), read_typed(spark, history_paths, STAGE_HISTORY, fmt)
     published = run_all(
         {
-            "quality": lambda: data_quality_report(spark, *given, posixpath.join(out_dir, "quality")),
-            "dashboard": lambda: export_dashboard_datasets(spark, leads, history, posixpath.join(out_dir, "dashboard")),
+            "quality": lambda: data_quality_report(spark, *given, posixpath.join(folder, "quality")),
+            "dashboard": lambda: export_dashboard_datasets(spark, leads, history, posixpath.join(folder, "dashboard")),
         }
     )
+    _point_to(spark, out_dir, release)
     return published["dashboard"]
 
 

@@ -11,7 +11,10 @@ previous contents, so a rerun over the same files gives the same two tables.
 
 from __future__ import annotations
 
+import csv
 import posixpath
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -44,22 +47,48 @@ def _detect_format(paths: list[str]) -> str:
 
 
 SURPLUS = "_surplus"
+HEADER_READERS = 16  # files whose first line is read at the same time
+_QUOTED = '"(?:[^"]|"")*"'
+
+
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in a CSV file's first line; names that are empty or repeated match nothing."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        data = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(data, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+    names = next(csv.reader([line.lstrip("\ufeff")]), [])
+    counts = Counter(name.lower() for name in names)
+    return tuple(name if name and counts[name.lower()] == 1 else f"_c{k}" for k, name in enumerate(names))
 
 
 def _read_csv(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrame:
-    """Every CSV file by its own header, all fields as text; ``_surplus`` holds a field beyond the header.
+    """Every CSV file by its own header, all fields as text; ``_surplus`` holds the text of rows with more fields.
 
-    Only the first row of each file is read to learn its header; files with equal
-    headers are then read together.
+    The first lines are read without a Spark job, and files with equal headers are then
+    read together, so the number of jobs doesn't grow with the number of files.
     """
-    reader = spark.read.options(header=True, quote='"', escape='"', multiLine=multi_line, mode="PERMISSIVE")
+    files = sorted(spark.read.text(paths).inputFiles())
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda file: _header(spark, file), files))
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.text(paths).inputFiles()):
-        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
-    parts = [
-        reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in (*header, SURPLUS)])).csv(files)
-        for header, files in by_header.items()
-    ]
+    for file, header in zip(files, headers, strict=True):
+        by_header.setdefault(header, []).append(file)
+    reader = spark.read.options(
+        header=True, quote='"', escape='"', multiLine=multi_line, mode="PERMISSIVE", columnNameOfCorruptRecord=SURPLUS, enforceSchema=True
+    )
+    parts = []
+    for header, same in by_header.items():
+        rows = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in (*header, SURPLUS)])).csv(same)
+        # Spark gives the text of every row with another number of fields; those with fewer just end in NULLs.
+        bare = F.regexp_replace(SURPLUS, _QUOTED, "")
+        fields = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+        parts.append(rows.withColumn(SURPLUS, F.when(fields > len(header), F.col(SURPLUS))))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -71,7 +100,7 @@ def read_declared(
     Files may have different columns, in any order; columns of the schema that a file
     lacks are NULL there. Parquet columns keep their stored types. Set ``multi_line`` for
     CSV files with line breaks inside quotes; Spark then reads each file in one task.
-    ``_surplus`` isn't NULL where a CSV row has more fields than its header.
+    ``_surplus`` is the whole text of a CSV row that has more fields than its header, else NULL.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     fmt = fmt or _detect_format(paths)
@@ -134,9 +163,9 @@ def _classify(df: DataFrame, schema: T.StructType, rules: list[tuple[str, Column
 
 
 def _quarantine(classified: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rejected rows with every field as text and the first failed rule."""
+    """Rejected rows with every field as text, the first failed rule, and the whole text of rows with surplus fields."""
     return classified.where(F.col("reason").isNotNull()).select(
-        *[F.col(f.name).cast("string").alias(f.name) for f in schema.fields], "reason"
+        *[F.col(f.name).cast("string").alias(f.name) for f in schema.fields], "reason", F.col(SURPLUS).alias("whole_row")
     )
 
 

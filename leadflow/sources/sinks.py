@@ -1,19 +1,22 @@
-"""Writing result tables, and the versioned current-leads table.
-
-The current-leads table keeps the newest snapshot of every lead. Each merge
-writes a complete new version into its own folder; Spark's job commit marks the
-folder with ``_SUCCESS`` only when every task has finished, and readers take the
-highest committed version. A merge that fails part-way therefore leaves the
-previous version as the current one, and a retry simply rewrites the failed
-folder. Earlier versions are kept for the operator to expire.
+"""Writing result tables, and stored tables with one row per key.
+
+A stored table keeps one row per key (such as the newest snapshot of every lead), dealt
+into hash buckets. A merge rewrites only the buckets that its batch touches, in a folder
+of their own, and then writes a new version: a manifest that names the folder of every
+bucket. Spark's job commit marks a version with ``_SUCCESS`` when it is complete, and
+readers take the highest committed one. A merge that fails part-way therefore leaves the
+previous version as the current one, and a retry writes the version anew. Files of
+earlier versions are kept for the operator to expire.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadflow.schema import RAW_LEADS
 
@@ -78,56 +81,104 @@ def version_path(root: str, version: int) -> str:
     return posixpath.join(root, f"{_VERSION_PREFIX}{version:08d}")
 
 
+def _manifest(spark: SparkSession, root: str, version: int) -> dict[int, str] | None:
+    """The folder of every bucket in a version, or None if the version holds the rows themselves."""
+    stored = spark.read.parquet(version_path(root, version))
+    if stored.columns != _MANIFEST.fieldNames():
+        return None
+    return {row["_bucket"]: row["_folder"] for row in stored.collect()}
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version of a versioned table, or None if there is none."""
     versions = committed_versions(spark, root)
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+    if not versions:
+        return None
+    folders = _manifest(spark, root, versions[-1])
+    if folders is None:
+        return spark.read.parquet(version_path(root, versions[-1]))
+    return _read_buckets(spark, root, folders)
+
+
+def _read_buckets(spark: SparkSession, root: str, folders: dict[int, str]) -> DataFrame:
+    return spark.read.parquet(*(posixpath.join(root, folders[b], f"_bucket={b}") for b in sorted(folders)))
 
 
+# One row per bucket, at most ``BUCKETS`` in all.
+_MANIFEST = T.StructType([T.StructField("_bucket", T.IntegerType()), T.StructField("_folder", T.StringType())])
+BUCKETS = 64
+
 # A batch touching at most this many distinct leads has its ids broadcast, so the
-# stored table is filtered in place instead of being shuffled by lead.
+# stored buckets are filtered in place instead of being shuffled by lead.
 MAX_BROADCAST_BATCH_LEADS = 2_000_000
 
 
-def _newest(rows: DataFrame, cols: list[str]) -> DataFrame:
-    # On equal exported_at the stored row wins, so equal or older snapshots change nothing.
-    return (
-        rows.groupBy("lead_id")
-        .agg(F.max_by(F.struct(*cols), F.struct("exported_at", "_stored")).alias("_row"))
-        .select("_row.*")
-    )
+def merge_rows(
+    spark: SparkSession, root: str, batch: DataFrame, key: str, order: str, latest: bool = True, buckets: int = BUCKETS
+) -> DataFrame:
+    """Merge ``batch`` into the table at ``root``, which has one row per ``key``; return the new version.
+
+    Of all rows with one key, that with the greatest ``order`` stays (the smallest if not
+    ``latest``). A stored row gives way only to one that is strictly better, so merging a
+    batch again, or merging batches in another order, gives the same table. Values are
+    copied unchanged.
+
+    Only buckets that hold a key of the batch are written. ``buckets`` counts when the
+    table is new; choose it so that a bucket is a few files. When the batch has at most
+    ``MAX_BROADCAST_BATCH_LEADS`` keys (counted first), stored rows of other keys are
+    copied through a broadcast anti join; otherwise the touched buckets are shuffled.
+    """
+    cols = batch.columns
+    versions = committed_versions(spark, root)
+    folders = _manifest(spark, root, versions[-1]) if versions else {}
+    if folders:
+        buckets = int(next(iter(folders.values())).rpartition("-of-")[2])
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def best(rows: DataFrame) -> DataFrame:
+        # Between equals, the stored row stays.
+        pick, stored = (F.max_by, F.col("_stored")) if latest else (F.min_by, -F.col("_stored"))
+        return rows.groupBy(key).agg(pick(F.struct(*cols), F.struct(order, stored)).alias("_row")).select("_row.*")
+
+    incoming = batch.withColumn("_stored", F.lit(0))
+    touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+    if versions and not touched:
+        return read_current(spark, root)
+    if folders is None:  # the version holds its rows itself, so all of them are dealt into buckets now
+        stored = spark.read.parquet(version_path(root, versions[-1])).select(*cols)
+        touched |= {r[0] for r in stored.select(bucket).distinct().collect()}
+        folders, old = {}, {}
+        incoming = incoming.unionByName(stored.withColumn("_stored", F.lit(1)))
+    else:
+        old = {b: folder for b, folder in folders.items() if b in touched}
+    if not old:
+        merged = best(incoming)
+    else:
+        stored = _read_buckets(spark, root, old).select(*cols).withColumn("_stored", F.lit(1))
+        keys = batch.select(F.col(key).alias("_key")).distinct()
+        same = F.col(key).eqNullSafe(F.col("_key"))
+        if keys.limit(MAX_BROADCAST_BATCH_LEADS + 1).count() <= MAX_BROADCAST_BATCH_LEADS:
+            keys = F.broadcast(keys)
+            others = stored.join(keys, same, "left_anti").select(*cols)
+            merged = others.unionByName(best(stored.join(keys, same, "left_semi").unionByName(incoming)))
+        else:
+            merged = best(stored.unionByName(incoming))
+    version = (versions[-1] + 1) if versions else 1
+    target = version_path(root, version)
+    if not touched:  # an empty first batch is stored as it is, for its columns
+        merged.write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
+    folder = f"buckets/{version:08d}-{uuid.uuid4().hex[:8]}-of-{buckets}"
+    merged.withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(posixpath.join(root, folder))
+    folders |= dict.fromkeys(touched, folder)
+    spark.createDataFrame(sorted(folders.items()), _MANIFEST).coalesce(1).write.mode("overwrite").parquet(target)
+    return _read_buckets(spark, root, folders)
 
 
 def merge_lead_snapshots(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge raw lead snapshots into the current-leads table at ``root``; return the new version.
 
     A stored lead is replaced only by a strictly later ``exported_at``; new leads are
-    inserted; values are copied unchanged. The newest snapshot wins regardless of
-    how rows are split into batches or in which order batches arrive, and merging
-    the same batch twice changes nothing.
-
-    When the batch touches at most ``MAX_BROADCAST_BATCH_LEADS`` leads (counted
-    first), only stored rows of those leads are merged: the rest of the table is
-    copied through a broadcast anti join, without a shuffle. Larger batches merge
-    the whole table in one aggregation by lead.
+    inserted. See ``merge_rows``.
     """
-    cols = RAW_LEADS.fieldNames()
-    incoming = batch.select(*cols).withColumn("_stored", F.lit(0))
-    current = read_current(spark, root)
-    versions = committed_versions(spark, root)
-    if current is None:
-        merged = _newest(incoming, cols)
-    else:
-        stored = current.select(*cols).withColumn("_stored", F.lit(1))
-        batch_ids = incoming.select("lead_id").distinct()
-        touched = batch_ids.limit(MAX_BROADCAST_BATCH_LEADS + 1).count()
-        if touched <= MAX_BROADCAST_BATCH_LEADS:
-            ids = F.broadcast(batch_ids)
-            untouched = stored.join(ids, "lead_id", "left_anti")
-            affected = stored.join(ids, "lead_id", "left_semi").unionByName(incoming)
-            merged = untouched.select(*cols).unionByName(_newest(affected, cols))
-        else:
-            merged = _newest(stored.unionByName(incoming), cols)
-    target = version_path(root, (versions[-1] + 1) if versions else 1)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return merge_rows(spark, root, batch.select(*RAW_LEADS.fieldNames()), "lead_id", "exported_at")

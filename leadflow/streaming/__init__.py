@@ -1,5 +1,6 @@
 """Continuously maintained funnel tables over streams of stage-history rows and lead snapshots."""
 
+from leadflow.streaming.alerts import response_breaches, start_response_alerts, with_owner
 from leadflow.streaming.jobs import (
     funnel_reach_updates,
     monthly_lead_count_updates,
@@ -18,10 +19,13 @@ __all__ = [
     "monthly_lead_count_updates",
     "read_history_stream",
     "read_leads_stream",
+    "response_breaches",
     "run_until_caught_up",
     "stage_entries_by_day_updates",
     "start_funnel_reach",
     "start_lead_upserts",
     "start_monthly_lead_counts",
+    "start_response_alerts",
     "start_stage_entries_by_day",
+    "with_owner",
 ]

@@ -3,6 +3,7 @@
 All rows are made up for the tests.
 """
 
+import gzip
 import os
 
 import pytest
@@ -49,6 +50,39 @@ def test_quoted_fields_survive_and_surplus_fields_are_quarantined(spark, scratch
     assert list(map(tuple, rejected)) == [("L3", "surplus_field")]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_no_surplus_field_is_lost(spark, scratch, multi_line):
+    path = os.path.join(scratch, "leads.csv")
+    rows = [f"L1,Referral{LEAD_END}", f"L2,Referral{LEAD_END},,late note", f'L3,"a, ""b"", c"{LEAD_END}', f"L4,Referral{LEAD_END},", "L5,Referral,2024-01-01,,,,Yes"]
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(LEADS_HEADER + "\n".join(rows) + "\n")
+    result = load_raw_leads(spark, path, os.path.join(scratch, "out"), multi_line=multi_line)
+    assert sorted(r["lead_id"] for r in spark.read.parquet(result.accepted_path).collect()) == ["L1", "L3", "L5"]
+    rejected = spark.read.parquet(result.quarantine_path).select("lead_id", "reason", "whole_row").collect()
+    assert sorted(map(tuple, rejected)) == [("L2", "surplus_field", rows[1]), ("L4", "surplus_field", rows[3])]
+
+
+def test_jobs_do_not_grow_with_the_number_of_files(spark, scratch):
+    """Also covers a compressed file, a byte-order mark and columns in another order."""
+    jobs = []
+    for count in (3, 40):
+        folder = os.path.join(scratch, f"files-{count}")
+        os.mkdir(folder)
+        for k in range(count):
+            text = f"{LEADS_HEADER}L{k},Referral{LEAD_END}\n"
+            if k == 1:
+                text = f"\ufefflead_source,lead_id,date_created,converted\nReferral,L{k},2024-01-01,Yes\n"
+            opened = gzip.open(f"{folder}/{k}.csv.gz", "wt", encoding="utf-8") if k == 2 else open(f"{folder}/{k}.csv", "w", encoding="utf-8")
+            with opened as file:
+                file.write(text)
+        spark.sparkContext.setJobGroup(folder, "loading")
+        result = load_raw_leads(spark, folder, os.path.join(scratch, f"out-{count}"), "csv")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)))
+        assert sorted(r["lead_id"] for r in spark.read.parquet(result.accepted_path).collect()) == sorted(f"L{k}" for k in range(count))
+    spark.sparkContext._jsc.clearJobGroup()
+    assert jobs[1] <= jobs[0] + 1  # Spark lists very many paths in one more job
+
+
 def test_lead_facts_equal_cleaned_leads_without_a_median_job(spark, monkeypatch):
     raw = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "raw_leads.parquet"))
     whole = cleaning.clean_leads(raw)

@@ -58,6 +58,41 @@ def test_refresh_rerun_gives_same_manifest(spark, scratch):
     assert first == second and len(first) == 7
 
 
+@pytest.mark.parametrize("step", ["load_stage_history", "write_clean_leads", "data_quality_report", "export_dashboard_datasets", "_point_to"])
+def test_stopped_refresh_leaves_the_old_release_whole(spark, scratch, monkeypatch, step):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    history = spark.read.parquet(os.path.join(small, "stage_history.parquet"))
+    raw = spark.read.parquet(os.path.join(small, "raw_leads.parquet"))
+    old, new = ([os.path.join(scratch, f"{name}-{k}") for name in ("raw", "history")] for k in (1, 2))
+    for k, paths in enumerate((old, new)):
+        raw.where(f"lead_id < 'L00000{k + 1}'").write.parquet(paths[0])
+        history.where(f"lead_id < 'L00000{k + 1}'").write.parquet(paths[1])
+    out = os.path.join(scratch, "out")
+
+    def contents():
+        release = dashboard.current_release(spark, out)
+        folders = ["loaded/raw_leads", "clean/leads", *(f"dashboard/{name}" for name in dashboard.DATASETS)]
+        return {folder: spark_rows(spark.read.parquet(os.path.join(release, folder))) for folder in folders}
+
+    assert dashboard.current_release(spark, out) is None
+    dashboard.refresh_dashboard(spark, [old[0]], [old[1]], out)
+    before = contents()
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(dashboard, step, stop)
+        dashboard.refresh_dashboard(spark, [new[0]], [new[1]], out)
+    assert contents() == before
+    dashboard.refresh_dashboard(spark, [new[0]], [new[1]], out)
+    after = contents()
+    assert after != before
+    out = os.path.join(scratch, "uninterrupted")
+    dashboard.refresh_dashboard(spark, [new[0]], [new[1]], out)
+    assert contents() == after
+
+
 def test_sql_views_are_queryable(spark, tables):
     counts = {r.view_name: r.row_count for r in jobs.register_sql_views(spark, tables).collect()}
     assert set(counts) == set(dashboard.VIEW_NAMES)
