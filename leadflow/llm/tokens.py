@@ -13,9 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 
-MAX_WORDS = 1_500_000  # remembered per process by default, about 250 MB; half of them are words met lately
+MAX_WORDS = 2_000_000  # remembered per process by default, about 300 MB; half of them are words met lately
 MARK = "+"
-_NOT_SPACE = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
+_NOT_SPACE = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to tokenizers
 _RUN_OF_MARKS = re.compile(r"(?:[^\w\s]|_)[.,](?!\S)")
 
 
@@ -55,7 +55,7 @@ class Encoder:
         """The ids of one text; none for a null text."""
         if not text:
             return b""
-        if not self.by_word or _NOT_SPACE.search(text):
+        if not self.by_word or any(mark in text for mark in _NOT_SPACE):
             return self._whole([text])[0]
         if self.folds_case and text.isascii():
             text = text.lower()
@@ -64,13 +64,13 @@ class Encoder:
         words = text.split()
         found = list(map(self.words.get, words))
         if None in found:
-            missing = {w: self.older.get(w) for w, ids in zip(words, found, strict=True) if ids is None}
+            missing = {w: self.older.get(w) for w in set(words).difference(self.words)}
             new = [w for w, ids in missing.items() if ids is None]
             missing.update(zip(new, self._apart(new), strict=True))
-            found = [missing[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
-            if 2 * (len(self.words) + len(missing)) > self.max_words:
-                self.older, self.words = self.words, {}
             self.words.update(missing)
+            found = list(map(self.words.get, words))
+            if 2 * len(self.words) > self.max_words:
+                self.older, self.words = self.words, {}
         return b"".join(found)
 
 
