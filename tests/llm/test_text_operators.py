@@ -401,5 +401,10 @@ def test_whole_pipeline(spark, tmp_path, filled):
 
 def test_documents_without_an_id_are_spread_over_token_files(spark, tmp_path):
     docs = spark.range(4000).selectExpr("CASE WHEN id % 2 = 0 THEN id END AS doc_id", "concat('ba ko ', id) AS text")
-    files = token_archive.write_tokens(docs, str(tmp_path / "tokens"), corpus_pipeline.tokenizer_file()).collect()
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few documents into one file
+    spark.conf.set(merging, "false")
+    try:
+        files = token_archive.write_tokens(docs, str(tmp_path / "tokens"), corpus_pipeline.tokenizer_file()).collect()
+    finally:
+        spark.conf.unset(merging)
     assert sum(f["documents"] for f in files) == 4000 and max(f["documents"] for f in files) < 1500
