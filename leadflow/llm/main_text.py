@@ -1,17 +1,21 @@
 """Main text of web pages, by text-to-tag ratios.
 
 The standard library's parser streams a page's events. Every block element starts a new
-line, which has a length of text and a number of tags. Articles show as long runs of
-lines with much text per tag, menus as runs with little. The ratios are smoothed with
-a Gaussian and compared with a threshold; lines below it that are nearly all links are
-menus and left out. Elements that are never article text (menus, forms, adverts, reader
-comments and the like) are left out by their tag or by a whole class, id or role, but
-not if the article is inside them.
+line, which has a length of text outside links and a number of tags. Articles show as
+long runs of lines with much text per tag, menus as runs with little. The ratios are
+smoothed with a Gaussian and compared with a threshold; the elements that directly hold
+the lines above it are the page's content regions. Every block of a content region stays,
+lists of links too. Outside them, lines and elements made up of links are left out.
+
+Names decide only what the ratios can't tell, since adverts, notices and readers'
+comments are prose like the article: elements named as such by their tag, class, id or
+role are left out, but not if the article is inside them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,28 +28,35 @@ from leadflow.llm.batches import map_batches
 
 SMOOTH_LINES = 1.5  # standard deviation of the smoothing, in lines
 
-# Elements without readable text of an article.
-HIDDEN = frozenset("audio button canvas head iframe math noscript object script select style svg template textarea title video".split())
+LINKED_LINE = 0.8  # share of link text that makes a line one of a menu
+LINKED_REGION = 0.4  # the same for all text of an element outside the content regions
+
+# Elements without readable text of an article. They may stand within a sentence and don't end a line.
+HIDDEN = frozenset("annotation annotation-xml audio button canvas head iframe noscript object script select style svg template textarea title video".split())
 # Elements that stand beside an article, unless the article itself is inside.
 BESIDE = frozenset("aside dialog footer form menu nav".split())
 # Elements that can be hidden by what their attributes say.
 REGIONS = frozenset("article body div main section table td ul ol dl figure header p h1 h2 h3 h4 h5 h6 span blockquote".split())
-# Elements that begin a new line (as do all regions but span, and all hidden elements).
+# Elements that hold the blocks of an article.
+CONTAINERS = frozenset("article div main section td".split())
+# Elements that begin a new line (as do all regions but span).
 BREAKS = frozenset("address caption center dd details dt fieldset figcaption hr li pre summary tbody tfoot th thead tr".split()) | (REGIONS - {"span"})
 # Elements that end by themselves when the next one begins.
 CLOSES = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Whole class names, ids and roles. Those of the first kind are never a name for the page's layout.
+_OWNER = r"(?:(?!(?:has|hide|no|show|with|without)[_-])[a-z0-9]+[_-]+)*"  # as in "reader-comments", but not "no-comments"
 _PARTS = (
-    r"(?:[_-]*(?:area|banner|bar|block|box|buttons?|consent|container|form|icons?|inner|items?|label|links?|list|menu|notice|overlay|popup|posts?"
-    r"|section|signup|slot|title|unit|widget|wrap(?:per)?))?"
+    r"(?:[_-]*(?:area|banner|bar|block|body|bottom|box|buttons?|consent|container|content|feed|form|icons?|inner|items?|label|left|links?|list|menu|notice"
+    r"|overlay|popup|posts?|right|section|signup|slot|thread|title|top|unit|widget|wrap(?:per)?|\d+))*"
 )
 NOT_ARTICLE = re.compile(
-    rf"(?:breadcrumbs?|comments?|consent|cookies?|disqus(?:[_-]thread)?|newsletter|pagination|related|repl(?:y|ies)|subscribe){_PARTS}", re.IGNORECASE
+    rf"{_OWNER}(?:breadcrumbs?|comments?|disqus|newsletter|pagination){_PARTS}|(?:consent|cookies?|related|repl(?:y|ies)|subscribe){_PARTS}", re.IGNORECASE
 )
 MAYBE_LAYOUT = re.compile(
-    rf"(?:(?:bottom|global|left|main|page|primary|right|secondary|site|top)[_-])?(?:footer|menu|nav|navbar|navigation|side-?bar){_PARTS}"
-    rf"|(?:ads?|advert\w*|banner|popup|promo\w*|search|shar(?:e|ing)|social|sponsor\w*|widget){_PARTS}"
-    r"|complementary|contentinfo|masthead|modal|notices?|site-header|toolbar",
+    rf"(?:(?:bottom|global|left|main|page|primary|right|secondary|site|top)[_-])?(?:menu|nav|navbar|navigation){_PARTS}"
+    rf"|{_OWNER}(?:ads?|advert\w*|footer|notices?|promo\w*|side-?bar|sponsor\w*){_PARTS}"
+    rf"|(?:banner|popup|search|shar(?:e|ing)|social|widget){_PARTS}"
+    r"|(?:global|main|site|top)[_-]header|complementary|contentinfo|masthead|modal|toolbar",
     re.IGNORECASE,
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -67,6 +78,7 @@ class _Lines(HTMLParser):
         self.headings: set[int] = set()
         self.beside: dict[int, bool] = {}  # regions that may be hidden, and whether much text speaks against it
         self.articles: list[tuple[str, tuple[int, ...]]] = []  # (tag, enclosing regions)
+        self.containers: set[int] = set()
         self.hidden = 0
         self.count = self.tags = self.linked = self.in_link = 0
         self.text: list[str] = []
@@ -91,10 +103,10 @@ class _Lines(HTMLParser):
             if tag in BREAKS:
                 self.end_line()
             return
-        if tag != "span":
+        if tag != "span" and not hides:
             self.end_line()
-        if self.open and self.open[-1][0] in CLOSES and tag != "span":
-            self.leave(self.open[-1][0])
+            if self.open and self.open[-1][0] in CLOSES:
+                self.leave(self.open[-1][0])
         in_article = any(x[0] in ("article", "main") for x in self.open)
         self.count += 1
         if tag in BESIDE or (tag == "header" and not in_article):
@@ -110,6 +122,8 @@ class _Lines(HTMLParser):
                     self.beside[self.count] = not sure
         self.open.append((tag, self.count, hides))
         self.regions += (self.count,)
+        if tag in CONTAINERS:
+            self.containers.add(self.count)
         if tag in ("article", "main"):
             self.articles.append((tag, self.regions))
         elif tag == "h1":
@@ -118,7 +132,7 @@ class _Lines(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in ("svg", "math"):
+        if tag == "svg":
             self.handle_endtag(tag)
 
     def leave(self, tag: str) -> None:
@@ -134,7 +148,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag == "a":
             self.in_link = 0
-        elif tag in BREAKS or tag in HIDDEN or tag in BESIDE:
+        elif tag in BREAKS or tag in BESIDE:
             self.end_line()
         if tag in REGIONS or tag in HIDDEN or tag in BESIDE:
             self.leave(tag)
@@ -188,11 +202,28 @@ def main_text(html: str | None) -> str:
     lines = parser.shown()
     if not lines:
         return ""
-    sizes = np.array([len(x[0]) for x in lines], np.float64)
-    ratios = smoothed(sizes / np.maximum(1, [x[1] for x in lines]))
-    content = ratios >= min(ratios.std(), ratios.mean())
-    # Only menus go: a short lead, section or closing block belongs to the article wherever it stands.
-    kept = [text for (text, _, linked, _), is_content in zip(lines, content, strict=True) if is_content or linked <= 0.8 * len(text)]
+    plain = np.array([max(0, len(text) - linked) for text, _, linked, _ in lines], np.float64)
+    ratios = smoothed(plain / np.maximum(1, [x[1] for x in lines]))
+    dense = ratios >= min(ratios.std(), ratios.mean())
+
+    articles = {regions[-1] for _, regions in parser.articles}
+    holders = [next((k for k in reversed(regions) if k in parser.containers), 0) for *_, regions in lines]  # 0: the page itself
+    sizes, links = Counter(), Counter()
+    for (text, _, linked, _), holder in zip(lines, holders, strict=True):
+        sizes[holder] += len(text)
+        links[holder] += linked
+
+    content: set[int] = set()  # the content regions seen so far: a menu stands before the text, a list of sources after it
+    chosen = {k for k, x, is_dense in zip(holders, lines, dense, strict=True) if k and is_dense and x[2] <= LINKED_REGION * len(x[0])}
+    kept = []
+    for (text, _, linked, regions), holder, is_dense in zip(lines, holders, dense, strict=True):
+        is_menu = linked > LINKED_LINE * len(text)
+        if is_dense and not is_menu and holder in chosen:
+            content.add(holder)
+        if not articles.isdisjoint(regions) or not content.isdisjoint(regions):
+            kept.append(text)
+        elif not is_menu and (holder == 0 or holder in chosen or links[holder] <= LINKED_REGION * sizes[holder]):
+            kept.append(text)  # a short lead, section or closing block belongs to the article wherever it stands
     return "\n\n".join(kept)
 
 

@@ -187,6 +187,34 @@ def test_short_blocks_beside_a_long_one_stay(title, tag):
     assert main_text.main_text(f"<body><div>{page}</div></body>").split("\n\n") == want
 
 
+SENTENCES = "Some words of the article stand here, one after another. " * 5
+
+
+def test_lists_of_links_formulas_and_icons_within_an_article():
+    """Made-up pages: nothing that belongs to the article is lost or cut."""
+    sources = "".join(f'<li><a href="/{k}">Source {k}</a></li>' for k in range(5))
+    body = f"<p>{SENTENCES}</p><p>One <svg><path/></svg> sentence<script>x()</script> with <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p><ul>{sources}</ul>"
+    want = [SENTENCES.strip(), "One sentence with x=2.", *(f"Source {k}" for k in range(5))]
+    for tag, end in (("article", "article"), ("main", "main"), ('div class="c7"', "div")):
+        page = f'<body><div class="c1"><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul></div><{tag}>{body}</{end}></body>'
+        assert main_text.main_text(page).split("\n\n") == want
+
+
+def test_pages_whose_names_mean_nothing():
+    menu = "".join(f'<li><a href="/{k}">Topic {k}</a></li>' for k in range(8))
+    foot = '(c) Example <a href="/p">Privacy policy</a> <a href="/t">Terms of use</a>'
+    page = f'<body><div class="a1"><ul>{menu}</ul></div><div class="a2"><h1>Title</h1><p>{SENTENCES}</p><p>Short.</p></div><div class="a3">{foot}</div></body>'
+    assert main_text.main_text(page).split("\n\n") == ["Title", SENTENCES.strip(), "Short."]
+
+
+@pytest.mark.parametrize(
+    "name", "reader-comments comments-list sidebar-left left-sidebar site-notice sponsored-content google-ad ad-top main-header article-footer cookie-notice".split()
+)
+def test_prose_beside_the_article_goes_by_its_name(name):
+    page = f'<body><div class="{name}"><p>{SENTENCES}</p></div><div class="no-comments"><h1>Title</h1><p>{SENTENCES * 3}</p></div></body>'
+    assert main_text.main_text(page).split("\n\n") == ["Title", (SENTENCES * 3).strip()]
+
+
 def test_page_texts_keep_every_row(spark):
     rows = [(1, "u", "<p>a b"), (1, None, "<p>a b"), (None, "u", None), (2, "v", "<p>" + "long " * 100_000)]
     found = main_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
