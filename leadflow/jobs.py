@@ -22,17 +22,19 @@ from leadflow.operators import (
     efficiency,
     funnel,
     lifecycle,
+    losses,
     overview,
     propensity,
     reports,
     response,
     trends,
 )
-from leadflow.plans import dashboard, quality, stored_views
+from leadflow.plans import dashboard, deletions, quality, stage_profiles as profiles, stored_views
 from leadflow.session import work_dir
 from leadflow.sources import loaders, sinks
 from leadflow.sources.tables import (
     read_funnel_stages,
+    read_lead_losses,
     read_lead_owners,
     read_lead_sources,
     read_raw_leads,
@@ -411,6 +413,24 @@ def report_lead_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_lead_detail(_leads(spark, tables_dir), _history(spark, tables_dir))
 
 
+# Losses and workload ---------------------------------------------------------
+
+def loss_reasons_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost leads per source, furthest stage and reason."""
+    return losses.loss_reasons_by_stage(_lead_facts(spark, tables_dir), _history(spark, tables_dir), read_lead_losses(spark, tables_dir))
+
+
+def rep_workload_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and new leads of every sales rep at the end of every month."""
+    others = (read(spark, tables_dir) for read in (read_lead_losses, read_lead_owners, read_sales_reps))
+    return losses.rep_workload_by_month(_history(spark, tables_dir), *others)
+
+
+def monthly_conversion_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's conversion rate, and the rate that its mix of sources and response times would give."""
+    return trends.monthly_conversion_drivers(_leads(spark, tables_dir))
+
+
 # Approximate aggregates and the propensity model ----------------------------
 
 def approx_funnel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -502,6 +522,21 @@ def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_views.publish_report_views(spark, _leads(spark, tables_dir), _history(spark, tables_dir), REPORT_DATABASE, out)
 
 
+def purge_deleted_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history, owners and losses without leads deleted from the CRM; return what went."""
+    tables = {
+        "stage_history": _history(spark, tables_dir),
+        "lead_owners": read_lead_owners(spark, tables_dir),
+        "lead_losses": read_lead_losses(spark, tables_dir),
+    }
+    return deletions.purge_deleted_leads(spark, _raw(spark, tables_dir), tables, output_dir(spark, "purge_deleted_leads", tables_dir))
+
+
+def stage_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored stage profile of every lead up to date with new history rows, and return the profiles."""
+    return profiles.update_stage_profiles(spark, output_dir(spark, "stage_profiles", tables_dir), _history(spark, tables_dir))
+
+
 def upsert_lead_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the lead export into a fresh current-leads table in two batches (split by a
     hash of lead and export time, so both batches carry late and early snapshots) and

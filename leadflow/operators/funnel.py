@@ -4,7 +4,8 @@ The history is the largest table and one lead may hold a tenth of its rows, so
 every operator first reduces it with an aggregation whose partial step runs on
 each task before the shuffle: per (stage, lead) for distinct counts, or per lead
 for the stage profile below. Only those reduced rows are shuffled or joined to
-the leads, never raw history rows.
+the leads, never raw history rows. In place of the history, operators also take
+stored profiles (``leadflow.plans.stage_profiles``), which need no such reduction.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ def lead_stage_profile(history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     reached) and ``last_entry_<k>`` for each stage, ``max_stage_order``,
     ``stage_set`` (sorted distinct stage orders), ``history_rows``,
     ``first_entry_date`` and ``last_entry_date``. A single aggregation keyed by
-    lead; unused columns are pruned by the optimizer.
+    lead; unused columns are pruned by the optimizer. Profiles are returned as they are.
     """
+    if "stage_set" in history.columns:
+        return history
     so = F.col("stage_order")
     d = F.col("entry_date")
     aggs = []
@@ -66,6 +69,9 @@ def first_stage_entries(history: DataFrame) -> DataFrame:
 
 def stage_counts(history: DataFrame) -> DataFrame:
     """Distinct leads per stage_order present (two-phase distinct aggregation)."""
+    if "stage_set" in history.columns:  # stored profiles have one row per lead
+        reached = history.select("lead_id", F.explode("stage_set").alias("stage_order"))
+        return reached.groupBy("stage_order").agg(F.count("lead_id").alias("leads_reached"))
     return history.groupBy("stage_order").agg(F.count_distinct("lead_id").alias("leads_reached"))
 
 
@@ -374,6 +380,13 @@ SELECT lead_id, stage_order, {_q.stage_name('stage_order')} AS stage, min(entry_
        max(entry_date) AS last_entry_date, count(*) AS entries
 FROM stage_history GROUP BY lead_id, stage_order"""
 
+STAGE_PROFILES_SQL = f"""
+SELECT lead_id,
+       {', '.join(f"{f}(entry_date) FILTER (stage_order = {k}) AS {name}_entry_{k}" for k in range(1, 6) for f, name in (('min', 'first'), ('max', 'last')))},
+       max(stage_order) AS max_stage_order, list_sort(list(DISTINCT stage_order)) AS stage_set,
+       min(entry_date) AS first_entry_date, max(entry_date) AS last_entry_date, max(recorded_at) AS recorded_until
+FROM stage_history GROUP BY lead_id"""
+
 FUNNEL_REACH_SQL = f"""
 SELECT {_q.stage_name('stage_order')} AS stage, stage_order, leads_reached FROM {_REACH}"""
 

@@ -125,8 +125,51 @@ def quarterly_revenue_by_source(leads: DataFrame) -> DataFrame:
     return grouped.withColumn("revenue_share_pct", exact_ratio("revenue", quarter_total, 1, 100))
 
 
+def monthly_conversion_drivers(leads: DataFrame) -> DataFrame:
+    """Each creation month's conversion rate beside the rate that its mix of leads would give.
+
+    A segment is a source with a response band. The expected rate gives every lead of the
+    month its segment's rate over all months: expected minus company rate is what the mix
+    explains, own minus expected rate what it doesn't. Leads without a creation date are
+    left out. After one aggregation, all work is on one row per month and segment.
+    """
+    def rate(won, n):
+        return 100 * won / n
+
+    segment = Window.partitionBy("lead_source", "response_bucket")
+    groups = (
+        leads.where(F.col("date_created").isNotNull())
+        .groupBy(_year(), "month_num", "lead_source", "response_bucket")
+        .agg(_n().alias("n"), won_count().alias("won"))
+        .withColumn("usual", F.sum("won").over(segment) / F.sum("n").over(segment))
+    )
+    months = groups.groupBy("year", "month_num").agg(
+        F.sum("n").alias("leads"), F.sum("won").alias("won"), F.sum(F.col("n") * F.col("usual")).alias("expected")
+    )
+    everything = Window.partitionBy()  # one row per month
+    return months.select(
+        "year", "month_num", "leads",
+        rate(F.col("won"), F.col("leads")).alias("conversion_rate_pct"),
+        rate(F.col("expected"), F.col("leads")).alias("expected_rate_pct"),
+        rate(F.sum("won").over(everything), F.sum("leads").over(everything)).alias("company_rate_pct"),
+    )
+
+
 # Plain-SQL restatements (DuckDB dialect) ------------------------------------
 
+MONTHLY_CONVERSION_DRIVERS_SQL = _q.with_clean_leads(
+    """
+SELECT year, month_num, count(*) AS leads, 100 * avg(won) AS conversion_rate_pct, 100 * avg(usual) AS expected_rate_pct,
+       any_value(company) AS company_rate_pct
+FROM _rated GROUP BY year, month_num""",
+    f"""
+_rated AS (
+  SELECT {_q.YEAR} AS year, month_num, {_q.WON} AS won, avg({_q.WON}) OVER (PARTITION BY lead_source, response_bucket) AS usual,
+         100 * avg({_q.WON}) OVER () AS company
+  FROM clean_leads WHERE date_created IS NOT NULL
+)""",
+)
+
 MONTHLY_TREND_SQL = _q.with_clean_leads(f"""
 SELECT {_q.YEAR} AS year, month_num, month AS month_label, count(*) AS total_leads,
        {_q.WON_SUM} AS conversions, {_q.RATE} AS conversion_rate_pct, {_q.REV0} AS monthly_revenue,

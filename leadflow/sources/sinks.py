@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,15 +114,13 @@ BUCKETS = 64
 MAX_BROADCAST_BATCH_LEADS = 2_000_000
 
 
-def merge_rows(
-    spark: SparkSession, root: str, batch: DataFrame, key: str, order: str, latest: bool = True, buckets: int = BUCKETS
+def merge_groups(
+    spark: SparkSession, root: str, batch: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``root``, which has one row per ``key``; return the new version.
 
-    Of all rows with one key, that with the greatest ``order`` stays (the smallest if not
-    ``latest``). A stored row gives way only to one that is strictly better, so merging a
-    batch again, or merging batches in another order, gives the same table. Values are
-    copied unchanged.
+    ``combine`` makes one row per key, with the columns of ``batch``, from rows of the batch
+    (``_stored`` is 0) and of the table (``_stored`` is 1).
 
     Only buckets that hold a key of the batch are written. ``buckets`` counts when the
     table is new; choose it so that a bucket is a few files. When the batch has at most
@@ -135,11 +134,6 @@ def merge_rows(
         buckets = int(next(iter(folders.values())).rpartition("-of-")[2])
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
-    def best(rows: DataFrame) -> DataFrame:
-        # Between equals, the stored row stays.
-        pick, stored = (F.max_by, F.col("_stored")) if latest else (F.min_by, -F.col("_stored"))
-        return rows.groupBy(key).agg(pick(F.struct(*cols), F.struct(order, stored)).alias("_row")).select("_row.*")
-
     incoming = batch.withColumn("_stored", F.lit(0))
     touched = {r[0] for r in batch.select(bucket).distinct().collect()}
     if versions and not touched:
@@ -152,7 +146,7 @@ def merge_rows(
     else:
         old = {b: folder for b, folder in folders.items() if b in touched}
     if not old:
-        merged = best(incoming)
+        merged = combine(incoming)
     else:
         stored = _read_buckets(spark, root, old).select(*cols).withColumn("_stored", F.lit(1))
         keys = batch.select(F.col(key).alias("_key")).distinct()
@@ -160,9 +154,9 @@ def merge_rows(
         if keys.limit(MAX_BROADCAST_BATCH_LEADS + 1).count() <= MAX_BROADCAST_BATCH_LEADS:
             keys = F.broadcast(keys)
             others = stored.join(keys, same, "left_anti").select(*cols)
-            merged = others.unionByName(best(stored.join(keys, same, "left_semi").unionByName(incoming)))
+            merged = others.unionByName(combine(stored.join(keys, same, "left_semi").unionByName(incoming)))
         else:
-            merged = best(stored.unionByName(incoming))
+            merged = combine(stored.unionByName(incoming))
     version = (versions[-1] + 1) if versions else 1
     target = version_path(root, version)
     if not touched:  # an empty first batch is stored as it is, for its columns
@@ -175,6 +169,25 @@ def merge_rows(
     return _read_buckets(spark, root, folders)
 
 
+def merge_rows(
+    spark: SparkSession, root: str, batch: DataFrame, key: str, order: str, latest: bool = True, buckets: int = BUCKETS
+) -> DataFrame:
+    """Merge ``batch`` into the table at ``root``, which has one row per ``key``; return the new version.
+
+    Of all rows with one key, that with the greatest ``order`` stays (the smallest if not
+    ``latest``). A stored row gives way only to one that is strictly better, so merging a
+    batch again, or merging batches in another order, gives the same table. Values are
+    copied unchanged. See ``merge_groups`` for what is written.
+    """
+
+    def best(rows: DataFrame) -> DataFrame:
+        # Between equals, the stored row stays.
+        pick, stored = (F.max_by, F.col("_stored")) if latest else (F.min_by, -F.col("_stored"))
+        return rows.groupBy(key).agg(pick(F.struct(*batch.columns), F.struct(order, stored)).alias("_row")).select("_row.*")
+
+    return merge_groups(spark, root, batch, key, best, buckets)
+
+
 def merge_lead_snapshots(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge raw lead snapshots into the current-leads table at ``root``; return the new version.
 

@@ -34,6 +34,11 @@ def read_lead_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "lead_owners")
 
 
+def read_lead_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per time a lead was marked lost, with the reason."""
+    return _read(spark, tables_dir, "lead_losses")
+
+
 def read_sales_reps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "sales_reps")
 

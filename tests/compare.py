@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("raw_leads", "stage_history", "lead_sources", "funnel_stages", "response_buckets", "lead_owners", "sales_reps")
+TABLES = ("raw_leads", "stage_history", "lead_sources", "funnel_stages", "response_buckets", "lead_owners", "lead_losses", "sales_reps")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from leadflow import jobs
-from leadflow.operators import audits, cleaning, closing, efficiency, funnel, lifecycle, overview, reports, response, trends
+from leadflow.operators import audits, cleaning, closing, efficiency, funnel, lifecycle, losses, overview, reports, response, trends
+from leadflow.plans import deletions
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -74,6 +75,11 @@ RESTATED = {
     "stage_standing_by_month": lifecycle.STAGE_STANDING_BY_MONTH_SQL,
     "lead_owner_response_ranking": lifecycle.LEAD_OWNER_RESPONSE_RANKING_SQL,
     "clean_leads_audit": audits.CLEAN_LEADS_AUDIT_SQL,
+    "loss_reasons_by_stage": losses.LOSS_REASONS_BY_STAGE_SQL,
+    "rep_workload_by_month": losses.REP_WORKLOAD_BY_MONTH_SQL,
+    "monthly_conversion_drivers": trends.MONTHLY_CONVERSION_DRIVERS_SQL,
+    "purge_deleted_leads": deletions.PURGE_DELETED_LEADS_SQL,
+    "stage_profiles": funnel.STAGE_PROFILES_SQL,
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; sf0.01 is the regular set.
