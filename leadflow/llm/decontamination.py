@@ -11,6 +11,8 @@ A window without any shingle of an item has similarity 0 to it, so only windows
 line up with a shared shingle are fingerprinted. Everything is built from SQL
 functions: documents are scanned once, and only windows leave that scan, each distinct
 one being compared once however many documents hold it.
+
+Items of fewer than five words have no shingles. They are found as whole sequences of words.
 """
 
 from __future__ import annotations
@@ -38,10 +40,13 @@ def _once(value: str, body: str) -> Column:
     return F.expr(f"transform(array({value}), w -> {body})[0]")
 
 
+def _words(text_col: str) -> str:
+    return f"array_remove(split(lower(coalesce({text_col}, '')), '[^\\\\p{{L}}\\\\p{{N}}_]+'), '')"
+
+
 def _shingled(rows: DataFrame, text_col: str) -> DataFrame:
     """Replace the text by the array ``shingles``, in text order; it is empty below five words."""
-    words = f"array_remove(split(lower(coalesce({text_col}, '')), '[^\\\\p{{L}}\\\\p{{N}}_]+'), '')"
-    return rows.withColumn("shingles", _once(words, f"IF(size(w) < {SHINGLE_WORDS}, array(), {_SHINGLES})")).drop(text_col)
+    return rows.withColumn("shingles", _once(_words(text_col), f"IF(size(w) < {SHINGLE_WORDS}, array(), {_SHINGLES})")).drop(text_col)
 
 
 def _fingerprinted(sets: DataFrame) -> DataFrame:
@@ -58,6 +63,47 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, s: total + s.bitwiseAND(255))
 
 
+def _windows_near_shingles(given: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Item-sized windows of the documents' ``shingles`` that line up with a shared shingle.
+
+    With few benchmark shingles, they are looked up while a document is read. With many, only
+    a shingle's place is shuffled to find them; the documents' arrays are then joined to the
+    distinct windows and cut at once, so an array is shuffled once and not for each shingle.
+    """
+    def begin(pos):
+        return F.greatest(F.col(pos) - F.col("place.at"), F.lit(0)).alias("first_word")
+
+    if anchors.count() <= MAX_BROADCAST_SHINGLES:
+        shared = (
+            given.select("doc_id", "shingles", F.posexplode_outer("shingles").alias("pos", "shingle"))
+            .join(F.broadcast(anchors), "shingle")
+            .select("doc_id", "shingles", "pos", F.explode("places").alias("place"))
+        )
+        spots = shared.select("doc_id", "shingles", begin("pos"), F.col("place.n").alias("n"))
+    else:
+        given = given.withColumn("copy", F.xxhash64("shingles"))
+        shared = given.select("doc_id", "copy", F.posexplode("shingles").alias("pos", "shingle")).join(anchors.hint("merge"), "shingle")
+        shared = shared.select("doc_id", "copy", "pos", F.explode("places").alias("place"))
+        wanted = shared.select(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy"), begin("pos"), F.col("place.n").alias("n")).distinct()
+        spots = given.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("copy") == F.col("_copy")))
+    return spots.select("doc_id", "first_word", "n", F.array_distinct(F.slice("shingles", F.col("first_word") + 1, F.col("n"))).alias("shingles"))
+
+
+def _short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold all words of a shorter benchmark item in a row."""
+    items = benchmark.withColumn("w", F.expr(_words("item_text"))).where(f"size(w) BETWEEN 1 AND {SHINGLE_WORDS - 1}")
+    items = items.select("item_id", F.size("w").alias("n"), F.array_join("w", " ").alias("phrase")).distinct().checkpoint()
+    lengths = sorted(r["n"] for r in items.select("n").distinct().collect())  # at most four
+    if items.count() <= MAX_BROADCAST_SHINGLES:
+        items = F.broadcast(items)
+    found = docs.select("doc_id", F.lit(None).cast("int").alias("pos"), F.lit("").alias("phrase")).limit(0)
+    for n in lengths:
+        phrases = f"IF(size(w) < {n}, array(), transform(sequence(1, greatest(1, size(w) - {n - 1})), i -> array_join(slice(w, i, {n}), ' ')))"
+        found = found.unionByName(docs.select("doc_id", F.posexplode(_once(_words("text"), phrases)).alias("pos", "phrase")))
+    first = F.min("pos").alias("first_word")
+    return found.join(items, "phrase").groupBy("doc_id", "item_id").agg(first).select("doc_id", "item_id", F.lit(1.0).alias("similarity"), "first_word")
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -66,32 +112,26 @@ def benchmark_leaks(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
+    short_items: bool = True,
 ) -> DataFrame:
     """The documents that hold a passage like a benchmark item, one row per document and item.
 
     Columns: ``doc_id``, ``item_id``, ``similarity`` (of the most similar window) and
     ``first_word`` (where that window begins, from 0). Case and punctuation are ignored.
-    Null texts and texts of fewer than five words match nothing, and neither do such
-    items. Documents with a null id are reported with a null id; rows that repeat an id
+    Items of fewer than five words match where all their words stand in a row; a common
+    phrase may be no leak, so ``short_items`` can leave them out. Null texts, and texts or
+    items without a word, match nothing. Documents with a null id are reported with a null id; rows that repeat an id
     are reported once. Without documents or items there are no rows.
     """
     checkpoint_root(docs.sparkSession)
-    items = _shingled(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")), "item_text")
+    asked = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
+    items = _shingled(asked, "item_text")
     items = items.withColumn("n", F.size("shingles")).where("n > 0").checkpoint()
     anchors = items.select("n", F.posexplode("shingles").alias("at", "shingle")).groupBy("shingle").agg(F.collect_set(F.struct("n", "at")).alias("places")).checkpoint()
-    if anchors.count() <= MAX_BROADCAST_SHINGLES:
-        anchors = F.broadcast(anchors)
-
-    given = _shingled(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "text")
-    shared = (
-        given.select("doc_id", "shingles", F.posexplode_outer("shingles").alias("pos", "shingle"))
-        .join(anchors, "shingle")
-        .select("doc_id", "shingles", "pos", F.explode("places").alias("place"))
-    )
-    first = F.greatest(F.col("pos") - F.col("place.at"), F.lit(0))
-    # Shingles of one passage line up at the same window; it is kept where its first shared shingle is seen.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # Shingles of one passage line up at the same window; it is kept once.
     windows = (
-        shared.select("doc_id", first.alias("first_word"), F.col("place.n").alias("n"), F.array_distinct(F.slice("shingles", first + 1, F.col("place.n"))).alias("shingles"))
+        _windows_near_shingles(_shingled(texts, "text"), anchors)
         .withColumn("content", F.xxhash64("shingles"))
         .dropDuplicates(["doc_id", "first_word", "n", "content"])
         .checkpoint()
@@ -115,10 +155,11 @@ def benchmark_leaks(
         .where(F.col("similarity") >= threshold)
     )
     best = F.max(F.struct("similarity", -F.col("first_word"))).alias("best")
-    return (
+    leaks = (
         windows.select("doc_id", "first_word", "n", "content")
         .join(similar, ["n", "content"])
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("first_word"))
     )
+    return leaks.unionByName(_short_leaks(texts, asked)) if short_items else leaks

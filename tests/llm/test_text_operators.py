@@ -221,6 +221,43 @@ def test_page_texts_keep_every_row(spark):
     assert sorted((r.page_id or 0, r.n_chars, len(r.text)) for r in found) == [(0, 0, 0), (1, 3, 3), (1, 3, 3), (2, 499_999, 499_999)]
 
 
+def shingle_weights(words):
+    return {s: min(len(s), 255) for s in (" ".join(words[k : k + 5]) for k in range(len(words) - 4))}
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_leaks_match_brute_force_over_every_window(spark, monkeypatch, few):
+    """Made-up passages with more and more words changed, with the benchmark's shingles broadcast and joined."""
+    if not few:
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", 0)
+    rng = random.Random(6)
+    items = {k: words(rng, rng.choice([20, 35, 60])) for k in range(12)} | {50: words(rng, 3)}
+    texts = {}
+    for k in range(60):
+        passage = list(items[k % 12])
+        for at in rng.sample(range(len(passage)), k // 15):
+            passage[at] = "changed"
+        texts[k] = [*words(rng, rng.randint(0, 30)), *passage, *words(rng, 10)]
+    texts |= {70: [*words(rng, 9), *items[50], "end"], 71: items[50][:2]}
+
+    def similarity(item, text):
+        if len(item) < 5:
+            return float(any(text[k : k + len(item)] == item for k in range(len(text))))
+        a, best = shingle_weights(item), 0
+        for k in range(len(text) - 4):
+            b = shingle_weights(text[k : k + len(item) + 4])
+            b = dict(list(b.items())[: len(item) - 4])
+            best = max(best, sum(a[s] for s in a.keys() & b.keys()) / sum((a | b).values()))
+        return best
+
+    want = {(d, i) for d, text in texts.items() for i, item in items.items() if similarity(item, text) >= 0.8}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()] + [(None, " ".join(items[0]))] * 2, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()]
+    assert set(found) == want | {(None, 0)} and len(found) == len(want) + 1 and 15 < len(want) < 60 and (70, 50) in want
+    assert {i for _, i in found} - {50} == {r.item_id for r in decontamination.benchmark_leaks(docs, benchmark, short_items=False).collect()}
+
+
 def test_leaks_are_found_within_the_threshold_only(spark, empty):
     rng = random.Random(4)
     items = [words(rng, n) for n in (15, 30, 50, 50, 3)]
