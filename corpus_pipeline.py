@@ -75,7 +75,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     rows, key = with_row_key(docs)
-    leaks = decontamination.benchmark_leaks(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col=key)
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    # A phrase of less than five words is too common to show that a document holds the benchmark.
+    leaks = decontamination.benchmark_leaks(rows, benchmark, id_col=key, short_items=False)
     return without(rows, leaks.select("doc_id"), id_col=key).drop(key)
 
 
