@@ -431,6 +431,11 @@ def monthly_conversion_drivers(spark: SparkSession, tables_dir: str) -> DataFram
     return trends.monthly_conversion_drivers(_leads(spark, tables_dir))
 
 
+def monthly_trend_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each creation month's figures as reported at every later month end, and how revenue changed."""
+    return trends.monthly_trend_revisions(_raw(spark, tables_dir))
+
+
 # Approximate aggregates and the propensity model ----------------------------
 
 def approx_funnel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,8 +155,73 @@ def monthly_conversion_drivers(leads: DataFrame) -> DataFrame:
     )
 
 
+def monthly_trend_revisions(raw: DataFrame) -> DataFrame:
+    """Each creation month's leads, conversions and revenue as reported at every later month end.
+
+    A report knows each lead's latest snapshot by then. Snapshots are first reduced to one
+    per lead and export month; each adds to its creation month's figures and takes them
+    back when a newer one replaces it, so leads are never multiplied by reports.
+    """
+    measures = ("leads", "won", "revenue")
+    exported = F.trunc(F.col("exported_at").cast("date"), "month")
+    known = (
+        raw.where("exported_at IS NOT NULL")
+        .groupBy("lead_id", exported.alias("at"))
+        .agg(F.max_by(F.struct("date_created", "converted", "deal_value"), "exported_at").alias("s"))
+        .withColumn("until", F.lead("at").over(Window.partitionBy("lead_id").orderBy("at")))
+        .where("s.date_created IS NOT NULL")
+    )
+    won = F.coalesce(F.col("s.converted") == "Yes", F.lit(False)).cast("int")
+    value = F.when(F.col("s.deal_value") > 0, F.col("s.deal_value")).otherwise(0).cast("decimal(12,0)")
+    sides = [F.struct(F.col(at).alias("at"), F.lit(sign).alias("sign")) for at, sign in (("at", 1), ("until", -1))]
+    changes = (
+        known.select(F.trunc("s.date_created", "month").alias("month"), won.alias("won"), value.alias("revenue"), F.explode(F.array(*sides)).alias("c"))
+        .where("c.at IS NOT NULL")
+        .groupBy("month", "c.at")
+        .agg(F.sum("c.sign").alias("leads"), *[F.sum(F.when(F.col("c.sign") > 0, F.col(m)).otherwise(-F.col(m))).alias(m) for m in measures[1:]])
+    )
+    in_time = Window.partitionBy("month").orderBy("at")
+    last = raw.agg(F.trunc(F.max("exported_at").cast("date"), "month").alias("last"))  # one row
+    figures = changes.select("month", "at", F.lead("at").over(in_time).alias("until"), *[F.sum(m).over(in_time).alias(m) for m in measures]).where("leads > 0")
+    reports = figures.join(F.broadcast(last)).withColumn(
+        "report", F.explode(F.expr("sequence(at, coalesce(add_months(until, -1), last), INTERVAL 1 MONTH)"))
+    )
+    by_report = Window.partitionBy("month").orderBy("report")
+    follows = F.lag("report").over(by_report) == F.add_months("report", -1)
+    return reports.select(
+        F.last_day("report").alias("report_date"),
+        F.year("month").alias("year"),
+        F.month("month").cast("tinyint").alias("month_num"),
+        F.col("leads").alias("total_leads"),
+        F.col("won").alias("conversions"),
+        exact_ratio("won", "leads", 1, 100).alias("conversion_rate_pct"),
+        F.col("revenue").cast("decimal(22,0)").alias("monthly_revenue"),
+        F.when(follows, F.col("revenue") - F.lag("revenue").over(by_report)).cast("decimal(22,0)").alias("revenue_change"),
+    )
+
+
 # Plain-SQL restatements (DuckDB dialect) ------------------------------------
 
+MONTHLY_TREND_REVISIONS_SQL = f"""
+WITH reports AS (
+  SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(exported_at)), date_trunc('month', max(exported_at)),
+                                              INTERVAL 1 MONTH)) AS DATE)) AS report_date
+  FROM raw_leads
+),
+known AS (
+  SELECT * FROM reports JOIN raw_leads ON CAST(exported_at AS DATE) <= report_date
+  QUALIFY row_number() OVER (PARTITION BY report_date, lead_id ORDER BY exported_at DESC) = 1
+),
+figures AS (
+  SELECT report_date, {_q.YEAR} AS year, CAST(month(date_created) AS TINYINT) AS month_num, count(*) AS total_leads,
+         {_q.WON_SUM} AS conversions, {_q.RATE} AS conversion_rate_pct,
+         CAST(sum(CASE WHEN deal_value > 0 THEN deal_value ELSE 0 END) AS DECIMAL(22,0)) AS monthly_revenue
+  FROM known WHERE date_created IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT f.*, f.monthly_revenue - p.monthly_revenue AS revenue_change
+FROM figures f LEFT JOIN figures p
+  ON p.year = f.year AND p.month_num = f.month_num AND p.report_date = last_day(CAST(f.report_date - INTERVAL 1 MONTH AS DATE))"""
+
 MONTHLY_CONVERSION_DRIVERS_SQL = _q.with_clean_leads(
     """
 SELECT year, month_num, count(*) AS leads, 100 * avg(won) AS conversion_rate_pct, 100 * avg(usual) AS expected_rate_pct,

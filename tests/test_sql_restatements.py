@@ -78,6 +78,7 @@ RESTATED = {
     "loss_reasons_by_stage": losses.LOSS_REASONS_BY_STAGE_SQL,
     "rep_workload_by_month": losses.REP_WORKLOAD_BY_MONTH_SQL,
     "monthly_conversion_drivers": trends.MONTHLY_CONVERSION_DRIVERS_SQL,
+    "monthly_trend_revisions": trends.MONTHLY_TREND_REVISIONS_SQL,
     "purge_deleted_leads": deletions.PURGE_DELETED_LEADS_SQL,
     "stage_profiles": funnel.STAGE_PROFILES_SQL,
 }
