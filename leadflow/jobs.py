@@ -306,6 +306,11 @@ def closing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closing.closing_forecast(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
 
 
+def closing_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per past month end and source: closings that the forecast would have promised within 90 days, and those that followed."""
+    return closing.closing_forecast_backtest(_lead_facts(spark, tables_dir), _history(spark, tables_dir))
+
+
 def stage_standing_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where all leads stood in the funnel at the end of every month."""
     return lifecycle.stage_standing_by_month(_history(spark, tables_dir))

@@ -73,15 +73,44 @@ def test_open_leads_count_as_at_risk_until_the_last_entry(spark):
     assert (found.open_leads, found.expected_closings, found.expected_revenue) == (2, pytest.approx(0.5), pytest.approx(50))
 
 
+def test_backtest_knows_only_what_was_entered_by_each_month_end(spark):
+    day = D(2024, 1, 1)
+    leads = leads_df(spark, *((i, None if i == "E" else "s", day, "No", None, None) for i in "ABCDE"))
+    rows = entries(
+        ("A", 1, day), ("A", 5, D(2024, 1, 11)),  # closed by the end of January
+        ("B", 1, day), ("B", 5, D(2024, 4, 30)), ("B", 5, D(2024, 4, 30)),  # closes 90 days after it
+        ("C", 1, D(2024, 1, 31)), ("C", 5, D(2024, 5, 1)),  # a day too late
+        ("D", 1, D(2024, 2, 1)), ("E", 1, day), ("X", 2, D(2024, 5, 29)),
+    )
+    found = closing.closing_forecast_backtest(leads, history_df(spark, rows)).orderBy("as_of", "lead_source").collect()
+    assert [(r.as_of, r.lead_source, r.open_leads, r.actual_closings) for r in found] == [
+        (D(2024, 1, 31), None, 1, 0), (D(2024, 1, 31), "s", 2, 1), (D(2024, 2, 29), None, 1, 0), (D(2024, 2, 29), "s", 3, 2),
+    ]
+    # January: of the two leads that waited 10 days, A closed. B is past that day, C has half a chance.
+    assert [r.expected_closings for r in found] == pytest.approx([0, 0.5, 0, 0])
+    assert closing.closing_forecast_backtest(leads, history_df(spark, [])).count() == 0
+
+
+def test_backtest_repeats_the_forecast_of_the_day(spark, tables_small):
+    leads, history = jobs.cleaned_leads(spark, tables_small), spark.read.parquet(f"{tables_small}/stage_history.parquet")
+    tried = closing.closing_forecast_backtest(leads, history)
+    day = tried.agg({"as_of": "max"}).first()[0]
+    found = {r.lead_source: (r.open_leads, r.expected_closings) for r in tried.where(tried.as_of == day).collect()}
+    want = {r.lead_source: (r.open_leads, r.expected_closings) for r in closing.closing_forecast(leads, history, as_of=day).collect()}
+    assert found.keys() == want.keys() and all(found[s] == pytest.approx(want[s], rel=1e-9) for s in want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_forecast_matches_sql(spark, folder):
+@pytest.mark.parametrize("name, keys", [("closing_forecast", 1), ("closing_forecast_backtest", 2)])
+def test_forecasts_match_sql(spark, name, keys, folder):
     tables_dir = os.path.join(data_root(), folder)
-    want = duck(tables_dir).execute(closing.CLOSING_FORECAST_SQL).fetchall()
-    found = {r[0]: tuple(r[1:]) for r in jobs.closing_forecast(spark, tables_dir).collect()}
+    want = duck(tables_dir).execute(getattr(closing, f"{name.upper()}_SQL")).fetchall()
+    found = {r[:keys]: tuple(r[keys:]) for r in getattr(jobs, name)(spark, tables_dir).collect()}
     assert len(found) == len(want) > 0
-    for source, *values in want:
-        assert [v is None for v in found[source]] == [v is None for v in values]
-        assert [v or 0 for v in found[source]] == pytest.approx([v or 0 for v in values], rel=1e-9)
+    for row in want:
+        got, values = found[row[:keys]], row[keys:]
+        assert [v is None for v in got] == [v is None for v in values]
+        assert [v or 0 for v in got] == pytest.approx([v or 0 for v in values], rel=1e-9, abs=1e-9)
 
 
 def test_audit_of_no_leads_lists_every_column(spark):
