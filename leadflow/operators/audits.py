@@ -6,7 +6,7 @@ each returns its finding rows so that a report can count them and keep them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.labels import funnel_position
@@ -33,9 +33,13 @@ def duplicate_leads(raw: DataFrame) -> DataFrame:
     return raw.groupBy("lead_id").agg(_n().alias("duplicates")).where(F.col("duplicates") > 1)
 
 
+def _null_counts(cols=RAW_COLUMNS) -> list[Column]:
+    return [F.sum(F.col(c).isNull().cast("long")).alias(f"null_{c}") for c in cols]
+
+
 def null_audit(raw: DataFrame, cols=RAW_COLUMNS) -> DataFrame:
     """One row: the NULL count of every column (NULLs on empty input)."""
-    return raw.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(f"null_{c}") for c in cols])
+    return raw.agg(*_null_counts(cols))
 
 
 def category_values(raw: DataFrame, cols=("lead_source", "sales_stage", "converted")) -> DataFrame:
@@ -126,63 +130,93 @@ def stage_date_violations(history: DataFrame, strict: bool = False, stages=FUNNE
     )
 
 
-def constraint_violations(raw: DataFrame, history: DataFrame) -> DataFrame:
-    """Breaches of the declared column, domain and key rules, one row per (table, rule)."""
+def _count_if(p: Column) -> Column:
+    return F.coalesce(F.sum(F.when(p, 1).otherwise(0).cast("long")), F.lit(0).cast("long"))
+
+
+def _lead_rules() -> dict[str, Column]:
+    """Breaches of each rule that a single lead row can break."""
     lid, src, stg, conv = F.col("lead_id"), F.col("lead_source"), F.col("sales_stage"), F.col("converted")
+    broken = {
+        "lead_id_not_null": lid.isNull(),
+        "lead_id_max_10": F.char_length(lid) > MAX_LEAD_ID,
+        "lead_source_not_null": src.isNull(),
+        "lead_source_max_50": F.char_length(src) > MAX_LEAD_SOURCE,
+        "date_created_not_null": F.col("date_created").isNull(),
+        "sales_stage_not_null": stg.isNull(),
+        "sales_stage_max_30": F.char_length(stg) > MAX_STAGE,
+        "converted_not_null": conv.isNull(),
+        "converted_enum": conv.isNotNull() & ~conv.isin(*CONVERTED_VALUES),
+    }
+    return {rule: _count_if(p).alias(rule) for rule, p in broken.items()}
+
+
+def _history_rules() -> dict[str, Column]:
+    """Breaches of each rule that a single history row can break."""
+    lid, stage, order = F.col("lead_id"), F.col("stage"), F.col("stage_order")
+    broken = {
+        "lead_id_not_null": lid.isNull(),
+        "lead_id_max_10": F.char_length(lid) > MAX_LEAD_ID,
+        "stage_not_null": stage.isNull(),
+        "stage_max_30": F.char_length(stage) > MAX_STAGE,
+        "stage_order_not_null": order.isNull(),
+        "stage_order_range": (order < 1) | (order > len(FUNNEL_STAGES)),
+        "entry_date_not_null": F.col("entry_date").isNull(),
+    }
+    return {rule: _count_if(p).alias(rule) for rule, p in broken.items()}
+
+
+def lead_row_counts(raw: DataFrame) -> DataFrame:
+    """One row with the NULL counts of ``null_audit`` and the breaches of every rule on single leads.
+
+    A report that needs both reads the leads once. It is an ordinary aggregation, since
+    metrics observed beside another job count the rows of repeated tasks twice.
+    """
+    return raw.agg(*_null_counts(), *_lead_rules().values())
 
-    def count_if(p):
-        return F.coalesce(F.sum(F.when(p, 1).otherwise(0).cast("long")), F.lit(0).cast("long"))
-
-    lead_rules = raw.agg(
-        count_if(lid.isNull()).alias("lead_id_not_null"),
-        count_if(F.char_length(lid) > MAX_LEAD_ID).alias("lead_id_max_10"),
-        count_if(src.isNull()).alias("lead_source_not_null"),
-        count_if(F.char_length(src) > MAX_LEAD_SOURCE).alias("lead_source_max_50"),
-        count_if(F.col("date_created").isNull()).alias("date_created_not_null"),
-        count_if(stg.isNull()).alias("sales_stage_not_null"),
-        count_if(F.char_length(stg) > MAX_STAGE).alias("sales_stage_max_30"),
-        count_if(conv.isNull()).alias("converted_not_null"),
-        count_if(conv.isNotNull() & ~conv.isin(*CONVERTED_VALUES)).alias("converted_enum"),
-    )
-    hid, hlid, hst, hso = F.col("history_id"), F.col("lead_id"), F.col("stage"), F.col("stage_order")
-    history_rules = history.agg(
-        count_if(hlid.isNull()).alias("lead_id_not_null"),
-        count_if(F.char_length(hlid) > MAX_LEAD_ID).alias("lead_id_max_10"),
-        count_if(hst.isNull()).alias("stage_not_null"),
-        count_if(F.char_length(hst) > MAX_STAGE).alias("stage_max_30"),
-        count_if(hso.isNull()).alias("stage_order_not_null"),
-        count_if((hso < 1) | (hso > len(FUNNEL_STAGES))).alias("stage_order_range"),
-        count_if(F.col("entry_date").isNull()).alias("entry_date_not_null"),
-    )
+
+def constraint_violations(
+    raw: DataFrame,
+    history: DataFrame,
+    lead_counts: DataFrame | None = None,
+    duplicates: DataFrame | None = None,
+    orphans: DataFrame | None = None,
+) -> DataFrame:
+    """Breaches of the declared column, domain and key rules, one row per (table, rule).
+
+    Stored results of ``lead_row_counts``, ``duplicate_leads`` and ``orphan_history`` for the
+    same tables can be given; the leads are then not read again.
+    """
+    hid = F.col("history_id")
+    lead_rules, history_rules = _lead_rules(), _history_rules()
+    if lead_counts is None:
+        lead_counts = raw.agg(*lead_rules.values())
     # Repeated keys are counted apart, so that only the keys are shuffled for it.
-    lead_keys = raw.agg((F.count(lid) - F.count_distinct(lid)).alias("lead_id_unique"))
+    if duplicates is None:
+        lead_keys = raw.agg((F.count("lead_id") - F.count_distinct("lead_id")).alias("lead_id_unique"))
+    else:
+        surplus = F.when(F.col("lead_id").isNotNull(), F.col("duplicates") - 1)
+        lead_keys = duplicates.agg(F.coalesce(F.sum(surplus), F.lit(0)).alias("lead_id_unique"))
     history_keys = history.agg((F.count(hid) - F.count_distinct(hid)).alias("history_id_unique"))
-    # Rows per history lead first, so a lead with a huge history is one row in the anti join.
-    per_lead = history.where(hlid.isNotNull()).groupBy("lead_id").agg(_n().alias("_rows"))
-    fk = per_lead.join(_lead_ids(raw), "lead_id", "left_anti").agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("lead_id_foreign_key")
-    )
-
-    def long_form(df: DataFrame, table: str, order: list[str]) -> DataFrame:
-        return df.unpivot([], order, "rule", "violations").select(
+    if orphans is None:
+        # Rows per history lead first, so a lead with a huge history is one row in the anti join.
+        per_lead = history.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(_n().alias("_rows"))
+        unmatched = F.coalesce(F.sum("_rows"), F.lit(0)).cast("long")
+        foreign_keys = per_lead.join(_lead_ids(raw), "lead_id", "left_anti").agg(unmatched.alias("lead_id_foreign_key"))
+    else:
+        foreign_keys = orphans.agg(F.count("lead_id").alias("lead_id_foreign_key"))
+
+    def long_form(df: DataFrame, table: str, rules: list[str]) -> DataFrame:
+        return df.select(*rules).unpivot([], rules, "rule", "violations").select(
             F.lit(table).alias("table_name"), "rule", F.col("violations").cast("long")
         )
 
-    lead_order = [
-        "lead_id_not_null", "lead_id_max_10", "lead_source_not_null",
-        "lead_source_max_50", "date_created_not_null", "sales_stage_not_null",
-        "sales_stage_max_30", "converted_not_null", "converted_enum",
-    ]
-    history_order = [
-        "lead_id_not_null", "lead_id_max_10", "stage_not_null", "stage_max_30", "stage_order_not_null", "stage_order_range",
-        "entry_date_not_null",
-    ]
     return (
-        long_form(lead_rules, "raw_leads", lead_order)
+        long_form(lead_counts, "raw_leads", list(lead_rules))
         .unionByName(long_form(lead_keys, "raw_leads", ["lead_id_unique"]))
-        .unionByName(long_form(history_rules, "stage_history", history_order))
+        .unionByName(long_form(history.agg(*history_rules.values()), "stage_history", list(history_rules)))
         .unionByName(long_form(history_keys, "stage_history", ["history_id_unique"]))
-        .unionByName(long_form(fk, "stage_history", ["lead_id_foreign_key"]))
+        .unionByName(long_form(foreign_keys, "stage_history", ["lead_id_foreign_key"]))
     )
 
 

@@ -25,22 +25,6 @@ CHECKS = (
 )
 
 
-def audit_details(raw: DataFrame, history: DataFrame, leads: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The detail rows of each check, keyed by check name."""
-    leads = leads if leads is not None else cleaning.clean_lead_facts(raw)
-    return {
-        "duplicate_leads": audits.duplicate_leads(raw),
-        "null_audit": audits.null_audit(raw),
-        "response_outliers": audits.response_outliers(raw),
-        "orphan_history": audits.orphan_history(history, raw),
-        "funnel_monotonicity": funnel.funnel_monotonicity(history),
-        "stage_date_violations": audits.stage_date_violations(history),
-        "constraint_violations": audits.constraint_violations(raw, history),
-        "final_stage_mismatch": audits.final_stage_mismatch(leads, history),
-        "leads_without_history": audits.leads_without_history(leads, history),
-    }
-
-
 def _findings(name: str, detail: DataFrame) -> DataFrame:
     if name == "null_audit":
         total = sum((F.coalesce(F.col(c), F.lit(0)) for c in detail.columns), F.lit(0))
@@ -65,19 +49,36 @@ def data_quality_report(
     Counts are taken from the written details, so the report and the kept rows
     always agree, and every check appears even with no findings.
     """
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return spark.read.parquet(write_table(rows, posixpath.join(out_dir, name)))
+
     if leads is None:
         # Two audits read the cleaned leads; they are written once and read back.
-        leads = spark.read.parquet(write_table(cleaning.clean_lead_facts(raw), posixpath.join(out_dir, "lead_facts")))
-    details = audit_details(raw, history, leads)
-    paths = run_all(
+        leads = store("lead_facts", cleaning.clean_lead_facts(raw))
+    details = run_all(
+        {
+            "lead_row_counts": lambda: store("lead_row_counts", audits.lead_row_counts(raw)),
+            "duplicate_leads": lambda: store("audits/duplicate_leads", audits.duplicate_leads(raw)),
+            "response_outliers": lambda: store("audits/response_outliers", audits.response_outliers(raw)),
+            "orphan_history": lambda: store("audits/orphan_history", audits.orphan_history(history, raw)),
+            "funnel_monotonicity": lambda: store("audits/funnel_monotonicity", funnel.funnel_monotonicity(history)),
+            "stage_date_violations": lambda: store("audits/stage_date_violations", audits.stage_date_violations(history)),
+            "final_stage_mismatch": lambda: store("audits/final_stage_mismatch", audits.final_stage_mismatch(leads, history)),
+            "leads_without_history": lambda: store("audits/leads_without_history", audits.leads_without_history(leads, history)),
+        }
+    )
+    # These two follow from what is stored by now, without another pass over the leads.
+    counts = details.pop("lead_row_counts")
+    nulls = counts.select(*[c for c in counts.columns if c.startswith("null_")])
+    broken = audits.constraint_violations(raw, history, counts, details["duplicate_leads"], details["orphan_history"])
+    details |= run_all(
         {
-            name: (lambda name=name: write_table(details[name], posixpath.join(out_dir, "audits", name)))
-            for name in CHECKS
+            "null_audit": lambda: store("audits/null_audit", nulls),
+            "constraint_violations": lambda: store("audits/constraint_violations", broken),
         }
     )
-    counted = [_findings(name, spark.read.parquet(paths[name])) for name in CHECKS]
+    counted = [_findings(name, details[name]) for name in CHECKS]
     report = counted[0]
     for part in counted[1:]:
         report = report.unionByName(part)
-    report_path = write_table(report.coalesce(1), posixpath.join(out_dir, "data_quality_report"))
-    return spark.read.parquet(report_path)
+    return store("data_quality_report", report.coalesce(1))

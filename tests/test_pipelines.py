@@ -28,6 +28,10 @@ def test_quality_report_counts_match_details(spark, tables, scratch):
     )
     assert report["null_audit"] == sum(v or 0 for v in audits.null_audit(raw).collect()[0])
     assert report["funnel_monotonicity"] == funnel.funnel_monotonicity(history).where(~F.col("is_valid")).count()
+    # The report derives these two from other audits' tables; alone, they read the leads themselves.
+    for name, alone in (("null_audit", audits.null_audit(raw)), ("constraint_violations", audits.constraint_violations(raw, history))):
+        stored = spark.read.parquet(os.path.join(scratch, "audits", name))
+        assert spark_rows(stored) == spark_rows(alone) and stored.dtypes == alone.dtypes
     kept = spark.read.parquet(os.path.join(scratch, "audits", "stage_date_violations")).count()
     assert kept == report["stage_date_violations"]
 
