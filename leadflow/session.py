@@ -18,8 +18,7 @@ from pyspark.sql import SparkSession
 # toward the advisory size. Scan splits and shuffle targets of 256 MB keep a
 # task's input well inside executor memory; set spark.sql.shuffle.partitions to
 # about the largest shuffled input divided by 256 MB (adaptive execution
-# coalesces it down for the small aggregates), and run streams with the RocksDB
-# state store so deduplication state lives on local disk and in the checkpoint.
+# coalesces it down for the small aggregates).
 # Spark removes the checkpoint files of ranking and audit steps once their
 # DataFrames are no longer referenced.
 RECOMMENDED_CONF = {
@@ -31,8 +30,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -2,12 +2,9 @@
 
 from leadflow.streaming.alerts import response_breaches, start_response_alerts, with_owner
 from leadflow.streaming.jobs import (
-    funnel_reach_updates,
-    monthly_lead_count_updates,
     read_history_stream,
     read_leads_stream,
     run_until_caught_up,
-    stage_entries_by_day_updates,
     start_funnel_reach,
     start_lead_upserts,
     start_monthly_lead_counts,
@@ -15,13 +12,10 @@ from leadflow.streaming.jobs import (
 )
 
 __all__ = [
-    "funnel_reach_updates",
-    "monthly_lead_count_updates",
     "read_history_stream",
     "read_leads_stream",
     "response_breaches",
     "run_until_caught_up",
-    "stage_entries_by_day_updates",
     "start_funnel_reach",
     "start_lead_upserts",
     "start_monthly_lead_counts",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadflow import streaming
 from leadflow.operators import funnel
 from leadflow.sources.sinks import read_current
+from leadflow.streaming import jobs as stream_jobs
 
 
 @pytest.fixture
@@ -47,3 +48,25 @@ def test_funnel_reach_stream_survives_restart(spark, history, scratch):
     assert got == sorted(map(tuple, funnel.funnel_reach(history).collect()))
     with pytest.raises(ValueError, match="another checkpoint"):
         streaming.start_funnel_reach(streaming.read_history_stream(spark, landing), result, f"{ckpt}-new")
+
+
+@pytest.mark.parametrize("broadcast", [0, 100_000])
+def test_seen_keys_are_stored_in_files_and_count_once(spark, history, scratch, monkeypatch, broadcast):
+    monkeypatch.setattr(stream_jobs, "WHOLE_EVERY", 2)
+    monkeypatch.setattr(stream_jobs, "MAX_BROADCAST_ROWS", broadcast)
+    monkeypatch.setattr(stream_jobs, "KEYS_PER_TASK", 1000)
+    landing, result, ckpt = (os.path.join(scratch, name) for name in ("landing", "result", "ckpt"))
+    unnamed = F.when(F.col("history_id") % 50 != 0, F.col("lead_id")).alias("lead_id")  # rows without a lead, made up here
+    history = history.withColumn("lead_id", unnamed)
+    for i in range(5):  # every group overlaps the one before
+        history.where((F.col("history_id") % 5).isin(i, (i + 4) % 5)).coalesce(1).write.parquet(os.path.join(landing, str(i)))
+    query = streaming.start_funnel_reach(streaming.read_history_stream(spark, landing, 1), result, ckpt)
+    try:
+        query.processAllAvailable()
+        assert len(query.recentProgress) >= 5
+        assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    finally:
+        query.stop()
+    want = history.select("lead_id", "stage_order").distinct().groupBy("stage_order").count().collect()
+    got = read_current(spark, result).select("stage_order", "leads_reached").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
