@@ -37,7 +37,7 @@ def lead_stage_profile(history: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     ``first_entry_date`` and ``last_entry_date``. A single aggregation keyed by
     lead; unused columns are pruned by the optimizer. Profiles are returned as they are.
     """
-    if "stage_set" in history.columns:
+    if first_entry_col(1) in history.columns:
         return history
     so = F.col("stage_order")
     d = F.col("entry_date")
@@ -68,7 +68,9 @@ def first_stage_entries(history: DataFrame) -> DataFrame:
 
 
 def stage_counts(history: DataFrame) -> DataFrame:
-    """Distinct leads per stage_order present (two-phase distinct aggregation)."""
+    """Distinct leads per stage_order present (two-phase distinct aggregation). Such counts are returned as they are."""
+    if "leads_reached" in history.columns:
+        return history
     if "stage_set" in history.columns:  # stored profiles have one row per lead
         reached = history.select("lead_id", F.explode("stage_set").alias("stage_order"))
         return reached.groupBy("stage_order").agg(F.count("lead_id").alias("leads_reached"))

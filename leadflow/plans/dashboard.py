@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import cleaning, overview, reports
+from leadflow.operators.funnel import stage_counts
 from leadflow.plans.parallel import run_all
 from leadflow.plans.quality import data_quality_report
 from leadflow.schema import RAW_LEADS, STAGE_HISTORY
@@ -30,9 +31,13 @@ DATASETS = {
 def export_dashboard_datasets(spark: SparkSession, leads: DataFrame, history: DataFrame, out_dir: str) -> DataFrame:
     """Write each dashboard dataset to ``out_dir/<dataset>`` (replacing the previous export)
     and return the manifest ``(dataset, row_count)`` counted from what was written."""
+    # Two datasets start from the leads at each stage: a row per stage, counted once.
+    counts = stage_counts(history)
+    reached = spark.createDataFrame(counts.collect(), counts.schema)
+    given = {"stage_funnel": reached, "stage_dropoff": reached}
     paths = run_all(
         {
-            name: (lambda name=name, build=build: write_table(build(leads, history), posixpath.join(out_dir, name)))
+            name: (lambda name=name, build=build: write_table(build(leads, given.get(name, history)), posixpath.join(out_dir, name)))
             for name, build in DATASETS.items()
         }
     )

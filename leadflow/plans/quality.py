@@ -55,6 +55,8 @@ def data_quality_report(
     if leads is None:
         # Two audits read the cleaned leads; they are written once and read back.
         leads = store("lead_facts", cleaning.clean_lead_facts(raw))
+    # Three audits need only one row per lead of the history, without the costly set of stages.
+    profiles = store("stage_profiles", funnel.lead_stage_profile(history).drop("stage_set", "history_rows"))
     details = run_all(
         {
             "lead_row_counts": lambda: store("lead_row_counts", audits.lead_row_counts(raw)),
@@ -62,9 +64,9 @@ def data_quality_report(
             "response_outliers": lambda: store("audits/response_outliers", audits.response_outliers(raw)),
             "orphan_history": lambda: store("audits/orphan_history", audits.orphan_history(history, raw)),
             "funnel_monotonicity": lambda: store("audits/funnel_monotonicity", funnel.funnel_monotonicity(history)),
-            "stage_date_violations": lambda: store("audits/stage_date_violations", audits.stage_date_violations(history)),
-            "final_stage_mismatch": lambda: store("audits/final_stage_mismatch", audits.final_stage_mismatch(leads, history)),
-            "leads_without_history": lambda: store("audits/leads_without_history", audits.leads_without_history(leads, history)),
+            "stage_date_violations": lambda: store("audits/stage_date_violations", audits.stage_date_violations(profiles)),
+            "final_stage_mismatch": lambda: store("audits/final_stage_mismatch", audits.final_stage_mismatch(leads, profiles)),
+            "leads_without_history": lambda: store("audits/leads_without_history", audits.leads_without_history(leads, profiles)),
         }
     )
     # These two follow from what is stored by now, without another pass over the leads.

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.operators import audits, funnel
+from leadflow.operators import audits, funnel, reports
 from leadflow.plans import stage_profiles
 from leadflow.sources.sinks import committed_versions, read_current
 from tests.compare import spark_rows
@@ -41,3 +41,10 @@ def test_updates_read_new_rows_only(spark, history, scratch):
     whole = spark_rows(stage_profiles.merge_stage_profiles(spark, os.path.join(scratch, "whole"), history))
     assert found == whole and committed_versions(spark, root) == [1, 2]
     assert spark_rows(stage_profiles.update_stage_profiles(spark, root, history.limit(0))) == whole
+
+
+def test_shared_counts_and_short_profiles_replace_the_history(history):
+    counts = funnel.stage_counts(history)
+    assert spark_rows(reports.report_stage_dropoff(counts)) == spark_rows(reports.report_stage_dropoff(history))
+    short = funnel.lead_stage_profile(history).drop("stage_set", "history_rows")
+    assert spark_rows(audits.stage_date_violations(short)) == spark_rows(audits.stage_date_violations(history))
